@@ -4,16 +4,46 @@ Each function takes a Spark session and the folder that holds the source
 tables as Parquet (``{folder}/{table}.parquet``), runs one job and returns its
 result as a DataFrame. They are thin: the work lives in ``operators``,
 ``plans`` and ``streaming``.
+
+Jobs that write tables keep them under the session's warehouse folder, and
+streaming jobs keep their progress under the session's checkpoint folder, in
+a sub-folder named after the job and its input folder. Running a job again
+over the same input replaces its tables or resumes its stream.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.operators import marts
+from shoplake.operators import (
+    ads,
+    catalog,
+    customers,
+    estimates,
+    faults,
+    marketplace,
+    marts,
+    monitor,
+    payments,
+    quality,
+    sales,
+)
+from shoplake.plans import pipeline
 from shoplake.plans.models import Models
-from shoplake.session import prepare
-from shoplake.sources.raw import raw_from_folder, read_ad_spend
+from shoplake.plans.pipeline import Layout
+from shoplake.session import checkpoint_root, prepare, scoped_folder, warehouse_root
+from shoplake.sources.raw import (
+    STORE_TABLES,
+    raw_from_folder,
+    read_ad_spend,
+    read_check_results,
+    read_feed,
+    read_store_table,
+    read_table,
+)
+from shoplake.sources.tables import replace_table, scan_table
+from shoplake.streaming import checks as check_streams
+from shoplake.streaming import feed as feed_streams
 
 
 def models(spark: SparkSession, data_dir: str) -> Models:
@@ -22,6 +52,21 @@ def models(spark: SparkSession, data_dir: str) -> Models:
     return Models(raw_from_folder(spark, data_dir))
 
 
+def layout(spark: SparkSession, job: str, data_dir: str) -> Layout:
+    """The table layout a job uses for one input folder."""
+    prepare(spark)
+    return Layout(scoped_folder(warehouse_root(spark), job, data_dir))
+
+
+def checkpoint_folder(spark: SparkSession, job: str, data_dir: str) -> str:
+    return scoped_folder(checkpoint_root(spark), job, data_dir)
+
+
+def _results(spark: SparkSession, data_dir: str) -> DataFrame:
+    prepare(spark)
+    return read_check_results(spark, data_dir)
+
+
 # Staging models.
 
 
@@ -98,3 +143,410 @@ def spend_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def marketplace_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.status_counts(models(spark, data_dir).stg_marketplace_orders, "status", "order_count")
+
+
+# Ad spend reports.
+
+
+def campaign_monthly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ads.campaign_monthly_performance(models(spark, data_dir).stg_ad_spend)
+
+
+def daily_return_on_ad_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = models(spark, data_dir)
+    return ads.daily_return_on_ad_spend(m.stg_ad_spend, m.fct_sales_by_channel)
+
+
+def ad_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ads.ad_restatements(models(spark, data_dir).stg_ad_spend)
+
+
+def ad_count_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ads.ad_count_anomalies(models(spark, data_dir).stg_ad_spend)
+
+
+# Marketplace reports.
+
+
+def marketplace_sales_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marketplace.marketplace_sales_by_state(models(spark, data_dir).stg_marketplace_orders)
+
+
+def marketplace_fee_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marketplace.marketplace_fee_outliers(models(spark, data_dir).stg_marketplace_orders)
+
+
+def feed_page_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    prepare(spark)
+    return marketplace.feed_page_audit(read_feed(spark, data_dir))
+
+
+def marketplace_duplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    prepare(spark)
+    return marketplace.marketplace_duplicate_orders(read_feed(spark, data_dir))
+
+
+def late_marketplace_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    prepare(spark)
+    return marketplace.late_marketplace_orders(read_feed(spark, data_dir))
+
+
+def dedupe_marketplace_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current version of every marketplace order, written as a table."""
+    lay = layout(spark, "dedupe_marketplace_orders", data_dir)
+    current = marketplace.dedupe_marketplace_orders(read_feed(spark, data_dir))
+    replace_table(current, lay.root, lay.marts, marketplace.CURRENT_ORDERS_TABLE)
+    return scan_table(spark, lay.root, lay.marts, marketplace.CURRENT_ORDERS_TABLE)
+
+
+# Data-quality checks as violation queries.
+
+
+def null_item_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    items = models(spark, data_dir).stg_order_items
+    return quality.check_not_null(items, "price").select(
+        "order_id", "order_item_id", "product_id", "seller_id", "freight_value"
+    )
+
+
+def duplicate_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_unique(models(spark, data_dir).stg_orders, "order_id")
+
+
+def unknown_order_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_accepted_values(models(spark, data_dir).stg_orders, "order_status", quality.ORDER_STATUSES)
+
+
+def unknown_ad_platforms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_accepted_values(models(spark, data_dir).stg_ad_spend, "platform", quality.AD_PLATFORMS)
+
+
+def unknown_marketplace_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_accepted_values(
+        models(spark, data_dir).stg_marketplace_orders, "status", quality.MARKETPLACE_STATUSES
+    )
+
+
+def orphan_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = models(spark, data_dir)
+    return quality.check_relationships(m.stg_order_items, "order_id", m.stg_orders, "order_id").select(
+        "order_id", "order_item_id", "product_id", "seller_id"
+    )
+
+
+def orders_without_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = models(spark, data_dir)
+    return quality.check_relationships(m.stg_orders, "customer_id", m.stg_customers, "customer_id").select(
+        "order_id", "customer_id", "order_status", "purchased_at"
+    )
+
+
+def negative_ad_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.negative_spend(models(spark, data_dir).stg_ad_spend)
+
+
+def duplicate_ad_performance_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_unique(models(spark, data_dir).fct_ad_performance, "ad_performance_id")
+
+
+# Monitoring over stored check results.
+
+
+def failure_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitor.failure_details(_results(spark, data_dir))
+
+
+def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitor.run_summary(_results(spark, data_dir))
+
+
+def alert_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitor.alert_gate(monitor.run_summary(_results(spark, data_dir)))
+
+
+def alert_message(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitor.alert_message(monitor.run_summary(_results(spark, data_dir)))
+
+
+def check_failure_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitor.check_failure_trend(_results(spark, data_dir))
+
+
+def flaky_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitor.flaky_checks(_results(spark, data_dir))
+
+
+def slowest_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitor.slowest_checks(_results(spark, data_dir))
+
+
+def error_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitor.error_runs(_results(spark, data_dir))
+
+
+# Customer reports.
+
+
+def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_cohorts(models(spark, data_dir).dim_customers)
+
+
+def repeat_rate_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.repeat_rate_by_state(models(spark, data_dir).dim_customers)
+
+
+def top_customers_by_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.top_customers_by_spend(models(spark, data_dir).dim_customers)
+
+
+def daily_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = models(spark, data_dir)
+    return customers.daily_new_customers(m.dim_customers, m.customer_order_pairs)
+
+
+def customer_location_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_location_changes(models(spark, data_dir).stg_customers)
+
+
+def freight_share_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.freight_share_by_state(models(spark, data_dir).customer_order_pairs)
+
+
+def late_delivery_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.late_delivery_by_state(models(spark, data_dir).customer_order_pairs)
+
+
+# Product, seller and basket reports.
+
+
+def basket_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.basket_size_distribution(models(spark, data_dir).int_orders_enriched)
+
+
+def seller_to_customer_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = models(spark, data_dir)
+    return catalog.seller_to_customer_flows(m.stg_order_items, m.stg_sellers, m.stg_orders, m.stg_customers)
+
+
+def product_dimension_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.product_dimension_issues(models(spark, data_dir).raw.store_products)
+
+
+def untranslated_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = models(spark, data_dir)
+    return catalog.untranslated_categories(m.raw.store_products, m.raw.category_translation, m.stg_order_items)
+
+
+def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = models(spark, data_dir)
+    return catalog.category_revenue(m.stg_order_items, m.raw.store_products, m.raw.category_translation)
+
+
+def top_sellers_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = models(spark, data_dir)
+    return catalog.top_sellers_by_revenue(m.stg_order_items, m.stg_sellers)
+
+
+def seller_late_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = models(spark, data_dir)
+    return catalog.seller_late_delivery(m.stg_order_items, m.int_orders_enriched)
+
+
+# Sales, fulfilment and payment reports.
+
+
+def monthly_sales_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.monthly_sales_by_channel(models(spark, data_dir).fct_sales_by_channel)
+
+
+def delivery_time_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.delivery_time_by_month(models(spark, data_dir).stg_orders)
+
+
+def order_status_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.order_status_by_month(models(spark, data_dir).stg_orders)
+
+
+def payment_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payments.payment_type_mix(models(spark, data_dir).stg_order_payments)
+
+
+def installment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payments.installment_distribution(models(spark, data_dir).stg_order_payments)
+
+
+def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payments.payment_reconciliation(models(spark, data_dir).int_orders_enriched)
+
+
+# Approximate reports.
+
+
+def approx_daily_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_daily_distinct_customers(models(spark, data_dir).customer_order_pairs)
+
+
+def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = models(spark, data_dir)
+    return estimates.approx_order_value_quantiles(m.int_orders_enriched, m.stg_marketplace_orders)
+
+
+def approx_heavy_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_heavy_products(models(spark, data_dir).stg_order_items)
+
+
+def approx_monthly_marketplace_buyers_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_monthly_marketplace_buyers_states(models(spark, data_dir).stg_marketplace_orders)
+
+
+# Fault injection on ad spend.
+
+
+def inject_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    prepare(spark)
+    return faults.inject_nulls(read_ad_spend(spark, data_dir), "ad_record_id", "spend_brl")
+
+
+def inject_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    prepare(spark)
+    return faults.inject_negatives(read_ad_spend(spark, data_dir), "ad_record_id", "spend_brl")
+
+
+def inject_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    prepare(spark)
+    return faults.inject_duplicates(read_ad_spend(spark, data_dir), "ad_record_id")
+
+
+# Loading, building, checking and alerting.
+
+
+def store_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The store exports of a folder, as the CSV loader gives them."""
+    return {name: read_table(spark, data_dir, name) for name in STORE_TABLES}
+
+
+def ingest_store_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    lay = layout(spark, "ingest_store_files", data_dir)
+    return pipeline.ingest_store_files(spark, store_sources(spark, data_dir), lay)
+
+
+def ingest_ad_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    lay = layout(spark, "ingest_ad_spend", data_dir)
+    return pipeline.ingest_ad_spend(spark, read_ad_spend(spark, data_dir), lay)
+
+
+def ingest_marketplace_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    lay = layout(spark, "ingest_marketplace_feed", data_dir)
+    return pipeline.ingest_marketplace_feed(spark, read_feed(spark, data_dir), lay)
+
+
+def _ingested(spark: SparkSession, job: str, data_dir: str) -> tuple[Layout, pipeline.RawTables]:
+    """Load every source into a job's raw database and return the raw tables."""
+    lay = layout(spark, job, data_dir)
+    pipeline.ingest_all(spark, store_sources(spark, data_dir), read_ad_spend(spark, data_dir), read_feed(spark, data_dir), lay)
+    return lay, pipeline.raw_from_tables(spark, lay)
+
+
+def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    lay, raw = _ingested(spark, "build_models", data_dir)
+    report, _ = pipeline.build_models(spark, raw, lay)
+    return report
+
+
+def run_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    lay, raw = _ingested(spark, "run_quality_checks", data_dir)
+    _, published = pipeline.build_models(spark, raw, lay)
+    stored, _ = pipeline.store_check_run(spark, published, lay)
+    return pipeline.quality_report(stored)
+
+
+def monitor_and_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+    lay, raw = _ingested(spark, "monitor_and_alert", data_dir)
+    _, published = pipeline.build_models(spark, raw, lay)
+    alerts, _ = pipeline.monitor_and_alert(spark, published, lay)
+    return alerts
+
+
+def fault_drill(spark: SparkSession, data_dir: str) -> DataFrame:
+    lay, raw = _ingested(spark, "fault_drill", data_dir)
+    return pipeline.fault_drill(spark, raw, lay)
+
+
+def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    lay = layout(spark, "full_refresh", data_dir)
+    return pipeline.full_refresh(
+        spark, store_sources(spark, data_dir), read_ad_spend(spark, data_dir), read_feed(spark, data_dir), lay
+    )
+
+
+# Streaming jobs.
+
+
+def _feed_path(data_dir: str) -> str:
+    return f"{data_dir.rstrip('/')}/marketplace_feed.parquet"
+
+
+def stream_marketplace_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    lay = layout(spark, "stream_marketplace_ingest", data_dir)
+    sink = f"{lay.root}/{lay.raw}.db/marketplace_orders_stream"
+    query = feed_streams.ingest_feed_stream(
+        feed_streams.read_feed_stream(spark, _feed_path(data_dir)),
+        sink,
+        checkpoint_folder(spark, "stream_marketplace_ingest", data_dir),
+    )
+    query.awaitTermination()
+    return spark.read.parquet(sink)
+
+
+def stream_channel_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    lay = layout(spark, "stream_channel_daily_sales", data_dir)
+    query = feed_streams.channel_daily_stream(
+        feed_streams.read_feed_stream(spark, _feed_path(data_dir)),
+        lay.root, lay.marts, "marketplace_daily_sales",
+        checkpoint_folder(spark, "stream_channel_daily_sales", data_dir),
+    )
+    query.awaitTermination()
+    return scan_table(spark, lay.root, lay.marts, "marketplace_daily_sales")
+
+
+def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    lay = layout(spark, "stream_late_arrivals", data_dir)
+    query = feed_streams.late_arrivals_stream(
+        feed_streams.read_feed_stream(spark, _feed_path(data_dir)),
+        lay.root, lay.monitoring, "late_arrivals",
+        checkpoint_folder(spark, "stream_late_arrivals", data_dir),
+    )
+    query.awaitTermination()
+    return scan_table(spark, lay.root, lay.monitoring, "late_arrivals")
+
+
+def stream_watermarked_marketplace_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    lay = layout(spark, "stream_watermarked_marketplace_sales", data_dir)
+    sink = f"{lay.root}/{lay.marts}.db/marketplace_daily_sales_final"
+    query = feed_streams.watermarked_sales_stream(
+        feed_streams.read_feed_stream(spark, _feed_path(data_dir)),
+        sink,
+        checkpoint_folder(spark, "stream_watermarked_marketplace_sales", data_dir),
+    )
+    query.awaitTermination()
+    return spark.read.parquet(sink)
+
+
+def stream_check_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    lay = layout(spark, "stream_check_alerts", data_dir)
+    rows = f"{lay.root}/{lay.monitoring}.db/streamed_check_results"
+    alerts = f"{lay.root}/{lay.monitoring}.db/alert_log"
+    query = check_streams.check_alerts_stream(
+        feed_streams.read_check_results_stream(spark, f"{data_dir.rstrip('/')}/check_results.parquet"),
+        rows, alerts,
+        checkpoint_folder(spark, "stream_check_alerts", data_dir),
+    )
+    query.awaitTermination()
+    return check_streams.current_alerts(spark, alerts)
+
+
+def raw_store_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One store export as raw text, for jobs that feed raw rows in batches."""
+    prepare(spark)
+    return read_store_table(spark, data_dir, name)
+

@@ -21,6 +21,8 @@ FEE_RATE_LOW = Decimal("0.12")
 FEE_RATE_HIGH = Decimal("0.18")
 FEE_TOLERANCE = Decimal("0.005")
 LATE_AFTER_HOURS = 48
+# Table that holds the current version of every marketplace order.
+CURRENT_ORDERS_TABLE = "marketplace_orders_current"
 
 
 def marketplace_sales_by_state(marketplace: DataFrame) -> DataFrame:

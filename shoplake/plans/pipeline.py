@@ -105,6 +105,26 @@ def ingest_marketplace_feed(spark: SparkSession, feed: DataFrame, layout: Layout
     return scan_table(spark, layout.root, layout.raw, MARKETPLACE_RAW_TABLE)
 
 
+def ingest_all(
+    spark: SparkSession,
+    store_sources: dict[str, DataFrame],
+    ad_spend: DataFrame | None,
+    feed: DataFrame,
+    layout: Layout,
+) -> int:
+    """Load every source into the raw database; returns the rows loaded."""
+    loaded = ingest_store_files(spark, store_sources, layout)
+    rows = sum(int(r["row_count"]) for r in loaded.collect())
+    if ad_spend is not None:
+        rows += _last_load_rows(spark, ingest_ad_spend(spark, ad_spend, layout))
+    rows += _last_load_rows(spark, ingest_marketplace_feed(spark, feed, layout))
+    return rows
+
+
+def _last_load_rows(spark: SparkSession, table: DataFrame) -> int:
+    return table.count()
+
+
 def raw_from_tables(spark: SparkSession, layout: Layout) -> RawTables:
     """The raw tables as currently loaded."""
     store = {name: scan_table(spark, layout.root, layout.raw, name) for name in STORE_TABLES}
@@ -262,11 +282,7 @@ def full_refresh(
     """Ingest, build, check and alert as one job; one row per stage with the
     rows it wrote. A failed check never stops the job. Re-running after a stop
     replaces every table again, so nothing is loaded twice."""
-    loaded = ingest_store_files(spark, store_sources, layout)
-    ingested = sum(int(r["row_count"]) for r in loaded.collect())
-    if ad_spend is not None:
-        ingested += ingest_ad_spend(spark, ad_spend, layout).count()
-    ingested += ingest_marketplace_feed(spark, feed, layout).count()
+    ingested = ingest_all(spark, store_sources, ad_spend, feed, layout)
     raw = raw_from_tables(spark, layout)
     report, published = build_models(spark, raw, layout)
     built = sum(int(r["row_count"]) for r in report.where(F.col("layer") == "mart").collect())

@@ -94,6 +94,20 @@ FEED_SCHEMA = T.StructType([
     T.StructField("orders", T.ArrayType(MARKETPLACE_ORDER_SCHEMA)),
 ])
 
+CHECK_RESULTS_SCHEMA = T.StructType([
+    T.StructField("run_id", T.LongType()),
+    T.StructField("generated_at", T.StringType()),
+    T.StructField("project", T.StringType()),
+    T.StructField("unique_id", T.StringType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("column_name", T.StringType()),
+    T.StructField("depends_on", T.ArrayType(T.StringType())),
+    T.StructField("status", T.StringType()),
+    T.StructField("failures", T.LongType()),
+    T.StructField("message", T.StringType()),
+    T.StructField("execution_time", T.DoubleType()),
+])
+
 MARKETPLACE_COLUMNS = [f.name for f in MARKETPLACE_ORDER_SCHEMA.fields]
 AD_SPEND_COLUMNS = [f.name for f in AD_SPEND_SCHEMA.fields]
 
@@ -165,6 +179,11 @@ def read_feed(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "marketplace_feed")
 
 
+def read_check_results(spark: SparkSession, folder: str) -> DataFrame:
+    df = read_table(spark, folder, "check_results")
+    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in CHECK_RESULTS_SCHEMA.fields])
+
+
 def raw_from_folder(spark: SparkSession, folder: str, loaded_at: dt.datetime | None = None) -> RawTables:
     """The raw tables as the loaders land them, read from a folder of Parquet
     copies of the sources. Ad spend and marketplace orders carry the load
