@@ -44,6 +44,22 @@ def null_if_na(c: Column | str) -> Column:
     return F.when(~c.isin(NA_TOKENS), c)
 
 
+def sql_text_literal(text: str) -> str:
+    """A Spark SQL string literal for ``text``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def null_if_na_sql(name: str) -> str:
+    """SQL for :func:`null_if_na` over a column by name, cast to string.
+
+    One parsed expression instead of one literal per token keeps plan
+    construction cheap when many columns are read.
+    """
+    text = f"CAST(`{name}` AS STRING)"
+    tokens = ", ".join(sql_text_literal(t) for t in NA_TOKENS)
+    return f"CASE WHEN {text} IN ({tokens}) THEN NULL ELSE {text} END AS `{name}`"
+
+
 def safe_int(c: Column | str) -> Column:
     """Text made of an optional sign and digits as bigint; anything else NULL."""
     c = _col(c)

@@ -9,13 +9,14 @@ de-duplicated here.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, fields
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplake.functions.columns import null_if_na
+from shoplake.functions.columns import null_if_na_sql
 from shoplake.sources.tables import with_loaded_at
 
 # Source tables exported from the web store as CSV, in load order.
@@ -114,7 +115,7 @@ AD_SPEND_COLUMNS = [f.name for f in AD_SPEND_SCHEMA.fields]
 
 def as_text_table(df: DataFrame) -> DataFrame:
     """Every column as string, with exact NA tokens as NULL."""
-    return df.select([null_if_na(F.col(c).cast("string")).alias(c) for c in df.columns])
+    return df.selectExpr(*[null_if_na_sql(c) for c in df.columns])
 
 
 def unwrap_feed(feed: DataFrame, keep_page: bool = False) -> DataFrame:
@@ -136,27 +137,47 @@ def unwrap_feed_positions(feed: DataFrame) -> DataFrame:
     )
 
 
-@dataclass
 class RawTables:
-    """The nine raw inputs of the models, as DataFrames."""
-
-    store_orders: DataFrame
-    store_customers: DataFrame
-    store_order_items: DataFrame
-    store_payments: DataFrame
-    store_products: DataFrame
-    store_sellers: DataFrame
-    category_translation: DataFrame
-    ad_spend: DataFrame
-    marketplace_orders: DataFrame
-
-    def replace(self, **frames: DataFrame) -> "RawTables":
-        values = {f.name: getattr(self, f.name) for f in fields(self)}
-        values.update(frames)
-        return RawTables(**values)
+    """The nine raw inputs of the models.
+
+    Each input is given as a DataFrame or as a function that makes one. A
+    function is called the first time its table is used, so a job that needs
+    three tables never opens the other six.
+    """
+
+    NAMES = (
+        "store_orders",
+        "store_customers",
+        "store_order_items",
+        "store_payments",
+        "store_products",
+        "store_sellers",
+        "category_translation",
+        "ad_spend",
+        "marketplace_orders",
+    )
+
+    def __init__(self, **frames: DataFrame | Callable[[], DataFrame]):
+        missing = set(self.NAMES) - set(frames)
+        unknown = set(frames) - set(self.NAMES)
+        if missing or unknown:
+            raise TypeError(f"raw tables: missing {sorted(missing)}, unknown {sorted(unknown)}")
+        self._sources = dict(frames)
+        self._frames: dict[str, DataFrame] = {}
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in self.NAMES:
+            raise AttributeError(name)
+        if name not in self._frames:
+            source = self._sources[name]
+            self._frames[name] = source if isinstance(source, DataFrame) else source()
+        return self._frames[name]
+
+    def replace(self, **frames: DataFrame | Callable[[], DataFrame]) -> "RawTables":
+        return RawTables(**{**self._sources, **frames})
 
     def as_dict(self) -> dict[str, DataFrame]:
-        return {f.name: getattr(self, f.name) for f in fields(self)}
+        return {name: getattr(self, name) for name in self.NAMES}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -188,9 +209,11 @@ def raw_from_folder(spark: SparkSession, folder: str, loaded_at: dt.datetime | N
     """The raw tables as the loaders land them, read from a folder of Parquet
     copies of the sources. Ad spend and marketplace orders carry the load
     instant ``loaded_at`` (now, by default) into their staging models."""
-    store = {name: read_store_table(spark, folder, name) for name in STORE_TABLES}
+    if loaded_at is None:
+        loaded_at = dt.datetime.now(dt.timezone.utc)
+    store = {name: partial(read_store_table, spark, folder, name) for name in STORE_TABLES}
     return RawTables(
         **store,
-        ad_spend=with_loaded_at(read_ad_spend(spark, folder), loaded_at),
-        marketplace_orders=with_loaded_at(unwrap_feed(read_feed(spark, folder)), loaded_at),
+        ad_spend=lambda: with_loaded_at(read_ad_spend(spark, folder), loaded_at),
+        marketplace_orders=lambda: with_loaded_at(unwrap_feed(read_feed(spark, folder)), loaded_at),
     )
