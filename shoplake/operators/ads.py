@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.columns import MONEY, money_per, money_quotient, month_start, ratio
 from shoplake.operators.marts import MARKETPLACE_CHANNEL, STORE_CHANNEL
+from shoplake.plans.models_sql import FCT_SALES_BY_CHANNEL_SQL, STG_AD_SPEND_SQL
 
 
 def campaign_monthly_performance(ad_spend: DataFrame) -> DataFrame:
@@ -83,3 +84,57 @@ def ad_count_anomalies(ad_spend: DataFrame) -> DataFrame:
     return ad_spend.where(
         F.col("impressions").isNotNull() & F.col("clicks").isNotNull() & (F.col("clicks") > F.col("impressions"))
     ).select("ad_record_id", "spend_date", "platform", "campaign_name", "impressions", "clicks")
+
+
+# The reports above stated as plain SQL (DuckDB dialect) over the source
+# tables, for testing.
+
+CAMPAIGN_MONTHLY_PERFORMANCE_SQL = f"""
+SELECT month, platform, campaign_name, records, spend_brl, impressions, clicks,
+  CASE WHEN impressions <> 0 THEN clicks::DOUBLE / impressions END AS ctr,
+  CASE WHEN clicks <> 0 THEN round(spend_brl / clicks, 9)::DECIMAL(38,9) END AS cpc_brl
+FROM (
+  SELECT date_trunc('month', spend_date)::DATE AS month, platform, campaign_name, count(*) AS records,
+    CAST(sum(spend_brl) AS DECIMAL(38,9)) AS spend_brl,
+    CAST(sum(impressions) AS BIGINT) AS impressions, CAST(sum(clicks) AS BIGINT) AS clicks
+  FROM ({STG_AD_SPEND_SQL}) s
+  WHERE spend_date IS NOT NULL
+  GROUP BY ALL
+) m
+"""
+
+DAILY_RETURN_ON_AD_SPEND_SQL = f"""
+WITH spend AS (
+  SELECT spend_date AS day, sum(spend_brl) AS ad_spend
+  FROM ({STG_AD_SPEND_SQL}) s WHERE spend_date IS NOT NULL GROUP BY spend_date
+), sales AS (
+  SELECT sales_date AS day,
+    sum(CASE WHEN channel = 'olist' THEN gross_revenue END) AS store_revenue,
+    sum(CASE WHEN channel = 'marketplace' THEN gross_revenue END) AS marketplace_revenue
+  FROM ({FCT_SALES_BY_CHANNEL_SQL}) c GROUP BY sales_date
+), days AS (
+  SELECT COALESCE(spend.day, sales.day) AS day,
+    COALESCE(ad_spend, 0)::DECIMAL(38,9) AS ad_spend,
+    COALESCE(store_revenue, 0)::DECIMAL(38,9) AS store_revenue,
+    COALESCE(marketplace_revenue, 0)::DECIMAL(38,9) AS marketplace_revenue
+  FROM spend FULL OUTER JOIN sales ON spend.day = sales.day
+)
+SELECT day, ad_spend, store_revenue, marketplace_revenue,
+  CASE WHEN ad_spend > 0 THEN round((store_revenue + marketplace_revenue) / ad_spend, 9)::DECIMAL(38,9) END AS roas
+FROM days
+"""
+
+AD_RESTATEMENTS_SQL = f"""
+SELECT spend_date, platform, campaign_name, count(*) AS records,
+  count(DISTINCT ad_record_id) AS record_ids, min(spend_brl) AS min_spend, max(spend_brl) AS max_spend
+FROM ({STG_AD_SPEND_SQL}) s
+WHERE spend_date IS NOT NULL AND platform IS NOT NULL AND campaign_name IS NOT NULL
+GROUP BY ALL
+HAVING count(DISTINCT ad_record_id) >= 2
+"""
+
+AD_COUNT_ANOMALIES_SQL = f"""
+SELECT ad_record_id, spend_date, platform, campaign_name, impressions, clicks
+FROM ({STG_AD_SPEND_SQL}) s
+WHERE clicks > impressions
+"""

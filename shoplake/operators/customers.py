@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions.columns import MONEY, count_where, month_start, ratio, utc_date
+from shoplake.plans.models_sql import DIM_CUSTOMERS_SQL, INT_ORDERS_ENRICHED_SQL, STG_CUSTOMERS_SQL
 
 
 def customer_cohorts(dim: DataFrame) -> DataFrame:
@@ -107,3 +108,51 @@ def late_delivery_by_state(pairs: DataFrame) -> DataFrame:
     return per_state.where(F.col("judged_orders") > 0).select(
         "state", "judged_orders", "late_orders", ratio("late_orders", "judged_orders").alias("late_rate")
     )
+
+
+# The reports above stated as plain SQL (DuckDB dialect) over the source
+# tables, for testing.
+
+CUSTOMER_COHORTS_SQL = f"""
+SELECT date_trunc('month', first_order_at)::DATE AS cohort_month, count(*) AS customers,
+  count(*) FILTER (WHERE is_repeat_customer) AS repeat_customers,
+  (count(*) FILTER (WHERE is_repeat_customer))::DOUBLE / count(*) AS repeat_rate,
+  CAST(sum(total_items_spent) AS DECIMAL(38,9)) AS spend
+FROM ({DIM_CUSTOMERS_SQL}) d GROUP BY 1
+"""
+
+REPEAT_RATE_BY_STATE_SQL = f"""
+SELECT last_state AS state, count(*) AS customers,
+  count(*) FILTER (WHERE is_repeat_customer) AS repeat_customers,
+  (count(*) FILTER (WHERE is_repeat_customer))::DOUBLE / count(*) AS repeat_rate,
+  avg(order_count::DOUBLE) AS avg_orders
+FROM ({DIM_CUSTOMERS_SQL}) d GROUP BY last_state
+"""
+
+TOP_CUSTOMERS_BY_SPEND_SQL = f"""
+SELECT row_number() OVER (ORDER BY total_items_spent DESC NULLS LAST, customer_unique_id) AS rank,
+  customer_unique_id, total_items_spent, order_count, last_city, last_state
+FROM ({DIM_CUSTOMERS_SQL}) d
+ORDER BY rank LIMIT 100
+"""
+
+DAILY_NEW_CUSTOMERS_SQL = f"""
+WITH dim AS ({DIM_CUSTOMERS_SQL}),
+pairs AS (
+  SELECT c.customer_unique_id, e.order_id, e.purchased_at
+  FROM ({STG_CUSTOMERS_SQL}) c JOIN ({INT_ORDERS_ENRICHED_SQL}) e ON c.customer_id = e.customer_id
+),
+new AS (
+  SELECT CAST(first_order_at AS DATE) AS day, count(*) AS new_customers
+  FROM dim WHERE first_order_at IS NOT NULL GROUP BY 1
+),
+ret AS (
+  SELECT CAST(p.purchased_at AS DATE) AS day,
+    count(DISTINCT p.order_id) FILTER (WHERE p.purchased_at > d.first_order_at) AS returning_orders
+  FROM pairs p JOIN dim d USING (customer_unique_id)
+  WHERE p.purchased_at IS NOT NULL GROUP BY 1
+)
+SELECT COALESCE(new.day, ret.day) AS day, COALESCE(new_customers, 0) AS new_customers,
+  COALESCE(returning_orders, 0) AS returning_orders
+FROM new FULL OUTER JOIN ret ON new.day = ret.day
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.columns import MONEY, hours_between, money_or_zero, ratio, safe_timestamp
 from shoplake.operators.marts import kept_marketplace_orders
+from shoplake.plans.models_sql import STG_MARKETPLACE_ORDERS_SQL, safe_timestamp_sql
 from shoplake.sources.raw import MARKETPLACE_COLUMNS, unwrap_feed, unwrap_feed_positions
 
 # Accepted fee band, as a share of gross, and the rounding allowance.
@@ -149,3 +150,84 @@ def dedupe_marketplace_orders(feed: DataFrame) -> DataFrame:
         F.col("v.page_id").alias("page_id"),
         F.col("v.fetched_at").alias("fetched_at"),
     )
+
+
+# The reports above stated as plain SQL (DuckDB dialect) over the source
+# tables, for testing.
+
+_ELEMENTS_SQL = """
+SELECT page_id, fetched_at, o.*
+FROM (SELECT page_id, fetched_at, unnest(orders) AS o FROM marketplace_feed) e
+"""
+
+MARKETPLACE_SALES_BY_STATE_SQL = f"""
+SELECT shipping_state, count(*) AS orders, CAST(sum(units) AS BIGINT) AS units,
+  CAST(sum(gross_amount_brl) AS DECIMAL(38,9)) AS gross,
+  CAST(sum(marketplace_fee_brl) AS DECIMAL(38,9)) AS fees,
+  CAST(COALESCE(sum(gross_amount_brl), 0) - COALESCE(sum(marketplace_fee_brl), 0) AS DECIMAL(38,9)) AS net
+FROM ({STG_MARKETPLACE_ORDERS_SQL}) m
+WHERE status IS NOT NULL AND status NOT IN ('cancelled', 'returned') AND order_date IS NOT NULL
+GROUP BY shipping_state
+"""
+
+MARKETPLACE_FEE_OUTLIERS_SQL = f"""
+SELECT marketplace_order_id, gross_amount_brl, marketplace_fee_brl,
+  CASE WHEN gross_amount_brl <> 0 THEN marketplace_fee_brl::DOUBLE / gross_amount_brl::DOUBLE END AS fee_rate
+FROM ({STG_MARKETPLACE_ORDERS_SQL}) m
+WHERE marketplace_fee_brl < gross_amount_brl * 0.12 - 0.005
+   OR marketplace_fee_brl > gross_amount_brl * 0.18 + 0.005
+"""
+
+FEED_PAGE_AUDIT_SQL = f"""
+WITH el AS ({_ELEMENTS_SQL}),
+first_page AS (
+  SELECT marketplace_order_id, min((fetched_at, page_id)) AS first
+  FROM el WHERE marketplace_order_id IS NOT NULL GROUP BY marketplace_order_id
+),
+seen AS (
+  SELECT el.page_id, count(*) AS seen_before
+  FROM el JOIN first_page f USING (marketplace_order_id)
+  WHERE (el.fetched_at, el.page_id) > f.first
+  GROUP BY el.page_id
+)
+SELECT p.page_id, p.fetched_at, p.meta.page AS page, p.meta.total_orders AS declared_total,
+  CAST(COALESCE(len(p.orders), 0) AS BIGINT) AS orders, COALESCE(s.seen_before, 0) AS seen_before,
+  COALESCE(len(p.orders), 0) = 0 AS empty
+FROM marketplace_feed p LEFT JOIN seen s USING (page_id)
+"""
+
+MARKETPLACE_DUPLICATE_ORDERS_SQL = f"""
+SELECT marketplace_order_id, count(*) AS copies, count(DISTINCT page_id) AS pages,
+  min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at,
+  count(DISTINCT (ordered_at, status, units, gross_amount_brl, marketplace_fee_brl, shipping_state)) > 1 AS differing
+FROM ({_ELEMENTS_SQL}) el
+WHERE marketplace_order_id IS NOT NULL
+GROUP BY marketplace_order_id
+HAVING count(*) > 1
+"""
+
+LATE_MARKETPLACE_ORDERS_SQL = f"""
+SELECT marketplace_order_id, ordered_at, first_fetched_at,
+  (epoch_us(first_fetched_at) - epoch_us(ordered_at)) / 3600000000.0 AS delay_hours
+FROM (
+  SELECT e.marketplace_order_id, min(s.ts) AS ordered_at, min(e.fetched_at) AS first_fetched_at
+  FROM ({_ELEMENTS_SQL}) e, LATERAL (SELECT {safe_timestamp_sql('e.ordered_at')} AS ts) s
+  WHERE e.marketplace_order_id IS NOT NULL
+  GROUP BY e.marketplace_order_id
+) o
+WHERE ordered_at IS NOT NULL AND epoch_us(first_fetched_at) - epoch_us(ordered_at) > 48 * 3600000000
+"""
+
+DEDUPE_MARKETPLACE_ORDERS_SQL = """
+SELECT marketplace_order_id, ordered_at, status, units, gross_amount_brl, marketplace_fee_brl,
+  shipping_state, page_id, fetched_at
+FROM (
+  SELECT page_id, fetched_at, o.*,
+    row_number() OVER (PARTITION BY o.marketplace_order_id ORDER BY fetched_at DESC, page_id DESC, pos) AS rn
+  FROM (
+    SELECT page_id, fetched_at, unnest(orders) AS o, generate_subscripts(orders, 1) AS pos FROM marketplace_feed
+  ) e
+  WHERE o.marketplace_order_id IS NOT NULL
+) r
+WHERE rn = 1
+"""

@@ -19,6 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplake.functions.columns import count_where
+from shoplake.plans.models_sql import (
+    FCT_AD_PERFORMANCE_SQL,
+    STG_AD_SPEND_SQL,
+    STG_CUSTOMERS_SQL,
+    STG_MARKETPLACE_ORDERS_SQL,
+    STG_ORDER_ITEMS_SQL,
+    STG_ORDERS_SQL,
+)
 
 # Accepted values of the checked status and label columns.
 ORDER_STATUSES = ["created", "approved", "invoiced", "processing", "shipped", "delivered", "unavailable", "canceled"]
@@ -289,3 +297,56 @@ def as_check_results(results: DataFrame, run_id: int, generated_at: str, project
         F.lit(None).cast("double").alias("execution_time"),
         "ordinal",
     )
+
+
+# The violation queries stated as plain SQL (DuckDB dialect) over the source
+# tables, for testing.
+
+NULL_ITEM_PRICES_SQL = f"""
+SELECT order_id, order_item_id, product_id, seller_id, freight_value
+FROM ({STG_ORDER_ITEMS_SQL}) i WHERE price IS NULL
+"""
+
+DUPLICATE_ORDER_IDS_SQL = f"""
+SELECT order_id, count(*) AS n FROM ({STG_ORDERS_SQL}) o
+WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) > 1
+"""
+
+UNKNOWN_ORDER_STATUSES_SQL = f"""
+SELECT order_status, count(*) AS n FROM ({STG_ORDERS_SQL}) o
+WHERE order_status NOT IN ('created', 'approved', 'invoiced', 'processing', 'shipped', 'delivered',
+                           'unavailable', 'canceled')
+GROUP BY order_status
+"""
+
+UNKNOWN_AD_PLATFORMS_SQL = f"""
+SELECT platform, count(*) AS n FROM ({STG_AD_SPEND_SQL}) s
+WHERE platform NOT IN ('meta_ads', 'google_ads') GROUP BY platform
+"""
+
+UNKNOWN_MARKETPLACE_STATUSES_SQL = f"""
+SELECT status, count(*) AS n FROM ({STG_MARKETPLACE_ORDERS_SQL}) m
+WHERE status NOT IN ('delivered', 'shipped', 'cancelled', 'returned') GROUP BY status
+"""
+
+ORPHAN_ORDER_ITEMS_SQL = f"""
+SELECT order_id, order_item_id, product_id, seller_id FROM ({STG_ORDER_ITEMS_SQL}) i
+WHERE order_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM ({STG_ORDERS_SQL}) o WHERE o.order_id = i.order_id)
+"""
+
+ORDERS_WITHOUT_CUSTOMER_SQL = f"""
+SELECT order_id, customer_id, order_status, purchased_at FROM ({STG_ORDERS_SQL}) o
+WHERE customer_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM ({STG_CUSTOMERS_SQL}) c WHERE c.customer_id = o.customer_id)
+"""
+
+NEGATIVE_AD_SPEND_SQL = f"""
+SELECT ad_record_id, spend_date, platform, campaign_name, spend_brl FROM ({STG_AD_SPEND_SQL}) s
+WHERE spend_brl < 0
+"""
+
+DUPLICATE_AD_PERFORMANCE_IDS_SQL = f"""
+SELECT ad_performance_id, count(*) AS n FROM ({FCT_AD_PERFORMANCE_SQL}) f
+WHERE ad_performance_id IS NOT NULL GROUP BY ad_performance_id HAVING count(*) > 1
+"""
