@@ -13,6 +13,15 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.columns import MONEY, count_where, money_per, ratio, safe_rounded_int
 from shoplake.operators.staging import DIMENSIONS
+from shoplake.plans.models_sql import (
+    INT_ORDERS_ENRICHED_SQL,
+    STG_CUSTOMERS_SQL,
+    STG_ORDER_ITEMS_SQL,
+    STG_ORDERS_SQL,
+    STG_PRODUCTS_SQL,
+    STG_SELLERS_SQL,
+    raw_table_sql,
+)
 
 # Typed product columns checked for readability, in report order.
 PRODUCT_FIELDS = [dst for dst, _ in DIMENSIONS] + ["category_name_pt"]
@@ -168,3 +177,101 @@ def basket_size_distribution(enriched: DataFrame) -> DataFrame:
     return per_size.select(
         "item_count", "orders", "items_value", money_per("items_value", "orders").alias("avg_items_value")
     )
+
+
+# The reports above stated as plain SQL (DuckDB dialect) over the source
+# tables, for testing.
+
+BASKET_SIZE_DISTRIBUTION_SQL = f"""
+SELECT item_count, count(*) AS orders, CAST(sum(items_value) AS DECIMAL(38,9)) AS items_value,
+  round(sum(items_value) / count(*), 9)::DECIMAL(38,9) AS avg_items_value
+FROM ({INT_ORDERS_ENRICHED_SQL}) e GROUP BY item_count
+"""
+
+SELLER_TO_CUSTOMER_FLOWS_SQL = f"""
+WITH seller_state AS (SELECT seller_id, min(state) AS seller_state FROM ({STG_SELLERS_SQL}) s GROUP BY seller_id),
+order_state AS (
+  SELECT o.order_id, min(c.state) AS customer_state
+  FROM ({STG_ORDERS_SQL}) o JOIN ({STG_CUSTOMERS_SQL}) c ON o.customer_id = c.customer_id
+  GROUP BY o.order_id
+)
+SELECT s.seller_state, os.customer_state, count(*) AS lines, CAST(sum(i.price) AS DECIMAL(38,9)) AS items_value
+FROM ({STG_ORDER_ITEMS_SQL}) i
+LEFT JOIN seller_state s ON i.seller_id = s.seller_id
+LEFT JOIN order_state os ON i.order_id = os.order_id
+GROUP BY 1, 2
+"""
+
+PRODUCT_DIMENSION_ISSUES_SQL = f"""
+SELECT product_id,
+  list_filter([CASE WHEN weight_g IS NULL THEN 'weight_g' END, CASE WHEN length_cm IS NULL THEN 'length_cm' END,
+    CASE WHEN height_cm IS NULL THEN 'height_cm' END, CASE WHEN width_cm IS NULL THEN 'width_cm' END,
+    CASE WHEN category_name_pt IS NULL THEN 'category_name_pt' END], lambda x: x IS NOT NULL) AS missing,
+  list_filter([CASE WHEN weight_g IS NULL AND rw IS NOT NULL THEN 'weight_g' END,
+    CASE WHEN length_cm IS NULL AND rl IS NOT NULL THEN 'length_cm' END,
+    CASE WHEN height_cm IS NULL AND rh IS NOT NULL THEN 'height_cm' END,
+    CASE WHEN width_cm IS NULL AND rwi IS NOT NULL THEN 'width_cm' END], lambda x: x IS NOT NULL) AS unreadable
+FROM (
+  SELECT p.*, r.product_weight_g AS rw, r.product_length_cm AS rl, r.product_height_cm AS rh,
+    r.product_width_cm AS rwi
+  FROM (SELECT DISTINCT product_id, category_name_pt, weight_g, length_cm, height_cm, width_cm
+        FROM ({STG_PRODUCTS_SQL}) s) p
+  JOIN ({raw_table_sql('store_products', ['product_id', 'product_weight_g', 'product_length_cm',
+                                          'product_height_cm', 'product_width_cm'])}) r USING (product_id)
+) t
+WHERE weight_g IS NULL OR length_cm IS NULL OR height_cm IS NULL OR width_cm IS NULL OR category_name_pt IS NULL
+"""
+
+UNTRANSLATED_CATEGORIES_SQL = f"""
+WITH products AS ({raw_table_sql('store_products', ['product_id', 'product_category_name'])}),
+translated AS (
+  SELECT product_category_name FROM ({raw_table_sql('category_translation',
+                                                    ['product_category_name', 'product_category_name_english'])}) t
+  WHERE product_category_name_english IS NOT NULL
+)
+SELECT p.product_category_name AS category, count(*) AS products,
+  CAST(COALESCE(sum((SELECT count(*) FROM ({STG_ORDER_ITEMS_SQL}) i WHERE i.product_id = p.product_id)), 0)
+    AS BIGINT) AS lines
+FROM products p
+WHERE p.product_category_name IS NOT NULL
+  AND p.product_category_name NOT IN (SELECT product_category_name FROM translated WHERE product_category_name IS NOT NULL)
+GROUP BY p.product_category_name
+"""
+
+CATEGORY_REVENUE_SQL = f"""
+WITH products AS ({raw_table_sql('store_products', ['product_id', 'product_category_name'])}),
+names AS (
+  SELECT product_category_name, min(product_category_name_english) AS category_name_en
+  FROM ({raw_table_sql('category_translation', ['product_category_name', 'product_category_name_english'])}) t
+  GROUP BY product_category_name
+)
+SELECT p.product_category_name AS category_name_pt, n.category_name_en, count(*) AS lines,
+  CAST(sum(i.price) AS DECIMAL(38,9)) AS items_revenue, CAST(sum(i.freight_value) AS DECIMAL(38,9)) AS freight
+FROM ({STG_ORDER_ITEMS_SQL}) i
+LEFT JOIN products p ON i.product_id = p.product_id
+LEFT JOIN names n ON p.product_category_name = n.product_category_name
+GROUP BY 1, 2
+"""
+
+TOP_SELLERS_BY_REVENUE_SQL = f"""
+WITH per_seller AS (
+  SELECT seller_id, COALESCE(sum(price), 0)::DECIMAL(38,9) AS revenue, count(*) AS lines,
+    count(DISTINCT order_id) AS orders
+  FROM ({STG_ORDER_ITEMS_SQL}) i GROUP BY seller_id
+)
+SELECT row_number() OVER (ORDER BY revenue DESC, seller_id) AS rank, p.seller_id, revenue, lines, orders,
+  (SELECT min(state) FROM ({STG_SELLERS_SQL}) s WHERE s.seller_id = p.seller_id) AS seller_state
+FROM per_seller p
+ORDER BY rank LIMIT 20
+"""
+
+SELLER_LATE_DELIVERY_SQL = f"""
+SELECT i.seller_id,
+  count(DISTINCT i.order_id) FILTER (WHERE e.is_delivered_late IS NOT NULL) AS judged_orders,
+  count(DISTINCT i.order_id) FILTER (WHERE e.is_delivered_late) AS late_orders,
+  (count(DISTINCT i.order_id) FILTER (WHERE e.is_delivered_late))::DOUBLE
+    / count(DISTINCT i.order_id) FILTER (WHERE e.is_delivered_late IS NOT NULL) AS late_rate
+FROM ({STG_ORDER_ITEMS_SQL}) i JOIN ({INT_ORDERS_ENRICHED_SQL}) e ON i.order_id = e.order_id
+GROUP BY i.seller_id
+HAVING count(DISTINCT i.order_id) FILTER (WHERE e.is_delivered_late IS NOT NULL) > 0
+"""

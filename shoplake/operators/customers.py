@@ -156,3 +156,30 @@ SELECT COALESCE(new.day, ret.day) AS day, COALESCE(new_customers, 0) AS new_cust
   COALESCE(returning_orders, 0) AS returning_orders
 FROM new FULL OUTER JOIN ret ON new.day = ret.day
 """
+
+CUSTOMER_LOCATION_CHANGES_SQL = f"""
+SELECT customer_unique_id, count(DISTINCT city) AS cities, count(DISTINCT state) AS states,
+  count(DISTINCT customer_id) AS customer_ids
+FROM ({STG_CUSTOMERS_SQL}) c GROUP BY customer_unique_id HAVING count(DISTINCT city) >= 2
+"""
+
+_PAIRS_SQL = f"""
+SELECT c.state, e.* FROM ({STG_CUSTOMERS_SQL}) c JOIN ({INT_ORDERS_ENRICHED_SQL}) e ON c.customer_id = e.customer_id
+"""
+
+FREIGHT_SHARE_BY_STATE_SQL = f"""
+SELECT state, count(*) AS orders, CAST(sum(items_value) AS DECIMAL(38,9)) AS items_value,
+  CAST(sum(freight_value) AS DECIMAL(38,9)) AS freight_value,
+  CASE WHEN sum(items_value) + sum(freight_value) <> 0
+    THEN sum(freight_value)::DOUBLE / (sum(items_value) + sum(freight_value))::DOUBLE END AS freight_share
+FROM ({_PAIRS_SQL}) p GROUP BY state
+"""
+
+LATE_DELIVERY_BY_STATE_SQL = f"""
+SELECT state, count(DISTINCT order_id) FILTER (WHERE is_delivered_late IS NOT NULL) AS judged_orders,
+  count(DISTINCT order_id) FILTER (WHERE is_delivered_late) AS late_orders,
+  (count(DISTINCT order_id) FILTER (WHERE is_delivered_late))::DOUBLE
+    / count(DISTINCT order_id) FILTER (WHERE is_delivered_late IS NOT NULL) AS late_rate
+FROM ({_PAIRS_SQL}) p GROUP BY state
+HAVING count(DISTINCT order_id) FILTER (WHERE is_delivered_late IS NOT NULL) > 0
+"""
