@@ -220,3 +220,72 @@ def failed_tests(results: DataFrame) -> DataFrame:
 
 def keep(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(*columns)
+
+
+# Reports above stated as plain SQL (DuckDB dialect) over the stored
+# ``check_results`` table, for testing.
+
+_DISTINCT_RESULTS_SQL = """
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY run_id, unique_id) AS copy FROM check_results
+) r WHERE copy = 1
+"""
+
+_FAILED = "status NOT IN ('pass', 'success')"
+
+FAILURE_DETAILS_SQL = f"""
+SELECT run_id, unique_id AS test_id, COALESCE(name, unique_id) AS test,
+  COALESCE(NULLIF(array_to_string(list_transform(
+    list_filter(depends_on, lambda d: starts_with(d, 'model.') OR starts_with(d, 'source.')),
+    lambda d: regexp_extract(d, '[^.]*$')), ', '), ''), 'unknown') AS model,
+  column_name AS "column", status, failures AS failing_rows, left(COALESCE(message, ''), 300) AS message
+FROM ({_DISTINCT_RESULTS_SQL}) r
+WHERE {_FAILED}
+"""
+
+ALERT_GATE_SQL = f"""
+SELECT run_id, any_value(project) AS project, any_value(generated_at) AS generated_at, count(*) AS total,
+  count(*) FILTER (WHERE {_FAILED}) AS failed, count(*) FILTER (WHERE NOT {_FAILED}) AS passed
+FROM ({_DISTINCT_RESULTS_SQL}) r
+GROUP BY run_id
+HAVING count(*) FILTER (WHERE {_FAILED}) > 0
+"""
+
+CHECK_FAILURE_TREND_SQL = f"""
+SELECT unique_id, count(*) AS runs, count(*) FILTER (WHERE {_FAILED}) AS failed_runs,
+  (count(*) FILTER (WHERE {_FAILED}))::DOUBLE / count(*) AS fail_rate,
+  CAST(COALESCE(sum(failures) FILTER (WHERE {_FAILED}), 0) AS BIGINT) AS total_failing_rows,
+  first(run_id ORDER BY generated_at DESC NULLS LAST, run_id DESC) FILTER (WHERE {_FAILED}) AS last_failed_run
+FROM ({_DISTINCT_RESULTS_SQL}) r
+GROUP BY unique_id
+"""
+
+FLAKY_CHECKS_SQL = f"""
+SELECT unique_id, count(*) AS runs, CAST(sum(flip) AS BIGINT) AS flips
+FROM (
+  SELECT unique_id,
+    CASE WHEN lag({_FAILED}) OVER (PARTITION BY unique_id ORDER BY generated_at, run_id) <> ({_FAILED})
+      THEN 1 ELSE 0 END AS flip
+  FROM ({_DISTINCT_RESULTS_SQL}) r
+  WHERE generated_at IS NOT NULL
+) f
+GROUP BY unique_id
+HAVING sum(flip) >= 2
+"""
+
+SLOWEST_CHECKS_SQL = f"""
+SELECT row_number() OVER (ORDER BY avg_seconds DESC, unique_id) AS rank, unique_id, runs, avg_seconds, max_seconds
+FROM (
+  SELECT unique_id, count(*) AS runs, avg(execution_time) AS avg_seconds, max(execution_time) AS max_seconds
+  FROM ({_DISTINCT_RESULTS_SQL}) r GROUP BY unique_id
+) s
+ORDER BY rank LIMIT 10
+"""
+
+ERROR_RUNS_SQL = f"""
+SELECT run_id, count(*) FILTER (WHERE status = 'error') AS error_checks, count(*) AS checks,
+  left(COALESCE(first(message ORDER BY unique_id) FILTER (WHERE status = 'error'), ''), 300) AS first_error
+FROM ({_DISTINCT_RESULTS_SQL}) r
+GROUP BY run_id
+HAVING count(*) FILTER (WHERE status = 'error') > 0
+"""

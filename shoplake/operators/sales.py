@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions.columns import MONEY, days_between, money_per, month_start
+from shoplake.plans.models_sql import FCT_SALES_BY_CHANNEL_SQL, STG_ORDERS_SQL
 
 
 def monthly_sales_by_channel(sales_by_channel: DataFrame) -> DataFrame:
@@ -44,3 +45,32 @@ def order_status_by_month(orders: DataFrame) -> DataFrame:
     )
     month_total = F.sum("orders").over(Window.partitionBy("month"))
     return counts.select("month", "order_status", "orders", (F.col("orders") / month_total).cast("double").alias("share"))
+
+
+# The reports above stated as plain SQL (DuckDB dialect) over the source
+# tables, for testing.
+
+MONTHLY_SALES_BY_CHANNEL_SQL = f"""
+SELECT date_trunc('month', sales_date)::DATE AS month, channel, CAST(sum(orders) AS BIGINT) AS orders,
+  CAST(sum(gross_revenue) AS DECIMAL(38,9)) AS gross_revenue,
+  round(sum(gross_revenue) / sum(orders), 9)::DECIMAL(38,9) AS avg_order_value
+FROM ({FCT_SALES_BY_CHANNEL_SQL}) c GROUP BY 1, 2
+"""
+
+DELIVERY_TIME_BY_MONTH_SQL = f"""
+SELECT date_trunc('month', purchased_at)::DATE AS month, count(*) AS delivered,
+  avg((epoch_us(delivered_to_customer_at) - epoch_us(purchased_at)) / 86400000000.0) AS avg_days,
+  max((epoch_us(delivered_to_customer_at) - epoch_us(purchased_at)) / 86400000000.0) AS max_days,
+  (count(*) FILTER (WHERE delivered_to_customer_at > estimated_delivery_at))::DOUBLE / count(*) AS late_share
+FROM ({STG_ORDERS_SQL}) o
+WHERE purchased_at IS NOT NULL AND delivered_to_customer_at IS NOT NULL
+GROUP BY 1
+"""
+
+ORDER_STATUS_BY_MONTH_SQL = f"""
+SELECT month, order_status, orders, orders::DOUBLE / sum(orders) OVER (PARTITION BY month) AS share
+FROM (
+  SELECT date_trunc('month', purchased_at)::DATE AS month, order_status, count(*) AS orders
+  FROM ({STG_ORDERS_SQL}) o GROUP BY 1, 2
+) m
+"""

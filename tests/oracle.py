@@ -59,7 +59,8 @@ def rows_of_spark(df: DataFrame, columns: list[str]) -> list[tuple]:
 
 
 def rows_of_sql(con: duckdb.DuckDBPyConnection, sql: str, columns: list[str]) -> list[tuple]:
-    cur = con.execute(f"SELECT {', '.join(columns)} FROM ({sql}) q")
+    quoted = ", ".join(f'"{c}"' for c in columns)
+    cur = con.execute(f"SELECT {quoted} FROM ({sql}) q")
     return sorted((tuple(_norm(x) for x in r) for r in cur.fetchall()), key=_key)
 
 
