@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,14 @@ from shoplake.sources.raw import (
     as_text_table,
     unwrap_feed,
 )
-from shoplake.sources.tables import clean_name, publish_view, replace_table, scan_table, with_loaded_at
+from shoplake.sources.tables import (
+    clean_name,
+    publish_view,
+    replace_table,
+    replace_tables,
+    scan_table,
+    with_loaded_at,
+)
 
 log = logging.getLogger(__name__)
 
@@ -72,13 +80,14 @@ def ingest_store_files(spark: SparkSession, sources: dict[str, DataFrame], layou
     """Load each store export into its own raw table; one row per table with
     its row count. Text stays text, NA tokens become NULL, and each table
     gets one ``_loaded_at`` instant."""
-    counts = []
+    frames = {}
     for name in STORE_TABLES:
         if name not in sources:
             log.warning("store export %s not found; skipped", name)
             continue
-        table = with_loaded_at(as_text_table(sources[name]), _now())
-        counts.append((name, replace_table(table, layout.root, layout.raw, name)))
+        frames[name] = with_loaded_at(as_text_table(sources[name]), _now())
+    written = replace_tables(frames, layout.root, layout.raw)
+    counts = [(name, written[name]) for name in frames]
     return _counts_frame(spark, counts, "table_name string, row_count bigint")
 
 
@@ -112,12 +121,18 @@ def ingest_all(
     feed: DataFrame,
     layout: Layout,
 ) -> int:
-    """Load every source into the raw database; returns the rows loaded."""
-    loaded = ingest_store_files(spark, store_sources, layout)
-    rows = sum(int(r["row_count"]) for r in loaded.collect())
-    if ad_spend is not None:
-        rows += _last_load_rows(spark, ingest_ad_spend(spark, ad_spend, layout))
-    rows += _last_load_rows(spark, ingest_marketplace_feed(spark, feed, layout))
+    """Load every source into the raw database; returns the rows loaded.
+
+    The three loads are independent and run as concurrent Spark jobs.
+    """
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        store = pool.submit(ingest_store_files, spark, store_sources, layout)
+        ads = pool.submit(ingest_ad_spend, spark, ad_spend, layout) if ad_spend is not None else None
+        feed_rows = pool.submit(ingest_marketplace_feed, spark, feed, layout)
+        rows = sum(int(r["row_count"]) for r in store.result().collect())
+        if ads is not None:
+            rows += _last_load_rows(spark, ads.result())
+        rows += _last_load_rows(spark, feed_rows.result())
     return rows
 
 
@@ -154,9 +169,8 @@ def publish_models(models: Models, layout: Layout) -> tuple[dict[str, DataFrame]
     published: dict[str, DataFrame] = {}
     for name in STAGING_MODELS + INTERMEDIATE_MODELS:
         published[name] = publish_view(models.model(name), _view_name(layout, name))
-    mart_rows: dict[str, int] = {}
+    mart_rows = replace_tables({name: models.model(name) for name in MART_MODELS}, layout.root, layout.marts)
     for name in MART_MODELS:
-        mart_rows[name] = replace_table(models.model(name), layout.root, layout.marts, name)
         published[name] = scan_table(spark, layout.root, layout.marts, name)
     return published, mart_rows
 

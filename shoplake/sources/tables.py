@@ -10,6 +10,7 @@ and a re-run simply writes again, so a table is never partial or doubled.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -84,6 +85,22 @@ def replace_table(df: DataFrame, root: str, database: str, name: str) -> int:
     return int(observation.get["rows"])
 
 
+def replace_tables(frames: dict[str, DataFrame], root: str, database: str, parallelism: int = 4) -> dict[str, int]:
+    """Replace several independent tables of one database concurrently.
+
+    Each table is its own Spark job; running them from a few driver threads
+    lets small tables load while a large one still occupies the cluster.
+    Returns the rows written per table.
+    """
+    if not frames:
+        return {}
+    first = next(iter(frames.values()))
+    first.sparkSession.sql(f"CREATE DATABASE IF NOT EXISTS `{clean_name(database)}`")
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(frames)))) as pool:
+        futures = {name: pool.submit(replace_table, df, root, database, name) for name, df in frames.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def publish_table(df: DataFrame, root: str, name: str, database: str = "analytics") -> int:
     """Store a mart, fully rebuilt; the database name is used trimmed."""
     return replace_table(df, root, database, name)
