@@ -194,6 +194,21 @@ def _count_frame(df: DataFrame, ordinal: int, check: Check) -> DataFrame:
     )
 
 
+def union_all(frames: Sequence[DataFrame]) -> DataFrame:
+    """Union frames with equal columns, pairing them as a balanced tree.
+
+    Each union is analysed over its whole plan, so a left-deep chain of n
+    unions costs n squared on the driver; a balanced tree costs n log n.
+    """
+    frames = list(frames)
+    while len(frames) > 1:
+        paired = [a.unionByName(b) for a, b in zip(frames[0::2], frames[1::2])]
+        if len(frames) % 2:
+            paired.append(frames[-1])
+        frames = paired
+    return frames[0]
+
+
 def run_checks(models: dict[str, DataFrame] | Callable[[str], DataFrame], suite: Iterable[Check] | None = None) -> DataFrame:
     """Evaluate a suite: one row per check with its failing-row count.
 
@@ -248,9 +263,7 @@ def run_checks(models: dict[str, DataFrame] | Callable[[str], DataFrame], suite:
     for ordinal, check, message in errors:
         parts.append(_row(spark, ordinal, check, None, message))
 
-    results = parts[0]
-    for p in parts[1:]:
-        results = results.unionByName(p)
+    results = union_all(parts)
     status = (
         F.when(F.col("message").isNotNull(), F.lit("error"))
         .when(F.col("failing_rows") > 0, F.lit("fail"))
