@@ -289,3 +289,28 @@ FROM ({_DISTINCT_RESULTS_SQL}) r
 GROUP BY run_id
 HAVING count(*) FILTER (WHERE status = 'error') > 0
 """
+
+_MODELS_SQL = """COALESCE(NULLIF(array_to_string(list_transform(
+    list_filter(depends_on, lambda d: starts_with(d, 'model.') OR starts_with(d, 'source.')),
+    lambda d: regexp_extract(d, '[^.]*$')), ', '), ''), 'unknown')"""
+
+ALERT_MESSAGE_SQL = f"""
+WITH runs AS (
+  SELECT run_id, max(project) AS project, count(*) AS total, count(*) FILTER (WHERE {_FAILED}) AS failed,
+    list(struct_pack(test := COALESCE(name, unique_id), model := {_MODELS_SQL}, failing_rows := failures)
+         ORDER BY unique_id) FILTER (WHERE {_FAILED}) AS failures
+  FROM ({_DISTINCT_RESULTS_SQL}) r
+  GROUP BY run_id
+  HAVING count(*) FILTER (WHERE {_FAILED}) > 0
+), lines AS (
+  SELECT run_id, '{ALERT_HEADLINE.format(tool=CHECK_TOOL)}' || project || ')' AS headline,
+    failed || ' of ' || total || ' tests failed.' AS count_line,
+    list_transform(failures[1:{ALERT_FAILURE_LINES}], lambda f: '{BULLET} ' || f.test || ' {ARROW} ' || f.model
+      || CASE WHEN f.failing_rows IS NOT NULL AND f.failing_rows <> 0 THEN ' (' || f.failing_rows || ' rows)' ELSE '' END)
+      AS failure_lines
+  FROM runs
+)
+SELECT run_id, headline, count_line, failure_lines,
+  concat_ws(chr(10) || chr(10), headline, count_line, array_to_string(failure_lines, chr(10))) AS message
+FROM lines
+"""

@@ -31,6 +31,7 @@ from shoplake.functions.columns import MONEY, count_where, hours_between, money_
 from shoplake.operators.marketplace import LATE_AFTER_HOURS
 from shoplake.operators.marts import MARKETPLACE_CHANNEL, kept_marketplace_orders, marketplace_channel_daily
 from shoplake.operators.staging import stg_marketplace_orders
+from shoplake.plans.models_sql import safe_timestamp_sql
 from shoplake.session import is_directory
 from shoplake.sources.raw import CHECK_RESULTS_SCHEMA, FEED_SCHEMA, unwrap_feed
 from shoplake.sources.tables import replace_table
@@ -159,3 +160,19 @@ def watermarked_sales_stream(
     Parquet table, exactly once."""
     daily = watermarked_daily_sales(pages, lateness)
     return _writer(daily, checkpoint, trigger, "append").format("parquet").start(sink_path)
+
+
+# The final state of :func:`late_arrival_counts` stated as plain SQL (DuckDB
+# dialect) over the whole feed table, for testing.
+
+LATE_ARRIVALS_SQL = f"""
+SELECT CAST(fetched_at AS DATE) AS arrival_date, count(*) AS arrived,
+  count(*) FILTER (WHERE delay > {LATE_AFTER_HOURS}) AS late, count(*) FILTER (WHERE ts IS NULL) AS unparsed,
+  max(delay) AS max_delay_hours
+FROM (
+  SELECT e.fetched_at, s.ts, (epoch_us(e.fetched_at) - epoch_us(s.ts)) / 3600000000.0 AS delay
+  FROM (SELECT fetched_at, unnest(orders) AS o FROM marketplace_feed) e,
+    LATERAL (SELECT {safe_timestamp_sql('e.o.ordered_at')} AS ts) s
+) d
+GROUP BY 1
+"""
