@@ -88,3 +88,24 @@ def test_late_arrival_counts_match_batch(spark, small_dir):
     elements = unwrap_feed(feed, keep_page=True).collect()
     assert sum(a for a, _ in counts.values()) == len(elements)
     assert all(late <= arrived for arrived, late in counts.values())
+
+
+def test_watermarked_sales_emit_each_day_once_and_never_exceed_batch(spark, small_dir, tmp_path):
+    feed = read_feed(spark, small_dir)
+    lo, mid, hi = _page_bounds(feed)
+    landing, sink, ckpt = str(tmp_path / "landing"), str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    for a, b in ((lo, mid), (mid, hi)):
+        _land_pages(feed, landing, a, b)
+        feed_streams.watermarked_sales_stream(
+            feed_streams.read_feed_stream(spark, landing), sink, ckpt, lateness="2 days"
+        ).awaitTermination()
+    got = spark.read.parquet(sink)
+    assert got.count() > 0
+    assert got.count() == got.select("sales_id").distinct().count()
+    batch = {
+        r.sales_date: r.orders
+        for r in jobs.fct_sales_by_channel(spark, small_dir).where(F.col("channel") == MARKETPLACE_CHANNEL).collect()
+    }
+    for r in got.collect():
+        # Orders later than the watermark are dropped, never added.
+        assert r.sales_date in batch and r.orders <= batch[r.sales_date]
