@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 from shoplake.llm.common import session, staged
 from shoplake.llm.tokens import tokenizer_file, word_encoder
 
+#: Pieces of one length that are numbered together, about; of a more frequent length several groups are.
+GROUP = 50_000
+
 #: A filling of one sequence, longest piece first, and how many sequences are filled so.
 Plan = list[tuple[tuple[int, ...], int]]
 
@@ -190,7 +193,8 @@ def pack(pieces: DataFrame, size: int) -> DataFrame:
         counts[length] = number
     places = _places(complete_bins(counts))
     columns = pieces.columns
-    salt = F.pmod(F.xxhash64(*columns), F.lit(1 + int(counts.sum()) // 5000)).alias("_salt")
+    salts = [F.when(F.col("length") == int(x), F.lit(1 + int(counts[x]) // GROUP)) for x in np.flatnonzero(counts > GROUP)]
+    salt = F.pmod(F.xxhash64(*columns), F.coalesce(*salts, F.lit(1))).alias("_salt")
     salted = pieces.select("*", salt)
     before = Window.partitionBy("length").orderBy("_salt").rowsBetween(Window.unboundedPreceding, -1)
     groups = salted.groupBy("length", "_salt").count()

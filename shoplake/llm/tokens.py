@@ -12,6 +12,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import tiktoken
@@ -24,7 +25,7 @@ SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 #: Distinct chunks that a Python worker remembers before it starts afresh.
-CACHE_CHUNKS = 700_000
+CACHE_CHUNKS = 600_000
 
 #: Texts are encoded in groups of about so many characters.
 GROUP_CHARS = 2_000_000
@@ -51,13 +52,17 @@ def text_groups(texts: list[str | None]) -> Iterator[list[str]]:
 class WordEncoder:
     """The ids that the tokenizers library gives for a vocabulary that drops white space.
 
-    Distinct words go to the library together, joined by a control character that is
-    a token of its own; words that hold this character go alone.
+    Texts are split at white space, and words that are new are split into letters and the
+    signs around them. Only new parts go to the library: plain words straight to its model,
+    others joined by a control character that is a token of its own, and parts that hold
+    this character alone.
     """
 
     MARK = "\x01"
-    #: Letters before common signs are cut off too, so that "word," and "word." share a chunk.
-    CHUNK = re.compile(f"[A-Za-zÀ-ÖØ-öø-ÿ]+(?![^{SPACE},.;:!?|$&%#*])|[^{SPACE}]+")
+    #: Letters before common signs are a part, so that "word," and "word." share one.
+    PART = re.compile(f"[A-Za-zÀ-ÖØ-öø-ÿ]+(?![^{SPACE},.;:!?|$&%#*])|[^{SPACE}]+")
+    #: Control characters at which str.split() splits too, though they are not white space.
+    CONTROLS = re.compile("[\x1c-\x1f]")
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task a core
@@ -65,34 +70,53 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         (self.mark,) = self._ids(self.MARK)
-        self._known: dict[str, bytes] = {}
+        self._words: dict[str, bytes] = {}
+        self._parts: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _learn(self, words: set[str]) -> None:
-        alone = {w for w in words if self.MARK in w}
-        for word in alone:
-            self._known[word] = np.array(self._ids(word), dtype="<u4").tobytes()
-        words = list(words - alone)
-        for k in range(0, len(words), 20_000):
-            some = words[k : k + 20_000]
+    def _learn_parts(self, parts: set[str]) -> None:
+        model, rest = self.tokenizer.model, []
+        for part in parts:
+            if part.isascii() and part.isalpha() and part.islower():  # normalised and split already
+                ids = [token.id for token in model.tokenize(part)]
+            elif self.MARK in part:
+                ids = self._ids(part)
+            else:
+                rest.append(part)
+                continue
+            self._parts[part] = pack(f"<{len(ids)}I", *ids)
+        parts = rest
+        for k in range(0, len(parts), 20_000):
+            some = parts[k : k + 20_000]
             ids = np.array(self._ids(f" {self.MARK} ".join([*some, ""])), dtype="<u4")
             ends = np.flatnonzero(ids == self.mark) * 4
             raw = ids.tobytes()
-            self._known.update(
-                (w, raw[a:b]) for w, a, b in zip(some, [0, *(ends[:-1] + 4).tolist()], ends.tolist(), strict=True)
+            self._parts.update(
+                (p, raw[a:b]) for p, a, b in zip(some, [0, *(ends[:-1] + 4).tolist()], ends.tolist(), strict=True)
             )
 
+    def _learn(self, words: set[str]) -> None:
+        split = [self.PART.findall(w) for w in words]
+        self._learn_parts(set().union(*split).difference(self._parts))
+        known = self._parts
+        self._words.update(
+            (word, known[parts[0]] if len(parts) == 1 else b"".join(map(known.__getitem__, parts)))
+            for word, parts in zip(words, split, strict=True)
+        )
+
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """Little-endian unsigned 32-bit ids of whole texts; NULL is empty."""
         for group in text_groups(texts):
-            if len(self._known) > CACHE_CHUNKS:
-                self._known.clear()
-            chunks = [self.CHUNK.findall(t.lower() if t.isascii() else t) for t in group]
-            self._learn(set().union(*chunks).difference(self._known))
-            for words in chunks:
-                yield b"".join(map(self._known.__getitem__, words))
+            for known in (self._words, self._parts):
+                if len(known) > CACHE_CHUNKS:
+                    known.clear()
+            lowered = [t.lower() if t.isascii() else t for t in group]
+            split = [re.findall(f"[^{SPACE}]+", t) if self.CONTROLS.search(t) else t.split() for t in lowered]
+            self._learn(set().union(*split).difference(self._words))
+            for words in split:
+                yield b"".join(map(self._words.__getitem__, words))
 
 
 @lru_cache(maxsize=1)
