@@ -14,7 +14,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.llm.common import session
-from shoplake.llm.tokens import BYTE_LEVEL_SPLIT, CACHE_CHUNKS, SPACE, tokenizer_file
+from shoplake.llm.tokens import BYTE_LEVEL_SPLIT, CACHE_CHUNKS, SPACE, byte_letters, tokenizer_file
 
 _SPLIT = regex.compile(BYTE_LEVEL_SPLIT)
 _CHUNK = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
@@ -24,13 +24,6 @@ BLOCK_CHARS = 24_000_000
 _DEAD = -1
 
 
-def _byte_letters() -> dict[int, str]:
-    """The letter that stands for each byte in a byte-level vocabulary file."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    rest = [b for b in range(256) if b not in plain]
-    return {b: chr(b) for b in plain} | {b: chr(256 + k) for k, b in enumerate(rest)}
-
-
 class PairIndexBpe:
     """Encodes all distinct words of a block at once.
 
@@ -44,7 +37,7 @@ class PairIndexBpe:
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         vocab, merges = spec["model"]["vocab"], spec["model"]["merges"]
-        letters = _byte_letters()
+        letters = byte_letters()
         byte_of = {letter: byte for byte, letter in letters.items()}
         self.first = np.array([vocab[letters[b]] for b in range(256)], dtype=np.int64)
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}

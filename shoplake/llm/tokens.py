@@ -25,7 +25,7 @@ SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 #: Distinct chunks that a Python worker remembers before it starts afresh.
-CACHE_CHUNKS = 600_000
+CACHE_CHUNKS = 1_000_000
 
 #: Texts are encoded in groups of about so many characters.
 GROUP_CHARS = 2_000_000
@@ -49,74 +49,62 @@ def text_groups(texts: list[str | None]) -> Iterator[list[str]]:
         yield group
 
 
-class WordEncoder:
+def byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in a byte-level vocabulary file."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    rest = [b for b in range(256) if b not in plain]
+    return {b: chr(b) for b in plain} | {b: chr(256 + k) for k, b in enumerate(rest)}
+
+
+class WordEncoder(dict):
     """The ids that the tokenizers library gives for a vocabulary that drops white space.
 
-    Texts are split at white space, and words that are new are split into letters and the
-    signs around them. Only new parts go to the library: plain words straight to its model,
-    others joined by a control character that is a token of its own, and parts that hold
-    this character alone.
+    It is a table of words and their ids as bytes, which a word enters when it is first
+    looked up. A new word is split into letters and the signs around them. Latin letters
+    go straight to the library's model, and everything else goes through all its steps.
     """
 
-    MARK = "\x01"
     #: Letters before common signs are a part, so that "word," and "word." share one.
     PART = re.compile(f"[A-Za-zÀ-ÖØ-öø-ÿ]+(?![^{SPACE},.;:!?|$&%#*])|[^{SPACE}]+")
+    LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
     #: Control characters at which str.split() splits too, though they are not white space.
     CONTROLS = re.compile("[\x1c-\x1f]")
 
     def __init__(self, path: str) -> None:
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task a core
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        (self.mark,) = self._ids(self.MARK)
-        self._words: dict[str, bytes] = {}
-        self._parts: dict[str, bytes] = {}
-
-    def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _learn_parts(self, parts: set[str]) -> None:
-        model, rest = self.tokenizer.model, []
-        for part in parts:
-            if part.isascii() and part.isalpha() and part.islower():  # normalised and split already
-                ids = [token.id for token in model.tokenize(part)]
-            elif self.MARK in part:
-                ids = self._ids(part)
+        self.model = self.tokenizer.model
+        self.letters = [letter for _, letter in sorted(byte_letters().items())]
+
+    def __missing__(self, word: str) -> bytes:
+        parts = self.PART.findall(word)
+        if len(parts) > 1:
+            found = b"".join(map(self.__getitem__, parts))
+        else:
+            if self.LETTERS.fullmatch(word):
+                spelt = word.lower()
+                if not spelt.isascii():
+                    spelt = "".join(map(self.letters.__getitem__, spelt.encode()))
+                ids = [token.id for token in self.model.tokenize(spelt)]
             else:
-                rest.append(part)
-                continue
-            self._parts[part] = pack(f"<{len(ids)}I", *ids)
-        parts = rest
-        for k in range(0, len(parts), 20_000):
-            some = parts[k : k + 20_000]
-            ids = np.array(self._ids(f" {self.MARK} ".join([*some, ""])), dtype="<u4")
-            ends = np.flatnonzero(ids == self.mark) * 4
-            raw = ids.tobytes()
-            self._parts.update(
-                (p, raw[a:b]) for p, a, b in zip(some, [0, *(ends[:-1] + 4).tolist()], ends.tolist(), strict=True)
-            )
-
-    def _learn(self, words: set[str]) -> None:
-        split = [self.PART.findall(w) for w in words]
-        self._learn_parts(set().union(*split).difference(self._parts))
-        known = self._parts
-        self._words.update(
-            (word, known[parts[0]] if len(parts) == 1 else b"".join(map(known.__getitem__, parts)))
-            for word, parts in zip(words, split, strict=True)
-        )
+                ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+            found = pack(f"<{len(ids)}I", *ids)
+        self[word] = found
+        return found
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """Little-endian unsigned 32-bit ids of whole texts; NULL is empty."""
-        for group in text_groups(texts):
-            for known in (self._words, self._parts):
-                if len(known) > CACHE_CHUNKS:
-                    known.clear()
-            lowered = [t.lower() if t.isascii() else t for t in group]
-            split = [re.findall(f"[^{SPACE}]+", t) if self.CONTROLS.search(t) else t.split() for t in lowered]
-            self._learn(set().union(*split).difference(self._words))
-            for words in split:
-                yield b"".join(map(self._words.__getitem__, words))
+        for text in texts:
+            if len(self) > CACHE_CHUNKS:
+                self.clear()
+            text = text or ""
+            if text.isascii():
+                text = text.lower()
+            words = re.findall(f"[^{SPACE}]+", text) if self.CONTROLS.search(text) else text.split()
+            yield b"".join(map(self.__getitem__, words))
 
 
 @lru_cache(maxsize=1)
