@@ -117,8 +117,16 @@ def _links(vectors: DataFrame, least: float) -> DataFrame:
     sorted_ = _grid(vectors, axes, reach).repartitionByRange("label", "cells", "rep")
     sorted_ = sorted_.sortWithinPartitions("label", "cells", "rep").withColumn("place", F.monotonically_increasing_id())
     sorted_ = staged(sorted_, "grid")
-    # an interval lies within a range partition, whose number is in the upper bits of the place
-    interval = F.shiftright("place", 33) * (1 << 20) + F.floor((F.col("place").bitwiseAND((1 << 33) - 1)) / INTERVAL)
+    # a place has its range partition in the upper bits and its row there in the others
+    part, row = F.shiftright("place", 33), F.col("place").bitwiseAND((1 << 33) - 1)
+    sizes, before = sorted_.groupBy(part.alias("part")).count().orderBy("part").collect(), 0  # a row for each partition
+    starts = []
+    for number, size in sizes:
+        starts.append((number, before))
+        before += size
+    offsets = sorted_.sparkSession.createDataFrame(starts, "part long, before long")
+    sorted_ = sorted_.withColumn("part", part).join(F.broadcast(offsets), "part")
+    interval = F.floor((F.col("before") + row) / INTERVAL)
     sorted_ = sorted_.withColumn("interval", interval)
     box = [f(F.col("at")[k]).alias(f"{name}{k}") for k in range(axes.shape[1]) for name, f in (("lo", F.min), ("hi", F.max))]
     boxes = staged(sorted_.groupBy("label", "interval").agg(*box), "intervals")
