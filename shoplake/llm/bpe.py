@@ -14,13 +14,15 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.llm.common import session
-from shoplake.llm.tokens import BYTE_LEVEL_SPLIT, CACHE_CHUNKS, SPACE, byte_letters, tokenizer_file
+from shoplake.llm.tokens import BYTE_LEVEL_SPLIT, SPACE, byte_letters, tokenizer_file
 
 _SPLIT = regex.compile(BYTE_LEVEL_SPLIT)
 _CHUNK = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 
 #: A task encodes about so many characters together, which keeps the index of pairs long.
-BLOCK_CHARS = 24_000_000
+BLOCK_CHARS = 20_000_000
+#: Distinct chunks that are remembered from one block to the next at most.
+CACHE_CHUNKS = 400_000
 _DEAD = -1
 
 
@@ -39,7 +41,7 @@ class PairIndexBpe:
         vocab, merges = spec["model"]["vocab"], spec["model"]["merges"]
         letters = byte_letters()
         byte_of = {letter: byte for byte, letter in letters.items()}
-        self.first = np.array([vocab[letters[b]] for b in range(256)], dtype=np.int64)
+        self.first = np.array([vocab[letters[b]] for b in range(256)], dtype=np.int32)
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.size = 1 + max([*vocab.values(), *self.special.values()])
         self.piece = [b""] * self.size
@@ -50,7 +52,7 @@ class PairIndexBpe:
         pairs = [m.split(" ") if isinstance(m, str) else m for m in merges]
         self.left = np.array([vocab[a] for a, _ in pairs], dtype=np.int64)
         self.right = np.array([vocab[b] for _, b in pairs], dtype=np.int64)
-        self.merged = np.array([vocab[a + b] for a, b in pairs], dtype=np.int64)
+        self.merged = np.array([vocab[a + b] for a, b in pairs], dtype=np.int32)
         keys = self.left * self.size + self.right
         self.by_key = np.argsort(keys, kind="stable")
         self.keys = keys[self.by_key]
@@ -58,7 +60,7 @@ class PairIndexBpe:
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair, -1 where it has none."""
-        keys = left * self.size + right
+        keys = left.astype(np.int64) * self.size + right
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         return np.where((self.keys[at] == keys) & (left >= 0) & (right >= 0), self.by_key[at], -1)
 
@@ -73,9 +75,10 @@ class PairIndexBpe:
         symbol = self.first[raw]
         symbol[0] = _DEAD
         symbol[starts + lengths] = _DEAD
-        after = np.arange(1, len(raw) + 1, dtype=np.int64)
+        place = np.int32 if len(raw) < 1 << 31 else np.int64
+        after = np.arange(1, len(raw) + 1, dtype=place)
         after[-1] = len(raw) - 1
-        before = np.arange(-1, len(raw) - 1, dtype=np.int64)
+        before = np.arange(-1, len(raw) - 1, dtype=place)
         before[0] = 0
         index: dict[int, list[np.ndarray]] = {}
         active: list[int] = []
@@ -94,7 +97,8 @@ class PairIndexBpe:
                     heapq.heappush(active, rank)
                 index[rank].append(part)
 
-        add(np.arange(len(raw), dtype=np.int64))
+        for start in range(0, len(raw), 1 << 20):
+            add(np.arange(start, min(start + (1 << 20), len(raw)), dtype=place))
         while active:
             rank = heapq.heappop(active)
             lists = index.pop(rank)
