@@ -21,14 +21,14 @@ NA_TOKENS = [
     "nan", "null",
 ]
 
-# Patterns that text must match before it is cast.
-INT_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# Patterns that text must match before it is cast; \z is the very end, unlike $.
+INT_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 TIMESTAMP_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
-    r"(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
 
 MONEY = "decimal(38,9)"
@@ -69,12 +69,14 @@ def safe_int(c: Column | str) -> Column:
 def safe_rounded_int(c: Column | str) -> Column:
     """Text that reads as a finite decimal number, rounded half away from zero.
 
-    ``225.0`` gives 225 and ``16.5`` gives 17. The value is rounded as an exact
-    decimal, so there is no binary floating point drift at the .5 boundary.
+    ``225.0`` gives 225 and ``16.5`` gives 17. The first digit after the point
+    decides, so the value is rounded once, however many digits it has.
     """
     c = _col(c)
-    exact = c.try_cast("decimal(38,9)")
-    return F.when(c.rlike(NUMBER_PATTERN), F.round(exact, 0).try_cast("bigint"))
+    whole = F.concat(F.lit("0"), F.regexp_extract(c, r"^[+-]?([0-9]*)", 1)).try_cast("decimal(38,0)")
+    up = (F.regexp_extract(c, r"\.([0-9])", 1) >= "5").cast("int")
+    sign = F.when(c.startswith("-"), -1).otherwise(1)
+    return F.when(c.rlike(NUMBER_PATTERN), (sign * (whole + up)).try_cast("bigint"))
 
 
 def safe_decimal(c: Column | str) -> Column:

@@ -31,7 +31,7 @@ from shoplake.operators import (
 from shoplake.plans import pipeline
 from shoplake.plans.models import Models
 from shoplake.plans.pipeline import Layout
-from shoplake.session import checkpoint_root, prepare, scoped_folder, warehouse_root
+from shoplake.session import checkpoint_root, exists, prepare, scoped_folder, warehouse_root
 from shoplake.sources.raw import (
     STORE_TABLES,
     raw_from_folder,
@@ -430,9 +430,14 @@ def ingest_store_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.ingest_store_files(spark, store_sources(spark, data_dir), lay)
 
 
+def ad_spend_source(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """The ad spend records of a folder, or None where it has none."""
+    return read_ad_spend(spark, data_dir) if exists(spark, f"{data_dir}/ad_spend.parquet") else None
+
+
 def ingest_ad_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     lay = layout(spark, "ingest_ad_spend", data_dir)
-    return pipeline.ingest_ad_spend(spark, read_ad_spend(spark, data_dir), lay)
+    return pipeline.ingest_ad_spend(spark, ad_spend_source(spark, data_dir), lay)
 
 
 def ingest_marketplace_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -443,7 +448,7 @@ def ingest_marketplace_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def _ingested(spark: SparkSession, job: str, data_dir: str) -> tuple[Layout, pipeline.RawTables]:
     """Load every source into a job's raw database and return the raw tables."""
     lay = layout(spark, job, data_dir)
-    pipeline.ingest_all(spark, store_sources(spark, data_dir), read_ad_spend(spark, data_dir), read_feed(spark, data_dir), lay)
+    pipeline.ingest_all(spark, store_sources(spark, data_dir), ad_spend_source(spark, data_dir), read_feed(spark, data_dir), lay)
     return lay, pipeline.raw_from_tables(spark, lay)
 
 
@@ -475,7 +480,7 @@ def fault_drill(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     lay = layout(spark, "full_refresh", data_dir)
     return pipeline.full_refresh(
-        spark, store_sources(spark, data_dir), read_ad_spend(spark, data_dir), read_feed(spark, data_dir), lay
+        spark, store_sources(spark, data_dir), ad_spend_source(spark, data_dir), read_feed(spark, data_dir), lay
     )
 
 

@@ -43,9 +43,9 @@ def null_for_keys(df: DataFrame, key: str, column: str, chosen: DataFrame) -> Da
 
 
 def negate_for_keys(df: DataFrame, key: str, column: str, chosen: DataFrame) -> DataFrame:
-    """Replace ``column`` by minus its absolute value where the key is chosen."""
+    """Negate ``column`` where the key is chosen and the value is above zero."""
     marked = _mark(df, chosen, key)
-    out = F.when(F.col("_picked"), -F.abs(F.col(column))).otherwise(F.col(column))
+    out = F.when(F.col("_picked") & (F.col(column) > 0), -F.col(column)).otherwise(F.col(column))
     return marked.select(*[out.alias(c) if c == column else F.col(c) for c in df.columns])
 
 

@@ -32,6 +32,7 @@ from shoplake.sources.tables import (
     replace_table,
     replace_tables,
     scan_table,
+    table_exists,
     with_loaded_at,
 )
 
@@ -143,9 +144,13 @@ def _last_load_rows(spark: SparkSession, table: DataFrame) -> int:
 def raw_from_tables(spark: SparkSession, layout: Layout) -> RawTables:
     """The raw tables as currently loaded."""
     store = {name: scan_table(spark, layout.root, layout.raw, name) for name in STORE_TABLES}
+    if table_exists(spark, layout.root, layout.raw, AD_SPEND_RAW_TABLE):
+        ad_spend = scan_table(spark, layout.root, layout.raw, AD_SPEND_RAW_TABLE)
+    else:  # its source has been missing from the first load on
+        ad_spend = ingest_ad_spend(spark, None, layout)
     return RawTables(
         **store,
-        ad_spend=scan_table(spark, layout.root, layout.raw, AD_SPEND_RAW_TABLE),
+        ad_spend=ad_spend,
         marketplace_orders=scan_table(spark, layout.root, layout.raw, MARKETPLACE_RAW_TABLE),
     )
 

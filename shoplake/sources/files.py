@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,15 +20,19 @@ log = logging.getLogger(__name__)
 
 _BOM = "﻿"
 
+#: Takes the first field beyond the header.
+_SURPLUS = "_surplus"
+
 
 def read_csv_raw(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """A headed CSV with every column as string and NA tokens as NULL.
 
     Quoted fields may hold new lines and doubled quotes, and leading zeros are
     kept. ``multi_line`` files are read one task per file; exports without
-    quoted new lines can switch it off so that large files split.
+    quoted new lines can switch it off so that large files split. A row with
+    more fields than the header fails the read; missing fields are NULL.
     """
-    df = (
+    reader = (
         spark.read.option("header", True)
         .option("multiLine", multi_line)
         .option("quote", '"')
@@ -36,10 +40,24 @@ def read_csv_raw(spark: SparkSession, path: str, multi_line: bool = True) -> Dat
         .option("inferSchema", False)
         .option("mode", "PERMISSIVE")
         .option("encoding", "UTF-8")
-        .csv(path)
     )
-    renamed = df.toDF(*[c.lstrip(_BOM) for c in df.columns])
-    return as_text_table(renamed)
+    names = [c.lstrip(_BOM) for c in reader.csv(path).columns]
+    fields = [T.StructField(c, T.StringType()) for c in [*names, _SURPLUS]]
+    df = reader.schema(T.StructType(fields)).csv(path)
+    surplus = F.raise_error(F.lit(f"a row has more than the {len(names)} fields of its header: {path}"))
+    df = df.where(F.when(F.col(_SURPLUS).isNotNull(), surplus.cast("boolean")).otherwise(True))
+    return as_text_table(df.drop(_SURPLUS))
+
+
+def _json_reader(spark: SparkSession, path: str) -> DataFrameReader:
+    """A strict reader for the layout at hand: one document a file, or one a line.
+
+    It is JSON Lines when the first line with text is a whole object.
+    """
+    line = F.trim("value")
+    first = spark.read.text(path).where(line != "").limit(1)
+    whole = first.select(line.startswith("{") & F.try_parse_json("value").isNotNull()).first()
+    return spark.read.option("multiLine", not (whole and whole[0])).option("mode", "FAILFAST")
 
 
 def table_name_from_file(path: str) -> str:
@@ -73,7 +91,7 @@ def read_json_records(
     if not exists(spark, path):
         log.warning("skipping missing JSON source %s", path)
         return None
-    reader = spark.read.option("multiLine", True).option("mode", "FAILFAST")
+    reader = _json_reader(spark, path)
     if schema is not None:
         df = reader.schema(schema).json(path)
         return df.select(*[f.name for f in schema.fields])
@@ -93,7 +111,7 @@ def read_json_envelope(
     """
     if not exists(spark, path):
         raise FileNotFoundError(f"marketplace feed not found: {path}")
-    reader = spark.read.option("multiLine", True).option("mode", "FAILFAST")
+    reader = _json_reader(spark, path)
     if element_schema is not None:
         envelope = T.StructType([T.StructField(field, T.ArrayType(element_schema))])
         reader = reader.schema(envelope)

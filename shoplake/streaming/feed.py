@@ -104,16 +104,18 @@ def channel_daily_stream(
 
 def late_arrival_counts(pages: DataFrame, hours: int = LATE_AFTER_HOURS) -> DataFrame:
     """Per UTC arrival day: elements, late elements, unparsed order times and
-    the largest delay in hours. Works on a batch or a streaming frame."""
-    elements = unwrap_feed(pages, keep_page=True)
+    the largest delay in hours. Works on a batch or a streaming frame. A day on
+    which only empty pages arrived has a row of zeros."""
+    elements = pages.select("fetched_at", F.explode_outer("orders").alias("o"))
     delays = elements.select(
         F.to_date("fetched_at").alias("arrival_date"),
-        hours_between("fetched_at", safe_timestamp("ordered_at")).alias("delay"),
+        F.col("o").isNotNull().alias("is_order"),
+        hours_between("fetched_at", safe_timestamp(F.col("o.ordered_at"))).alias("delay"),
     )
     return delays.groupBy("arrival_date").agg(
-        F.count(F.lit(1)).alias("arrived"),
+        count_where(F.col("is_order")).alias("arrived"),
         count_where(F.col("delay") > hours).alias("late"),
-        count_where(F.col("delay").isNull()).alias("unparsed"),
+        count_where(F.col("is_order") & F.col("delay").isNull()).alias("unparsed"),
         F.max("delay").alias("max_delay_hours"),
     )
 
@@ -166,12 +168,15 @@ def watermarked_sales_stream(
 # dialect) over the whole feed table, for testing.
 
 LATE_ARRIVALS_SQL = f"""
-SELECT CAST(fetched_at AS DATE) AS arrival_date, count(*) AS arrived,
-  count(*) FILTER (WHERE delay > {LATE_AFTER_HOURS}) AS late, count(*) FILTER (WHERE ts IS NULL) AS unparsed,
+SELECT CAST(fetched_at AS DATE) AS arrival_date, count(o) AS arrived,
+  count(*) FILTER (WHERE delay > {LATE_AFTER_HOURS}) AS late,
+  count(*) FILTER (WHERE o IS NOT NULL AND ts IS NULL) AS unparsed,
   max(delay) AS max_delay_hours
 FROM (
-  SELECT e.fetched_at, s.ts, (epoch_us(e.fetched_at) - epoch_us(s.ts)) / 3600000000.0 AS delay
-  FROM (SELECT fetched_at, unnest(orders) AS o FROM marketplace_feed) e,
+  SELECT e.fetched_at, e.o, s.ts, (epoch_us(e.fetched_at) - epoch_us(s.ts)) / 3600000000.0 AS delay
+  FROM (
+    SELECT fetched_at, unnest(CASE WHEN len(orders) > 0 THEN orders ELSE [NULL] END) AS o FROM marketplace_feed
+  ) e,
     LATERAL (SELECT {safe_timestamp_sql('e.o.ordered_at')} AS ts) s
 ) d
 GROUP BY 1
