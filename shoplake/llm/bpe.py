@@ -137,21 +137,26 @@ class PairIndexBpe:
             yield b"".join(map(self._known.__getitem__, _CHUNK.findall(text or "")))
 
     def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        words: dict[str, int] = {}
-        split: list[list[str]] = []
+        whole = "\n".join(chunks)
+        special = any(token in whole for token in self.special)
+        words: dict[str, None] = {}
+        split: list[str | list[str]] = []  # a chunk of one word stands for itself
         for chunk in chunks:
-            if self.special and self.marks.search(chunk):
+            if special and self.marks.search(chunk):
                 parts = []
                 for part in self.marks.split(chunk):
                     parts += [part] if part in self.special else _SPLIT.findall(part)
             else:
                 parts = _SPLIT.findall(chunk)
-            split.append(parts)
-            for part in parts:
-                words.setdefault(part, len(words))
+            if len(parts) == 1:
+                words[chunk] = None
+                split.append(chunk)
+            else:
+                words.update(dict.fromkeys(parts))
+                split.append(parts)
         ids = dict(zip(words, self.encode_words([w.encode() for w in words]), strict=True))
         ids |= {token: np.array([i], dtype="<u4").tobytes() for token, i in self.special.items()}
-        return [b"".join(map(ids.__getitem__, parts)) for parts in split]
+        return [ids[x] if isinstance(x, str) else b"".join(map(ids.__getitem__, x)) for x in split]
 
     def decode(self, ids: bytes) -> str:
         """The text of little-endian unsigned 32-bit ids; broken UTF-8 shows as U+FFFD."""
