@@ -38,12 +38,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def null_if_na(c: Column | str) -> Column:
-    """NULL when the text is exactly one of the NA tokens, else the text."""
-    c = _col(c)
-    return F.when(~c.isin(NA_TOKENS), c)
-
-
 def sql_text_literal(text: str) -> str:
     """A Spark SQL string literal for ``text``."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -60,51 +54,54 @@ def null_if_na_sql(name: str) -> str:
     return f"CASE WHEN {text} IN ({tokens}) THEN NULL ELSE {text} END AS `{name}`"
 
 
-def safe_int(c: Column | str) -> Column:
+def _if_like(text: str, pattern: str, value: str) -> str:
+    return f"CASE WHEN {text} RLIKE {sql_text_literal(pattern)} THEN {value} END"
+
+
+# The parsers take SQL text, usually a column name, and return SQL text, so
+# that stored views and DataFrames share one definition.
+
+
+def safe_int(text: str) -> str:
     """Text made of an optional sign and digits as bigint; anything else NULL."""
-    c = _col(c)
-    return F.when(c.rlike(INT_PATTERN), c.try_cast("bigint"))
+    return _if_like(text, INT_PATTERN, f"TRY_CAST({text} AS BIGINT)")
 
 
-def safe_rounded_int(c: Column | str) -> Column:
+def safe_rounded_int(text: str) -> str:
     """Text that reads as a finite decimal number, rounded half away from zero.
 
     ``225.0`` gives 225 and ``16.5`` gives 17. The first digit after the point
     decides, so the value is rounded once, however many digits it has.
     """
-    c = _col(c)
-    whole = F.concat(F.lit("0"), F.regexp_extract(c, r"^[+-]?([0-9]*)", 1)).try_cast("decimal(38,0)")
-    up = (F.regexp_extract(c, r"\.([0-9])", 1) >= "5").cast("int")
-    sign = F.when(c.startswith("-"), -1).otherwise(1)
-    return F.when(c.rlike(NUMBER_PATTERN), (sign * (whole + up)).try_cast("bigint"))
+    whole = f"TRY_CAST(concat('0', regexp_extract({text}, '^[+-]?([0-9]*)', 1)) AS DECIMAL(38,0))"
+    up = f"CAST(regexp_extract({text}, '[.]([0-9])', 1) >= '5' AS INT)"
+    sign = f"CASE WHEN startswith({text}, '-') THEN -1 ELSE 1 END"
+    return _if_like(text, NUMBER_PATTERN, f"TRY_CAST({sign} * ({whole} + {up}) AS BIGINT)")
 
 
-def safe_decimal(c: Column | str) -> Column:
+def safe_decimal(text: str) -> str:
     """Text of a plain decimal number as decimal(38,9); anything else NULL."""
-    c = _col(c)
-    return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast(MONEY))
+    return _if_like(text, DECIMAL_PATTERN, money(text))
 
 
-def money(c: Column | str) -> Column:
-    """A number column (such as a JSON double) as decimal(38,9)."""
-    return _col(c).try_cast(MONEY)
+def money(number: str) -> str:
+    """A number (such as a JSON double) as decimal(38,9)."""
+    return f"TRY_CAST({number} AS {MONEY})"
 
 
-def safe_timestamp(c: Column | str) -> Column:
+def safe_timestamp(text: str) -> str:
     """ISO date-time text as an instant; zone-less text means UTC.
 
-    The pattern rejects trailing text and partial values that ``try_cast``
+    The pattern rejects trailing text and partial values that ``TRY_CAST``
     would otherwise accept (such as a bare year or a bare time), and the cast
     rejects impossible calendar days.
     """
-    c = _col(c)
-    return F.when(c.rlike(TIMESTAMP_PATTERN), c.try_cast("timestamp"))
+    return _if_like(text, TIMESTAMP_PATTERN, f"TRY_CAST({text} AS TIMESTAMP)")
 
 
-def safe_date(c: Column | str) -> Column:
+def safe_date(text: str) -> str:
     """Exactly ``YYYY-MM-DD`` naming a real calendar day, else NULL."""
-    c = _col(c)
-    return F.when(c.rlike(DATE_PATTERN), c.try_cast("date"))
+    return _if_like(text, DATE_PATTERN, f"TRY_CAST({text} AS DATE)")
 
 
 def utc_date(ts: Column | str) -> Column:
@@ -127,11 +124,6 @@ def surrogate_key(*parts: Column | str) -> Column:
     return F.concat(*pieces)
 
 
-def safe_divide(a: Column | str, b: Column | str) -> Column:
-    """a / b, NULL when b is zero or either side is NULL."""
-    return F.try_divide(_col(a), _col(b))
-
-
 def ratio(a: Column | str, b: Column | str) -> Column:
     """a / b as double, NULL when b is zero or either side is NULL."""
     return F.try_divide(_col(a).cast("double"), _col(b).cast("double"))
@@ -156,11 +148,6 @@ def money_quotient(a: Column | str, b: Column | str) -> Column:
     return F.try_divide(a, b).cast(MONEY)
 
 
-def zero_if_null(c: Column | str) -> Column:
-    """Default for a missing roll-up."""
-    return F.coalesce(_col(c), F.lit(0))
-
-
 def money_or_zero(c: Column | str) -> Column:
     return F.coalesce(_col(c), F.lit(0).cast(MONEY)).cast(MONEY)
 
@@ -176,11 +163,6 @@ def not_in_or_null(c: Column | str, values: Iterable[str]) -> Column:
     return c.isNotNull() & ~c.isin(list(values))
 
 
-def flag_late(actual: Column | str, estimate: Column | str) -> Column:
-    """Strictly later than the estimate, as instants; NULL if either is NULL."""
-    return _col(actual) > _col(estimate)
-
-
 def latest_non_null(value: Column | str, order: Column | str) -> Column:
     """Aggregate: the value of the newest row whose value is not NULL.
 

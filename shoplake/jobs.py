@@ -5,9 +5,9 @@ tables as Parquet (``{folder}/{table}.parquet``), runs one job and returns its
 result as a DataFrame. They are thin: the work lives in ``operators``,
 ``plans`` and ``streaming``.
 
-Jobs that write tables keep them under the session's warehouse folder, and
-streaming jobs keep their progress under the session's checkpoint folder, in
-a sub-folder named after the job and its input folder. Running a job again
+Jobs that write tables keep them under the session's warehouse folder, in one
+sub-folder per input folder, and streaming jobs keep their progress under the
+session's checkpoint folder. The catalog's databases show the last folder built. Running a job again
 over the same input replaces its tables or resumes its stream.
 """
 
@@ -38,7 +38,6 @@ from shoplake.sources.raw import (
     read_ad_spend,
     read_check_results,
     read_feed,
-    read_store_table,
     read_table,
 )
 from shoplake.sources.tables import replace_table, scan_table
@@ -52,10 +51,10 @@ def models(spark: SparkSession, data_dir: str) -> Models:
     return Models(raw_from_folder(spark, data_dir))
 
 
-def layout(spark: SparkSession, job: str, data_dir: str) -> Layout:
-    """The table layout a job uses for one input folder."""
+def layout(spark: SparkSession, data_dir: str) -> Layout:
+    """Where the tables built from one input folder are kept, for all jobs."""
     prepare(spark)
-    return Layout(scoped_folder(warehouse_root(spark), job, data_dir))
+    return Layout(scoped_folder(warehouse_root(spark), "tables", data_dir))
 
 
 def checkpoint_folder(spark: SparkSession, job: str, data_dir: str) -> str:
@@ -193,7 +192,7 @@ def late_marketplace_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_marketplace_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of every marketplace order, written as a table."""
-    lay = layout(spark, "dedupe_marketplace_orders", data_dir)
+    lay = layout(spark, data_dir)
     current = marketplace.dedupe_marketplace_orders(read_feed(spark, data_dir))
     replace_table(current, lay.root, lay.marts, marketplace.CURRENT_ORDERS_TABLE)
     return scan_table(spark, lay.root, lay.marts, marketplace.CURRENT_ORDERS_TABLE)
@@ -300,8 +299,7 @@ def top_customers_by_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = models(spark, data_dir)
-    return customers.daily_new_customers(m.dim_customers, m.customer_order_pairs)
+    return customers.daily_new_customers(models(spark, data_dir).customer_order_pairs)
 
 
 def customer_location_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -426,7 +424,7 @@ def store_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def ingest_store_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    lay = layout(spark, "ingest_store_files", data_dir)
+    lay = layout(spark, data_dir)
     return pipeline.ingest_store_files(spark, store_sources(spark, data_dir), lay)
 
 
@@ -436,49 +434,61 @@ def ad_spend_source(spark: SparkSession, data_dir: str) -> DataFrame | None:
 
 
 def ingest_ad_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    lay = layout(spark, "ingest_ad_spend", data_dir)
+    lay = layout(spark, data_dir)
     return pipeline.ingest_ad_spend(spark, ad_spend_source(spark, data_dir), lay)
 
 
 def ingest_marketplace_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    lay = layout(spark, "ingest_marketplace_feed", data_dir)
+    lay = layout(spark, data_dir)
     return pipeline.ingest_marketplace_feed(spark, read_feed(spark, data_dir), lay)
 
 
-def _ingested(spark: SparkSession, job: str, data_dir: str) -> tuple[Layout, pipeline.RawTables]:
-    """Load every source into a job's raw database and return the raw tables."""
-    lay = layout(spark, job, data_dir)
+def _ingested(spark: SparkSession, data_dir: str) -> tuple[Layout, dict[str, str]]:
+    """Load every source; returns the layout and the raw tables' catalog names."""
+    lay = layout(spark, data_dir)
     pipeline.ingest_all(spark, store_sources(spark, data_dir), ad_spend_source(spark, data_dir), read_feed(spark, data_dir), lay)
-    return lay, pipeline.raw_from_tables(spark, lay)
+    return lay, pipeline.raw_names(spark, lay)
+
+
+def _checked_models(spark: SparkSession, data_dir: str) -> tuple[Layout, dict[str, DataFrame]]:
+    """The models to check, with the marts stored; the sources are read in place."""
+    lay = layout(spark, data_dir)
+    built = models(spark, data_dir)
+    stored, _ = pipeline.publish_marts(built, lay)
+    return lay, {**built.all(), **stored}
 
 
 def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    lay, raw = _ingested(spark, "build_models", data_dir)
+    lay, raw = _ingested(spark, data_dir)
     report, _ = pipeline.build_models(spark, raw, lay)
     return report
 
 
 def run_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    lay, raw = _ingested(spark, "run_quality_checks", data_dir)
-    _, published = pipeline.build_models(spark, raw, lay)
-    stored, _ = pipeline.store_check_run(spark, published, lay)
+    lay, checked = _checked_models(spark, data_dir)
+    stored, _ = pipeline.store_check_run(spark, checked, lay)
     return pipeline.quality_report(stored)
 
 
+def record_check_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare a new run with the folder's ``check_results``, which is only read."""
+    lay, checked = _checked_models(spark, data_dir)
+    return pipeline.record_check_run(spark, checked, lay, read_check_results(spark, data_dir))
+
+
 def monitor_and_alert(spark: SparkSession, data_dir: str) -> DataFrame:
-    lay, raw = _ingested(spark, "monitor_and_alert", data_dir)
-    _, published = pipeline.build_models(spark, raw, lay)
-    alerts, _ = pipeline.monitor_and_alert(spark, published, lay)
+    lay, checked = _checked_models(spark, data_dir)
+    alerts, _ = pipeline.monitor_and_alert(spark, checked, lay)
     return alerts
 
 
 def fault_drill(spark: SparkSession, data_dir: str) -> DataFrame:
-    lay, raw = _ingested(spark, "fault_drill", data_dir)
+    lay, raw = _ingested(spark, data_dir)
     return pipeline.fault_drill(spark, raw, lay)
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    lay = layout(spark, "full_refresh", data_dir)
+    lay = layout(spark, data_dir)
     return pipeline.full_refresh(
         spark, store_sources(spark, data_dir), ad_spend_source(spark, data_dir), read_feed(spark, data_dir), lay
     )
@@ -492,7 +502,7 @@ def _feed_path(data_dir: str) -> str:
 
 
 def stream_marketplace_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    lay = layout(spark, "stream_marketplace_ingest", data_dir)
+    lay = layout(spark, data_dir)
     sink = f"{lay.root}/{lay.raw}.db/marketplace_orders_stream"
     query = feed_streams.ingest_feed_stream(
         feed_streams.read_feed_stream(spark, _feed_path(data_dir)),
@@ -504,7 +514,7 @@ def stream_marketplace_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_channel_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    lay = layout(spark, "stream_channel_daily_sales", data_dir)
+    lay = layout(spark, data_dir)
     query = feed_streams.channel_daily_stream(
         feed_streams.read_feed_stream(spark, _feed_path(data_dir)),
         lay.root, lay.marts, "marketplace_daily_sales",
@@ -515,7 +525,7 @@ def stream_channel_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    lay = layout(spark, "stream_late_arrivals", data_dir)
+    lay = layout(spark, data_dir)
     query = feed_streams.late_arrivals_stream(
         feed_streams.read_feed_stream(spark, _feed_path(data_dir)),
         lay.root, lay.monitoring, "late_arrivals",
@@ -526,7 +536,7 @@ def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_watermarked_marketplace_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    lay = layout(spark, "stream_watermarked_marketplace_sales", data_dir)
+    lay = layout(spark, data_dir)
     sink = f"{lay.root}/{lay.marts}.db/marketplace_daily_sales_final"
     query = feed_streams.watermarked_sales_stream(
         feed_streams.read_feed_stream(spark, _feed_path(data_dir)),
@@ -538,7 +548,7 @@ def stream_watermarked_marketplace_sales(spark: SparkSession, data_dir: str) ->
 
 
 def stream_check_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    lay = layout(spark, "stream_check_alerts", data_dir)
+    lay = layout(spark, data_dir)
     rows = f"{lay.root}/{lay.monitoring}.db/streamed_check_results"
     alerts = f"{lay.root}/{lay.monitoring}.db/alert_log"
     query = check_streams.check_alerts_stream(
@@ -548,10 +558,3 @@ def stream_check_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     query.awaitTermination()
     return check_streams.current_alerts(spark, alerts)
-
-
-def raw_store_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One store export as raw text, for jobs that feed raw rows in batches."""
-    prepare(spark)
-    return read_store_table(spark, data_dir, name)
-

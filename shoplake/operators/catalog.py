@@ -33,7 +33,7 @@ def product_dimension_issues(raw_products: DataFrame) -> DataFrame:
     typed = raw_products.select(
         "product_id",
         F.col("product_category_name").alias("category_name_pt"),
-        *[safe_rounded_int(src).alias(dst) for dst, src in DIMENSIONS],
+        *[F.expr(safe_rounded_int(src)).alias(dst) for dst, src in DIMENSIONS],
         *[F.col(src).alias(f"raw_{dst}") for dst, src in RAW_PRODUCT_FIELDS.items()],
     )
     missing = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in PRODUCT_FIELDS]))
@@ -44,7 +44,7 @@ def product_dimension_issues(raw_products: DataFrame) -> DataFrame:
 
 
 def _lines_per_product(items: DataFrame) -> DataFrame:
-    return items.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
+    return items.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("price").alias("price"),
         F.sum("freight_value").alias("freight"),
@@ -72,14 +72,11 @@ def category_revenue(items: DataFrame, raw_products: DataFrame, translation: Dat
     """Per product category (NULL is one group): lines, item revenue, freight,
     and the category's smallest English name."""
     per_product = _lines_per_product(items)
-    no_product = items.where(F.col("product_id").isNull()).agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("price").alias("price"), F.sum("freight_value").alias("freight")
-    ).where(F.col("lines") > 0).select(F.lit(None).cast("string").alias("category_name_pt"), "lines", "price", "freight")
     categories = raw_products.select("product_id", F.col("product_category_name").alias("category_name_pt"))
     with_category = per_product.join(categories, "product_id", "left").select(
         "category_name_pt", "lines", "price", "freight"
     )
-    per_category = with_category.unionByName(no_product).groupBy("category_name_pt").agg(
+    per_category = with_category.groupBy("category_name_pt").agg(
         F.sum("lines").cast("bigint").alias("lines"),
         F.sum("price").cast(MONEY).alias("items_revenue"),
         F.sum("freight").cast(MONEY).alias("freight"),
@@ -101,7 +98,7 @@ def top_sellers_by_revenue(items: DataFrame, sellers: DataFrame, n: int = 20) ->
     """The ``n`` sellers with the largest item revenue, ties by seller id.
 
     Lines are reduced to one row per seller before ranking; the ranked top-k is
-    at most ``n`` rows, and only those sellers' states are looked up.
+    at most ``n`` rows when the sellers' states are looked up.
     """
     per_seller = items.groupBy("seller_id").agg(
         F.coalesce(F.sum("price"), F.lit(0)).cast(MONEY).alias("revenue"),
@@ -110,8 +107,7 @@ def top_sellers_by_revenue(items: DataFrame, sellers: DataFrame, n: int = 20) ->
     )
     order = [F.col("revenue").desc(), F.col("seller_id").asc_nulls_last()]
     top = per_seller.orderBy(*order).limit(n)
-    states = seller_states(sellers).join(F.broadcast(top.select("seller_id")), "seller_id", "left_semi")
-    ranked = top.join(states, "seller_id", "left")
+    ranked = top.join(seller_states(sellers), "seller_id", "left")
     return ranked.select(
         F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("rank"),
         "seller_id", "revenue", "lines", "orders", "seller_state",

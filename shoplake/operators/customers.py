@@ -49,26 +49,25 @@ def top_customers_by_spend(dim: DataFrame, n: int = 100) -> DataFrame:
     )
 
 
-def daily_new_customers(dim: DataFrame, pairs: DataFrame) -> DataFrame:
+def daily_new_customers(pairs: DataFrame) -> DataFrame:
     """Per day: customers placing their first order, and returning orders.
 
     An order is returning when it was placed after its customer's first order.
-    Pairs are joined to the dimension on the customer key; adaptive execution
-    splits the partition of a buyer who holds a large share of orders.
+    First orders are taken out by customer and time together, so the orders of
+    a buyer who holds a large share of them spread over all tasks.
     """
-    firsts = dim.select("customer_unique_id", "first_order_at")
-    new = dim.where(F.col("first_order_at").isNotNull()).groupBy(utc_date("first_order_at").alias("day")).agg(
+    dated = pairs.where(F.col("purchased_at").isNotNull()).select("customer_unique_id", "order_id", "purchased_at")
+    firsts = dated.groupBy("customer_unique_id").agg(F.min("purchased_at").alias("purchased_at"))
+    new = firsts.groupBy(utc_date("purchased_at").alias("day")).agg(
         F.count(F.lit(1)).alias("new_customers"),
         F.lit(0).cast("bigint").alias("returning_orders"),
     )
-    paired = pairs.where(F.col("purchased_at").isNotNull()).select(
-        "customer_unique_id", "order_id", "purchased_at"
-    ).join(firsts, "customer_unique_id", "inner")
-    returning = paired.groupBy(utc_date("purchased_at").alias("day")).agg(
+    later = dated.where(F.col("customer_unique_id").isNotNull()).join(
+        firsts, ["customer_unique_id", "purchased_at"], "left_anti"
+    )
+    returning = later.groupBy(utc_date("purchased_at").alias("day")).agg(
         F.lit(0).cast("bigint").alias("new_customers"),
-        F.countDistinct(F.when(F.col("purchased_at") > F.col("first_order_at"), F.col("order_id"))).alias(
-            "returning_orders"
-        ),
+        F.countDistinct("order_id").alias("returning_orders"),
     )
     return new.unionByName(returning).groupBy("day").agg(
         F.sum("new_customers").cast("bigint").alias("new_customers"),

@@ -123,7 +123,7 @@ def late_marketplace_orders(feed: DataFrame, hours: int = LATE_AFTER_HOURS) -> D
     """Orders that first arrived more than ``hours`` after they were placed."""
     elements = unwrap_feed(feed, keep_page=True).where(F.col("marketplace_order_id").isNotNull())
     per_order = elements.groupBy("marketplace_order_id").agg(
-        F.min(safe_timestamp("ordered_at")).alias("ordered_at"),
+        F.min(F.expr(safe_timestamp("ordered_at"))).alias("ordered_at"),
         F.min("fetched_at").alias("first_fetched_at"),
     )
     delay = hours_between("first_fetched_at", "ordered_at")

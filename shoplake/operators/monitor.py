@@ -7,19 +7,17 @@ per (run_id, unique_id), which the table promises are copies of each other.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions.columns import count_where, ratio
 
 PASSING_STATUSES = ["pass", "success"]
-CHECK_TOOL = "dbt"
+CHECK_TOOL = "shoplake"
 MESSAGE_LIMIT = 300
 ALERT_FAILURE_LINES = 10
 # Alert text pieces: warning sign, bullet and arrow.
-ALERT_HEADLINE = "⚠️ {tool} tests failed ("
+ALERT_HEADLINE = "⚠️ Data quality: tests failed ("
 BULLET = "•"
 ARROW = "→"
 
@@ -96,7 +94,7 @@ def run_summary(results: DataFrame, source: str = CHECK_TOOL) -> DataFrame:
         (F.col("total") - F.col("failed")).alias("passed"),
         failures.alias("failures"),
     )
-    record = F.struct("source", "project", "generated_at", "total", "failed", "passed", "failures")
+    record = F.struct("run_id", "source", "project", "generated_at", "total", "failed", "passed", "failures")
     return summary.withColumn("summary_json", F.to_json(record, {"ignoreNullFields": "false"}))
 
 
@@ -105,11 +103,11 @@ def alert_gate(summary: DataFrame) -> DataFrame:
     return summary.where(F.col("failed") > 0).select("run_id", "project", "generated_at", "total", "failed", "passed")
 
 
-def alert_message(summary: DataFrame, source: str = CHECK_TOOL, max_lines: int = ALERT_FAILURE_LINES) -> DataFrame:
+def alert_message(summary: DataFrame, max_lines: int = ALERT_FAILURE_LINES) -> DataFrame:
     """Alert text per failing run: headline, count line and up to ``max_lines``
     failure lines, blocks separated by an empty line."""
     gated = summary.where(F.col("failed") > 0)
-    headline = F.concat(F.lit(ALERT_HEADLINE.format(tool=source)), F.col("project"), F.lit(")"))
+    headline = F.concat(F.lit(ALERT_HEADLINE), F.col("project"), F.lit(")"))
     count_line = F.concat(F.col("failed").cast("string"), F.lit(" of "), F.col("total").cast("string"), F.lit(" tests failed."))
 
     def line(f):
@@ -151,7 +149,7 @@ def flaky_checks(results: DataFrame, min_flips: int = 2) -> DataFrame:
     """Checks whose outcome flips between consecutive runs at least ``min_flips`` times.
 
     Runs are ordered by ``generated_at`` (as text), then run id. A check's
-    history is cut into month buckets: flips inside a bucket come from a window
+    history is cut into hour buckets: flips inside a bucket come from a window
     over that bucket alone, and flips across bucket borders from a second
     window over one summary row per bucket. No task holds a check's whole
     history.
@@ -159,7 +157,7 @@ def flaky_checks(results: DataFrame, min_flips: int = 2) -> DataFrame:
     rows = distinct_results(results).where(F.col("generated_at").isNotNull()).select(
         "unique_id", "generated_at", "run_id",
         F.when(is_failure(), 1).otherwise(0).alias("outcome"),
-        F.substring("generated_at", 1, 7).alias("bucket"),
+        F.substring("generated_at", 1, 13).alias("bucket"),
     )
     inner = Window.partitionBy("unique_id", "bucket").orderBy("generated_at", "run_id")
     marked = rows.select(
@@ -218,8 +216,29 @@ def failed_tests(results: DataFrame) -> DataFrame:
     )
 
 
-def keep(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.select(*columns)
+def changes_since(run: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Per check of a run: its outcome against the latest earlier one of that name.
+
+    The latest result has the greatest ``generated_at`` (as text, NULL lowest),
+    ties going to the larger run id, then to the smaller unique id.
+    """
+    per_run = earlier.groupBy("name", "generated_at", "run_id").agg(F.min_by("status", "unique_id").alias("status"))
+    latest = per_run.groupBy(F.col("name").alias("test")).agg(
+        F.max(F.struct("generated_at", "run_id", "status")).alias("_last")
+    )
+    joined = run.select(F.col("name").alias("test"), "status", F.col("failures").alias("failing_rows")).join(latest, "test", "left")
+    failing, failed = is_failure(), is_failure("_last.status")
+    change = (
+        F.when(F.col("_last").isNull(), "first")
+        .when(failing & ~failed, "broken")
+        .when(~failing & failed, "fixed")
+        .when(failing, "still_failing")
+        .otherwise("still_passing")
+    )
+    return joined.select(
+        "test", "status", "failing_rows", F.col("_last.run_id").alias("previous_run_id"),
+        F.col("_last.status").alias("previous_status"), change.alias("change"),
+    )
 
 
 # Reports above stated as plain SQL (DuckDB dialect) over the stored
@@ -303,7 +322,7 @@ WITH runs AS (
   GROUP BY run_id
   HAVING count(*) FILTER (WHERE {_FAILED}) > 0
 ), lines AS (
-  SELECT run_id, '{ALERT_HEADLINE.format(tool=CHECK_TOOL)}' || project || ')' AS headline,
+  SELECT run_id, '{ALERT_HEADLINE}' || project || ')' AS headline,
     failed || ' of ' || total || ' tests failed.' AS count_line,
     list_transform(failures[1:{ALERT_FAILURE_LINES}], lambda f: '{BULLET} ' || f.test || ' {ARROW} ' || f.model
       || CASE WHEN f.failing_rows IS NOT NULL AND f.failing_rows <> 0 THEN ' (' || f.failing_rows || ' rows)' ELSE '' END)

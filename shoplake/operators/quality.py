@@ -3,20 +3,20 @@
 A check is a query whose rows are the violations; it passes when there are
 none. The functions named after check kinds return those violating rows.
 :func:`run_checks` evaluates a whole suite and returns one result row per
-check. Checks on the same model share work: all not-null checks of a model
-are one aggregate over one scan.
+check. Checks on the same model share its scans.
 """
 
 from __future__ import annotations
 
 import hashlib
+import time
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shoplake.functions.columns import count_where
 from shoplake.plans.models_sql import (
@@ -158,40 +158,10 @@ def default_suite() -> list[Check]:
 
 CUSTOM_RULES: dict[str, Callable[[DataFrame], DataFrame]] = {NEGATIVE_SPEND_TEST: negative_spend}
 
-RESULT_SCHEMA = T.StructType([
-    T.StructField("ordinal", T.IntegerType()),
-    T.StructField("test", T.StringType()),
-    T.StructField("kind", T.StringType()),
-    T.StructField("model", T.StringType()),
-    T.StructField("column", T.StringType()),
-    T.StructField("failing_rows", T.LongType()),
-    T.StructField("message", T.StringType()),
-])
-
-
-def _row(spark: SparkSession, ordinal: int, check: Check, failing: Column | None, message: str | None = None) -> DataFrame:
-    """A one-row frame for a check whose count is given as an aggregate column."""
-    return spark.range(1).select(
-        F.lit(ordinal).alias("ordinal"),
-        F.lit(check.test).alias("test"),
-        F.lit(check.kind).alias("kind"),
-        F.lit(check.model).alias("model"),
-        F.lit(check.column).cast("string").alias("column"),
-        F.lit(None).cast("bigint").alias("failing_rows") if failing is None else failing.alias("failing_rows"),
-        F.lit(message).cast("string").alias("message"),
-    )
-
-
-def _count_frame(df: DataFrame, ordinal: int, check: Check) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("failing_rows")).select(
-        F.lit(ordinal).alias("ordinal"),
-        F.lit(check.test).alias("test"),
-        F.lit(check.kind).alias("kind"),
-        F.lit(check.model).alias("model"),
-        F.lit(check.column).cast("string").alias("column"),
-        "failing_rows",
-        F.lit(None).cast("string").alias("message"),
-    )
+RESULT_SCHEMA = (
+    "ordinal int, test string, kind string, model string, column string, status string, "
+    "failing_rows bigint, message string, seconds double"
+)
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
@@ -209,70 +179,83 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return frames[0]
 
 
-def run_checks(models: dict[str, DataFrame] | Callable[[str], DataFrame], suite: Iterable[Check] | None = None) -> DataFrame:
-    """Evaluate a suite: one row per check with its failing-row count.
+def _violations(check: Check, get: Callable[[str], DataFrame]) -> DataFrame:
+    df = get(check.model)
+    if check.kind == "accepted_values":
+        return check_accepted_values(df, check.column, check.values)
+    if check.kind == "relationships":
+        return check_relationships(df, check.column, get(check.parent), check.parent_field)
+    if check.kind == "custom":
+        return CUSTOM_RULES[check.test](df)
+    raise ValueError(f"unknown check kind {check.kind}")
+
 
-    Columns: ordinal, test, kind, model, column, status, failing_rows,
-    message. ``status`` is ``fail`` above zero, ``pass`` at zero and ``error``
-    when the check cannot be analysed (a missing model or column).
+def _counts(checks: dict[int, Check], get: Callable[[str], DataFrame]) -> DataFrame:
+    """Failing rows of every check, as one plan with few scans of each model.
+
+    A key's unique and not-null checks come from one grouping by it, and the
+    other not-null checks of a model from one aggregate.
     """
-    get = models.__getitem__ if isinstance(models, dict) else models
-    checks = list(default_suite() if suite is None else suite)
-    parts: list[DataFrame] = []
-    spark: SparkSession | None = None
-    not_null_by_model: dict[str, list[tuple[int, Check]]] = {}
-    errors: list[tuple[int, Check, str]] = []
-
-    for ordinal, check in enumerate(checks, start=1):
-        try:
-            df = get(check.model)
-            spark = df.sparkSession
-            if check.kind == "not_null":
-                df.select(check.column).schema  # resolve now, so a bad column is reported per check
-                not_null_by_model.setdefault(check.model, []).append((ordinal, check))
-            elif check.kind == "unique":
-                parts.append(_count_frame(check_unique(df, check.column), ordinal, check))
-            elif check.kind == "accepted_values":
-                bad = check_accepted_values(df, check.column, check.values)
-                parts.append(_count_frame(bad, ordinal, check))
-            elif check.kind == "relationships":
-                orphans = check_relationships(df, check.column, get(check.parent), check.parent_field)
-                parts.append(_count_frame(orphans, ordinal, check))
-            elif check.kind == "custom":
-                parts.append(_count_frame(CUSTOM_RULES[check.test](df), ordinal, check))
-            else:
-                raise ValueError(f"unknown check kind {check.kind}")
-        except (AnalysisException, KeyError, ValueError, AttributeError) as exc:
-            errors.append((ordinal, check, str(exc).splitlines()[0] if str(exc) else type(exc).__name__))
-
-    for model, entries in not_null_by_model.items():
+    keys = {(c.model, c.column) for c in checks.values() if c.kind == "unique"}
+    grouped: dict[tuple[str, str | None], dict[int, Column]] = {}
+    parts = []
+    for ordinal, check in checks.items():
+        column = F.col(check.column) if check.column else None
+        key = (check.model, check.column)
+        if check.kind == "unique":
+            grouped.setdefault(key, {})[ordinal] = count_where(column.isNotNull() & (F.col("_rows") > 1))
+        elif check.kind == "not_null" and key in keys:
+            nulls = F.sum(F.when(column.isNull(), F.col("_rows")))
+            grouped.setdefault(key, {})[ordinal] = F.coalesce(nulls, F.lit(0))
+        elif check.kind == "not_null":
+            grouped.setdefault((check.model, None), {})[ordinal] = count_where(column.isNull())
+        else:
+            count = _violations(check, get).agg(F.count(F.lit(1)).alias("failing_rows"))
+            parts.append(count.select(F.lit(ordinal).alias("ordinal"), "failing_rows"))
+    for (model, column), counts in grouped.items():
         df = get(model)
-        counts = df.agg(*[count_where(F.col(c.column).isNull()).alias(f"c{o}") for o, c in entries])
-        rows = F.array(*[
-            F.struct(
-                F.lit(o).alias("ordinal"), F.lit(c.test).alias("test"), F.lit(c.kind).alias("kind"),
-                F.lit(c.model).alias("model"), F.lit(c.column).alias("column"),
-                F.col(f"c{o}").alias("failing_rows"), F.lit(None).cast("string").alias("message"),
-            )
-            for o, c in entries
-        ])
-        parts.append(counts.select(F.inline(rows)))
-
-    if spark is None:
-        raise ValueError("no model could be resolved for the suite")
-    for ordinal, check, message in errors:
-        parts.append(_row(spark, ordinal, check, None, message))
-
-    results = union_all(parts)
-    status = (
-        F.when(F.col("message").isNotNull(), F.lit("error"))
-        .when(F.col("failing_rows") > 0, F.lit("fail"))
-        .otherwise(F.lit("pass"))
-    )
-    return results.select(
-        "ordinal", "test", "kind", "model", "column", status.alias("status"),
-        F.col("failing_rows").cast("bigint").alias("failing_rows"), "message",
-    )
+        if column:
+            df = df.groupBy(column).agg(F.count(F.lit(1)).alias("_rows"))
+        totals = df.agg(*[count.alias(f"c{ordinal}") for ordinal, count in counts.items()])
+        rows = [F.struct(F.lit(o).alias("ordinal"), F.col(f"c{o}").alias("failing_rows")) for o in counts]
+        parts.append(totals.select(F.inline(F.array(*rows))))
+    return union_all(parts)
+
+
+def _outcomes(checks: dict[int, Check], get: Callable[[str], DataFrame]) -> dict[int, tuple[int | None, str | None, float]]:
+    """Per check its failing rows, error message and seconds.
+
+    The checks run as one job, whose time they share equally. When it fails,
+    each half runs on its own, down to the check that is broken.
+    """
+    start = time.monotonic()
+    try:
+        rows = _counts(checks, get).collect()  # one small row per check
+    except (PySparkException, Py4JJavaError, KeyError, ValueError) as error:
+        if len(checks) > 1:
+            entries = list(checks.items())
+            half = len(entries) // 2
+            return _outcomes(dict(entries[:half]), get) | _outcomes(dict(entries[half:]), get)
+        message = (str(error) or type(error).__name__).splitlines()[0]
+        return {ordinal: (None, message, time.monotonic() - start) for ordinal in checks}
+    share = (time.monotonic() - start) / len(checks)
+    return {row["ordinal"]: (row["failing_rows"], None, share) for row in rows}
+
+
+def run_checks(spark: SparkSession, models: dict[str, DataFrame], suite: Iterable[Check] | None = None) -> DataFrame:
+    """Evaluate a suite: one row per check with its failing-row count.
+
+    ``status`` is ``fail`` above zero, ``pass`` at zero and ``error`` when the
+    check cannot run (a missing model or column, or a failure while running).
+    """
+    checks = dict(enumerate(default_suite() if suite is None else suite, start=1))
+    outcomes = _outcomes(checks, models.__getitem__)
+    rows = []
+    for ordinal, check in checks.items():
+        failing, message, seconds = outcomes[ordinal]
+        status = "error" if failing is None else "fail" if failing else "pass"
+        rows.append((ordinal, check.test, check.kind, check.model, check.column, status, failing, message, seconds))
+    return spark.createDataFrame(rows, RESULT_SCHEMA)
 
 
 def check_unique_id(project: str, test: str) -> str:
@@ -307,7 +290,7 @@ def as_check_results(results: DataFrame, run_id: int, generated_at: str, project
             "message",
             F.when(F.col("failing_rows") > 0, F.concat(F.lit("Got "), F.col("failing_rows").cast("string"), F.lit(" results, configured to fail if != 0"))),
         ).alias("message"),
-        F.lit(None).cast("double").alias("execution_time"),
+        F.col("seconds").alias("execution_time"),
         "ordinal",
     )
 

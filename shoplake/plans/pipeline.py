@@ -18,9 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplake.operators import faults, monitor, quality
-from shoplake.plans.models import INTERMEDIATE_MODELS, LAYERS, MART_MODELS, STAGING_MODELS, Models
+from shoplake.plans.models import LAYERS, MART_MODELS, Models
+from shoplake.plans.views import view_statements
+from shoplake.sources.files import ingest_csv_dir, read_json_envelope, read_json_records
 from shoplake.sources.raw import (
     AD_SPEND_SCHEMA,
+    MARKETPLACE_ORDER_SCHEMA,
     STORE_TABLES,
     RawTables,
     as_text_table,
@@ -29,10 +32,12 @@ from shoplake.sources.raw import (
 from shoplake.sources.tables import (
     clean_name,
     publish_view,
+    qualified_name,
     replace_table,
     replace_tables,
     scan_table,
     table_exists,
+    table_folder,
     with_loaded_at,
 )
 
@@ -78,20 +83,22 @@ def _counts_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFr
 
 
 def ingest_store_files(spark: SparkSession, sources: dict[str, DataFrame], layout: Layout) -> DataFrame:
-    """Load each store export into its own raw table; one row per table with
-    its row count. Text stays text, NA tokens become NULL, and each table
-    gets one ``_loaded_at`` instant."""
-    frames = {}
+    """Load each export into its own raw table; one row per table with its row
+    count. Text stays text, NA tokens become NULL, and each table gets one
+    ``_loaded_at`` instant. Exports that no model reads are loaded as well."""
     for name in STORE_TABLES:
         if name not in sources:
             log.warning("store export %s not found; skipped", name)
-            continue
-        frames[name] = with_loaded_at(as_text_table(sources[name]), _now())
+    frames = {name: with_loaded_at(as_text_table(df), _now()) for name, df in sources.items()}
     written = replace_tables(frames, layout.root, layout.raw)
     counts = [(name, written[name]) for name in frames]
     return _counts_frame(spark, counts, "table_name string, row_count bigint")
 
 
+def _no_ad_spend(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], AD_SPEND_SCHEMA).withColumn("_loaded_at", F.lit(None).cast("timestamp"))
+
+
 def ingest_ad_spend(spark: SparkSession, source: DataFrame | None, layout: Layout) -> DataFrame:
     """Load ad spend records unchanged into the raw ``ad_spend`` table.
 
@@ -99,8 +106,7 @@ def ingest_ad_spend(spark: SparkSession, source: DataFrame | None, layout: Layou
     """
     if source is None:
         log.warning("ad spend source missing; load skipped")
-        empty = spark.createDataFrame([], AD_SPEND_SCHEMA)
-        return empty.withColumn("_loaded_at", F.lit(None).cast("timestamp"))
+        return _no_ad_spend(spark)
     table = with_loaded_at(source.select([F.col(f.name).cast(f.dataType) for f in AD_SPEND_SCHEMA.fields]), _now())
     rows = replace_table(table, layout.root, layout.raw, AD_SPEND_RAW_TABLE)
     log.info("loaded %d ad spend rows", rows)
@@ -132,70 +138,51 @@ def ingest_all(
         feed_rows = pool.submit(ingest_marketplace_feed, spark, feed, layout)
         rows = sum(int(r["row_count"]) for r in store.result().collect())
         if ads is not None:
-            rows += _last_load_rows(spark, ads.result())
-        rows += _last_load_rows(spark, feed_rows.result())
+            rows += ads.result().count()
+        rows += feed_rows.result().count()
     return rows
 
 
-def _last_load_rows(spark: SparkSession, table: DataFrame) -> int:
-    return table.count()
+def raw_names(spark: SparkSession, layout: Layout) -> dict[str, str]:
+    """The loaded raw tables by their names in the catalog.
 
-
-def raw_from_tables(spark: SparkSession, layout: Layout) -> RawTables:
-    """The raw tables as currently loaded."""
-    store = {name: scan_table(spark, layout.root, layout.raw, name) for name in STORE_TABLES}
-    if table_exists(spark, layout.root, layout.raw, AD_SPEND_RAW_TABLE):
-        ad_spend = scan_table(spark, layout.root, layout.raw, AD_SPEND_RAW_TABLE)
-    else:  # its source has been missing from the first load on
-        ad_spend = ingest_ad_spend(spark, None, layout)
-    return RawTables(
-        **store,
-        ad_spend=ad_spend,
-        marketplace_orders=scan_table(spark, layout.root, layout.raw, MARKETPLACE_RAW_TABLE),
-    )
+    Ad spend whose source has been missing from the first load on is an empty table.
+    """
+    if not table_exists(spark, layout.root, layout.raw, AD_SPEND_RAW_TABLE):
+        replace_table(_no_ad_spend(spark), layout.root, layout.raw, AD_SPEND_RAW_TABLE)
+    return {name: qualified_name(layout.raw, name) for name in RawTables.NAMES}
 
 
 # Building.
 
 
-def _view_name(layout: Layout, model: str) -> str:
-    return model
-
+def publish_marts(models: Models, layout: Layout) -> tuple[dict[str, DataFrame], dict[str, int]]:
+    """Write the marts; returns them as stored, and their row counts."""
+    rows = replace_tables({name: models.model(name) for name in MART_MODELS}, layout.root, layout.marts)
+    spark = models.raw.store_orders.sparkSession
+    return {name: scan_table(spark, layout.root, layout.marts, name) for name in MART_MODELS}, rows
 
-def publish_models(models: Models, layout: Layout) -> tuple[dict[str, DataFrame], dict[str, int]]:
-    """Publish staging and intermediate models as views and write the marts.
 
-    Returns the published frames (marts read back from storage) and the row
-    counts of the written marts.
-    """
-    spark = models.raw.store_orders.sparkSession
-    for db in (layout.staging, layout.intermediate):
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{clean_name(db)}`")
-    published: dict[str, DataFrame] = {}
-    for name in STAGING_MODELS + INTERMEDIATE_MODELS:
-        published[name] = publish_view(models.model(name), _view_name(layout, name))
-    mart_rows = replace_tables({name: models.model(name) for name in MART_MODELS}, layout.root, layout.marts)
-    for name in MART_MODELS:
-        published[name] = scan_table(spark, layout.root, layout.marts, name)
-    return published, mart_rows
-
-
-def build_models(spark: SparkSession, raw: RawTables, layout: Layout) -> tuple[DataFrame, dict[str, DataFrame]]:
+def build_models(spark: SparkSession, raw: dict[str, str], layout: Layout) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Build all fifteen models: views for staging and intermediate, stored
     tables for the marts. Returns one row per model with its layer,
-    materialisation and row count, and the published frames."""
-    published, mart_rows = publish_models(Models(raw), layout)
-    view_names = STAGING_MODELS + INTERMEDIATE_MODELS
-    view_counts = None
-    for name in view_names:
-        part = published[name].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("model"), "row_count")
-        view_counts = part if view_counts is None else view_counts.unionByName(part)
-    counted = {r["model"]: int(r["row_count"]) for r in view_counts.collect()}
-    counted.update(mart_rows)
-    rows = [
-        (name, LAYERS[name], "table" if LAYERS[name] == "mart" else "view", counted[name])
-        for name in STAGING_MODELS + INTERMEDIATE_MODELS + MART_MODELS
-    ]
+    materialisation and row count, and the published frames.
+
+    ``raw`` names the raw tables in the catalog (see :func:`raw_names`).
+    """
+    databases = {"staging": clean_name(layout.staging), "intermediate": clean_name(layout.intermediate)}
+    statements = view_statements(raw, f"`{databases['staging']}`", f"`{databases['intermediate']}`")
+    published = {
+        name: publish_view(spark, databases[LAYERS[name]], name, query) for name, query in statements.items()
+    }
+    marts, counted = publish_marts(Models(RawTables(**{name: spark.table(raw[name]) for name in raw})), layout)
+    view_counts = quality.union_all([
+        df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("model"), "row_count")
+        for name, df in published.items()
+    ])
+    counted |= {r["model"]: r["row_count"] for r in view_counts.collect()}
+    published |= marts
+    rows = [(name, LAYERS[name], "table" if name in marts else "view", counted[name]) for name in published]
     report = _counts_frame(spark, rows, "model string, layer string, materialized string, row_count bigint")
     return report, published
 
@@ -207,17 +194,40 @@ def _run_id(at: dt.datetime) -> int:
     return int(at.timestamp() * 1000)
 
 
+def _history_folder(layout: Layout) -> str:
+    return table_folder(layout.root, layout.monitoring, "check_history")
+
+
+def check_history(spark: SparkSession, layout: Layout) -> DataFrame:
+    """The results of every stored run."""
+    return spark.read.parquet(_history_folder(layout)).withColumn("run_id", F.col("run_id").cast("bigint"))
+
+
 def store_check_run(
     spark: SparkSession, models: dict[str, DataFrame], layout: Layout, project: str = DEFAULT_PROJECT
 ) -> tuple[DataFrame, int]:
-    """Run the suite once and store its results; returns the stored results
-    (read back) and the run id."""
+    """Run the suite once and add its results to the history; returns the
+    stored results (read back) and the run id.
+
+    Each run has its own folder, so earlier runs stay as they are and storing a
+    run again replaces only itself. The view ``check_results`` shows them all.
+    """
     at = _now()
     run_id = _run_id(at)
-    results = quality.run_checks(models)
+    results = quality.run_checks(spark, models)
     stored = quality.as_check_results(results, run_id, at.strftime("%Y-%m-%dT%H:%M:%S.%fZ"), project)
-    replace_table(stored, layout.root, layout.monitoring, "check_results")
-    return scan_table(spark, layout.root, layout.monitoring, "check_results"), run_id
+    folder = _history_folder(layout)
+    stored.drop("run_id").coalesce(1).write.mode("overwrite").parquet(f"{folder}/run_id={run_id}")
+    publish_view(spark, layout.monitoring, "check_results", f"SELECT * FROM parquet.`{folder}`")
+    return check_history(spark, layout).where(F.col("run_id") == run_id), run_id
+
+
+def record_check_run(
+    spark: SparkSession, models: dict[str, DataFrame], layout: Layout, earlier: DataFrame, project: str = DEFAULT_PROJECT
+) -> DataFrame:
+    """Run and store the suite, and compare each check with its latest result in ``earlier``."""
+    stored, _ = store_check_run(spark, models, layout, project)
+    return monitor.changes_since(stored, earlier)
 
 
 def quality_report(stored: DataFrame) -> DataFrame:
@@ -257,7 +267,7 @@ def monitor_and_alert(
 
 def fault_drill(
     spark: SparkSession,
-    raw: RawTables,
+    raw: dict[str, str],
     layout: Layout,
     seed: int = 42,
     n_null: int = 15,
@@ -267,15 +277,15 @@ def fault_drill(
 ) -> DataFrame:
     """Corrupt a copy of ad spend, rebuild the models on it, run the suite and
     return the failing checks. The source table is never changed: the copy
-    and every drill table live in databases prefixed ``drill_``."""
+    and every drill table and view live in databases prefixed ``drill_``."""
     drill = layout.with_prefix("drill")
-    source = raw.ad_spend.drop("_loaded_at") if "_loaded_at" in raw.ad_spend.columns else raw.ad_spend
+    source = spark.table(raw[AD_SPEND_RAW_TABLE]).drop("_loaded_at")
     picks = faults.drill_picks(source, "ad_record_id", "spend_brl", n_null, n_neg, n_dup, seed)
     corrupted = faults.null_for_keys(source, "ad_record_id", "spend_brl", picks["nulls"])
     corrupted = faults.negate_for_keys(corrupted, "ad_record_id", "spend_brl", picks["negatives"])
     corrupted = faults.duplicate_for_keys(corrupted, "ad_record_id", picks["duplicates"])
     ingest_ad_spend(spark, corrupted, drill)
-    drilled = raw.replace(ad_spend=scan_table(spark, drill.root, drill.raw, AD_SPEND_RAW_TABLE))
+    drilled = raw | {AD_SPEND_RAW_TABLE: qualified_name(drill.raw, AD_SPEND_RAW_TABLE)}
     _, published = build_models(spark, drilled, drill)
     stored, _ = store_check_run(spark, published, drill, project)
     return stored.where(F.col("status") == "fail").select(F.col("name").alias("test"), F.col("failures").alias("failing_rows"))
@@ -302,10 +312,33 @@ def full_refresh(
     rows it wrote. A failed check never stops the job. Re-running after a stop
     replaces every table again, so nothing is loaded twice."""
     ingested = ingest_all(spark, store_sources, ad_spend, feed, layout)
-    raw = raw_from_tables(spark, layout)
-    report, published = build_models(spark, raw, layout)
+    report, published = build_models(spark, raw_names(spark, layout), layout)
     built = sum(int(r["row_count"]) for r in report.where(F.col("layer") == "mart").collect())
-    alerts, alert_rows = monitor_and_alert(spark, published, layout, project)
-    checked = scan_table(spark, layout.root, layout.monitoring, "check_results").count()
+    _, alert_rows = monitor_and_alert(spark, published, layout, project)
+    checked = len(quality.default_suite())
     rows = [("ingest", ingested), ("build", built), ("check", checked), ("alert", alert_rows)]
     return spark.createDataFrame(rows, FULL_REFRESH_SCHEMA)
+
+
+def refresh_from_files(spark: SparkSession, folder: str, layout: Layout, project: str = DEFAULT_PROJECT) -> DataFrame:
+    """Load a folder of export files, build the models, check them and alert.
+
+    Every ``*.csv`` becomes a raw table; ``ad_spend.json`` holds an array of
+    records and ``marketplace_feed.json`` the API pages. Returns one row per
+    raw table and model with its layer, name and row count.
+    """
+    exports = ingest_csv_dir(spark, folder)
+    ad_spend = read_json_records(spark, f"{folder}/ad_spend.json", AD_SPEND_SCHEMA)
+    orders = read_json_envelope(spark, f"{folder}/marketplace_feed.json", "orders", MARKETPLACE_ORDER_SCHEMA)
+    loaded = ingest_store_files(spark, exports, layout)
+    ingest_ad_spend(spark, ad_spend, layout)
+    replace_table(with_loaded_at(orders, _now()), layout.root, layout.raw, MARKETPLACE_RAW_TABLE)
+    names = raw_names(spark, layout)
+    others = [
+        spark.table(names[name]).agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
+        for name in (AD_SPEND_RAW_TABLE, MARKETPLACE_RAW_TABLE)
+    ]
+    report, published = build_models(spark, names, layout)
+    monitor_and_alert(spark, published, layout, project)
+    raw = quality.union_all([loaded, *others]).select(F.lit("raw").alias("layer"), F.col("table_name").alias("name"), "row_count")
+    return raw.unionByName(report.select("layer", F.col("model").alias("name"), "row_count"))

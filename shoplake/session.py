@@ -8,7 +8,6 @@ are UTC dates, so the session zone must be UTC.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import SparkSession
 
@@ -59,15 +58,6 @@ def scoped_folder(base: str, name: str, *inputs: str) -> str:
     return f"{base}/{name}-{digest}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that local paths can be listed."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, on any Hadoop file system."""
     jvm = spark.sparkContext._jvm
@@ -85,7 +75,7 @@ def is_directory(spark: SparkSession, path: str) -> bool:
 
 
 def list_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
-    """Sorted full paths of the files in ``folder`` whose names end with ``suffix``."""
+    """Sorted full paths in ``folder`` whose names end with ``suffix``: files, or folders of part files."""
     if not exists(spark, folder):
         return []
     jvm = spark.sparkContext._jvm
@@ -94,10 +84,6 @@ def list_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
     names = []
     for status in fs.listStatus(hpath):
         p = status.getPath()
-        if status.isFile() and p.getName().endswith(suffix):
+        if p.getName().endswith(suffix):
             names.append(p.toString())
     return sorted(names)
-
-
-def join_path(*parts: str) -> str:
-    return os.path.join(*parts)

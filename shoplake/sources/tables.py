@@ -2,9 +2,10 @@
 
 A published table is replaced atomically. Each table owns two storage slots,
 ``a`` and ``b``. A load writes the whole new version into the slot that is not
-live, and the slot whose commit marker (Spark's ``_SUCCESS`` file) is newest is
-the live version. A load that stops half way leaves the previous version live,
-and a re-run simply writes again, so a table is never partial or doubled.
+live and then numbers it with an empty marker file; the slot with the highest
+number is the live version. A load that stops half way leaves the previous
+version live, and a re-run simply writes again, so a table is never partial or
+doubled.
 """
 
 from __future__ import annotations
@@ -15,9 +16,9 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.session import exists
-
 SLOTS = ("a", "b")
+# Start of the marker file's name; the load number follows. Readers skip such names.
+VERSION_MARKER = "_version-"
 
 
 def clean_name(name: str) -> str:
@@ -38,11 +39,11 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _commit_time(spark: SparkSession, slot_path: str) -> int | None:
-    fs, hpath = _fs(spark, slot_path + "/_SUCCESS")
-    if not fs.exists(hpath):
-        return None
-    return int(fs.getFileStatus(hpath).getModificationTime())
+def _version(spark: SparkSession, slot_path: str) -> int:
+    """The number of the load that a slot holds, 0 while it has no whole one."""
+    fs, pattern = _fs(spark, f"{slot_path}/{VERSION_MARKER}*")
+    markers = fs.globStatus(pattern) or []
+    return max((int(m.getPath().getName().removeprefix(VERSION_MARKER)) for m in markers), default=0)
 
 
 def table_folder(root: str, database: str, name: str) -> str:
@@ -50,13 +51,10 @@ def table_folder(root: str, database: str, name: str) -> str:
 
 
 def live_slot(spark: SparkSession, folder: str) -> str | None:
-    """The committed slot of a table folder, or None if it was never written."""
-    best, best_time = None, None
-    for slot in SLOTS:
-        t = _commit_time(spark, f"{folder}/{slot}")
-        if t is not None and (best_time is None or t >= best_time):
-            best, best_time = slot, t
-    return None if best is None else f"{folder}/{best}"
+    """The live slot of a table folder, or None if it was never written."""
+    versions = {f"{folder}/{slot}": _version(spark, f"{folder}/{slot}") for slot in SLOTS}
+    live = max(versions, key=versions.get)
+    return live if versions[live] else None
 
 
 def _register(spark: SparkSession, database: str, name: str, path: str) -> None:
@@ -81,6 +79,8 @@ def replace_table(df: DataFrame, root: str, database: str, name: str) -> int:
     target = f"{folder}/{SLOTS[1] if current and current.endswith('/' + SLOTS[0]) else SLOTS[0]}"
     observation = Observation(f"rows_{clean_name(database)}_{name}")
     df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(target)
+    fs, marker = _fs(spark, f"{target}/{VERSION_MARKER}{_version(spark, current) + 1 if current else 1}")
+    fs.create(marker).close()
     _register(spark, database, name, target)
     return int(observation.get["rows"])
 
@@ -101,11 +101,6 @@ def replace_tables(frames: dict[str, DataFrame], root: str, database: str, paral
         return {name: future.result() for name, future in futures.items()}
 
 
-def publish_table(df: DataFrame, root: str, name: str, database: str = "analytics") -> int:
-    """Store a mart, fully rebuilt; the database name is used trimmed."""
-    return replace_table(df, root, database, name)
-
-
 def scan_table(spark: SparkSession, root: str, database: str, name: str) -> DataFrame:
     """Read the live version of a published table by its location.
 
@@ -121,14 +116,19 @@ def scan_table(spark: SparkSession, root: str, database: str, name: str) -> Data
     return spark.read.parquet(path)
 
 
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Expose a model without storing it. The view is rebuilt on every build,
-    so it reads the current load of its tables."""
-    df.createOrReplaceTempView(name)
-    return df
+def qualified_name(database: str, name: str) -> str:
+    return f"`{clean_name(database)}`.`{name}`"
+
+
+def publish_view(spark: SparkSession, database: str, name: str, query: str) -> DataFrame:
+    """Store a query as a view that anyone can read by name.
+
+    It is evaluated when it is read, so it shows the current load of its tables.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{clean_name(database)}`")
+    spark.sql(f"CREATE OR REPLACE VIEW {qualified_name(database, name)} AS {query}")
+    return spark.table(qualified_name(database, name))
 
 
 def table_exists(spark: SparkSession, root: str, database: str, name: str) -> bool:
-    return live_slot(spark, table_folder(root, database, name)) is not None and exists(
-        spark, table_folder(root, database, name)
-    )
+    return live_slot(spark, table_folder(root, database, name)) is not None

@@ -110,7 +110,7 @@ def late_arrival_counts(pages: DataFrame, hours: int = LATE_AFTER_HOURS) -> Data
     delays = elements.select(
         F.to_date("fetched_at").alias("arrival_date"),
         F.col("o").isNotNull().alias("is_order"),
-        hours_between("fetched_at", safe_timestamp(F.col("o.ordered_at"))).alias("delay"),
+        hours_between("fetched_at", F.expr(safe_timestamp("o.ordered_at"))).alias("delay"),
     )
     return delays.groupBy("arrival_date").agg(
         count_where(F.col("is_order")).alias("arrived"),

@@ -46,14 +46,14 @@ def test_csv_rows_with_surplus_fields_fail(spark, tmp_path):
     ],
 )
 def test_a_trailing_line_feed_is_no_value(spark, parse, text):
-    row = spark.createDataFrame([(text, text + "\n")], "good string, bad string").select(parse("good"), parse("bad")).first()
+    row = spark.createDataFrame([(text, text + "\n")], "good string, bad string").selectExpr(parse("good"), parse("bad")).first()
     assert row[0] is not None and row[1] is None
 
 
 def test_numbers_are_rounded_once(spark):
     want = {"2.4999999999": 2, "2.4": 2, "16.5": 17, "-16.5": -17, "-0.4": 0, ".5": 1, "225.": 225, "12cm": None, "9" * 30: None}
     frame = spark.createDataFrame([(t,) for t in want], "t string")
-    assert {r.t: r.n for r in frame.select("t", safe_rounded_int("t").alias("n")).collect()} == want
+    assert {r.t: r.n for r in frame.select("t", F.expr(safe_rounded_int("t")).alias("n")).collect()} == want
 
 
 def test_zero_stays_zero_when_negated(spark):

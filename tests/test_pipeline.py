@@ -7,7 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from shoplake import jobs
-from shoplake.operators import quality
+from shoplake.operators import monitor, quality
 from shoplake.plans import pipeline
 from shoplake.plans.models import ALL_MODELS
 from shoplake.plans.pipeline import Layout
@@ -42,7 +42,7 @@ def test_build_models_and_quality_suite(spark, small_dir, tmp_path):
     layout = Layout(str(tmp_path / "wh"))
     sources = jobs.store_sources(spark, small_dir)
     pipeline.ingest_all(spark, sources, jobs.read_ad_spend(spark, small_dir), jobs.read_feed(spark, small_dir), layout)
-    raw = pipeline.raw_from_tables(spark, layout)
+    raw = pipeline.raw_names(spark, layout)
     report, published = pipeline.build_models(spark, raw, layout)
     rows = {r.model: r for r in report.collect()}
     assert set(rows) == set(ALL_MODELS) and len(rows) == 15
@@ -70,7 +70,7 @@ def test_fault_drill_moves_the_rehearsed_checks(spark, small_dir, tmp_path):
         spark, jobs.store_sources(spark, small_dir), jobs.read_ad_spend(spark, small_dir),
         jobs.read_feed(spark, small_dir), layout,
     )
-    raw = pipeline.raw_from_tables(spark, layout)
+    raw = pipeline.raw_names(spark, layout)
     before = jobs.negative_ad_spend(spark, small_dir).count()
     failing = {r.test: r.failing_rows for r in pipeline.fault_drill(spark, raw, layout, n_null=3, n_neg=2, n_dup=1).collect()}
     assert failing[quality.NEGATIVE_SPEND_TEST] == before + 2
@@ -89,3 +89,53 @@ def test_full_refresh_twice_loads_once(spark, small_dir, tmp_path):
     assert first["check"] == 47
     orders = scan_table(spark, layout.root, layout.raw, "store_orders").count()
     assert orders == args[0]["store_orders"].count()
+
+
+def test_views_follow_the_current_load_and_no_drill(spark, small_dir, tmp_path):
+    layout = Layout(str(tmp_path / "wh"))
+    sources, feed = jobs.store_sources(spark, small_dir), jobs.read_feed(spark, small_dir)
+    ad_spend = jobs.read_ad_spend(spark, small_dir)
+    pipeline.ingest_all(spark, sources, ad_spend, feed, layout)
+    raw = pipeline.raw_names(spark, layout)
+    pipeline.build_models(spark, raw, layout)
+    for name in ALL_MODELS[:11]:
+        assert spark.table(f"{'staging' if name.startswith('stg') else 'intermediate'}.{name}").columns
+    for rows in (5, 3):  # two more loads, so that both storage slots are written again
+        pipeline.ingest_store_files(spark, {**sources, "store_orders": sources["store_orders"].limit(rows)}, layout)
+        assert spark.sql("SELECT * FROM staging.stg_orders").count() == rows
+        assert spark.table("intermediate.int_orders_enriched").count() >= rows
+    before = spark.table("staging.stg_ad_spend").where("spend_brl IS NULL").count()
+    pipeline.fault_drill(spark, raw, layout, n_null=3, n_neg=2, n_dup=1)
+    assert spark.table("staging.stg_ad_spend").where("spend_brl IS NULL").count() == before
+    assert spark.table("drill_staging.stg_ad_spend").where("spend_brl IS NULL").count() == before + 3
+
+
+def test_a_check_that_breaks_while_running_is_one_error(spark, small_dir):
+    models = jobs.models(spark, small_dir).all()
+    broken = F.raise_error(F.lit("made-up failure")).cast("string")
+    models["stg_sellers"] = models["stg_sellers"].withColumn("seller_id", F.when(F.col("state").isNotNull(), broken))
+    suite = [c for c in quality.default_suite() if c.model.startswith("stg_")]
+    results = quality.run_checks(spark, models, suite).collect()
+    assert len(results) == len(suite)
+    errors = {r.test for r in results if r.status == "error"}
+    assert errors == {"unique_stg_sellers_seller_id", "not_null_stg_sellers_seller_id"}
+    assert all("made-up failure" in r.message for r in results if r.status == "error")
+
+
+def test_runs_are_kept_and_compared_with_the_latest_earlier_one(spark):
+    # Made-up check results.
+    schema = "run_id bigint, generated_at string, unique_id string, name string, status string, failures bigint"
+    earlier = spark.createDataFrame([
+        (1, "2024-01-02", "u1", "a", "fail", 3),
+        (2, "2024-01-01", "u1", "a", "pass", 0),
+        (3, None, "u1", "a", "pass", 0),
+        (1, "2024-01-02", "u2", "b", "success", 0),
+        (1, "2024-01-02", "u3", "b", "fail", 1),
+        (1, "2024-01-02", "u4", "c", "error", None),
+        (1, "2024-01-02", "u5", None, "fail", 1),
+    ], schema)
+    run = spark.createDataFrame([(9, "x", n, n, s, 0) for n, s in [("a", "pass"), ("b", "fail"), ("c", "fail"), ("d", "pass")]], schema)
+    got = {r.test: (r.previous_run_id, r.previous_status, r.change) for r in monitor.changes_since(run, earlier).collect()}
+    assert got == {
+        "a": (1, "fail", "fixed"), "b": (1, "success", "broken"), "c": (1, "error", "still_failing"), "d": (None, None, "first"),
+    }
