@@ -14,10 +14,12 @@ over the same input replaces its tables or resumes its stream.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplake.operators import (
     ads,
     catalog,
+    controls,
     customers,
     estimates,
     faults,
@@ -25,6 +27,7 @@ from shoplake.operators import (
     marts,
     monitor,
     payments,
+    planning,
     quality,
     sales,
 )
@@ -397,6 +400,89 @@ def approx_monthly_marketplace_buyers_states(spark: SparkSession, data_dir: str)
     return estimates.approx_monthly_marketplace_buyers_states(models(spark, data_dir).stg_marketplace_orders)
 
 
+# Planning reports.
+
+
+def ad_spend_pacing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return planning.ad_spend_pacing(models(spark, data_dir).stg_ad_spend)
+
+
+def category_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = models(spark, data_dir)
+    return planning.category_monthly_trend(m.stg_order_items, m.stg_orders, m.raw.store_products, m.raw.category_translation)
+
+
+def seller_revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = models(spark, data_dir)
+    return planning.seller_revenue_concentration(m.stg_order_items, m.stg_orders)
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return planning.products_bought_together(models(spark, data_dir).stg_order_items)
+
+
+def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    return planning.customer_lifetime_value(models(spark, data_dir).customer_order_pairs)
+
+
+def fulfilment_stage_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return planning.fulfilment_stage_times(models(spark, data_dir).stg_orders)
+
+
+def marketplace_net_margin_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    prepare(spark)
+    return planning.marketplace_net_margin_by_month(read_feed(spark, data_dir))
+
+
+def marketplace_sales_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    prepare(spark)
+    return planning.marketplace_sales_revisions(read_feed(spark, data_dir))
+
+
+def forecast_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return planning.forecast_daily_revenue(models(spark, data_dir).fct_sales_by_channel)
+
+
+def monthly_business_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    lay, m = layout(spark, data_dir), models(spark, data_dir)
+    report = planning.monthly_business_report(m.fct_sales_by_channel, m.stg_ad_spend, m.dim_customers)
+    replace_table(report, lay.root, lay.marts, "monthly_business_report")
+    return scan_table(spark, lay.root, lay.marts, "monthly_business_report")
+
+
+# Controls on what arrives.
+
+
+def monitor_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the daily volume of each source, and an alert for each silent one."""
+    lay, m = layout(spark, data_dir), models(spark, data_dir)
+    volumes = controls.source_volumes({
+        "store_orders": m.stg_orders.select(F.to_date("purchased_at")),
+        "marketplace_orders": m.stg_marketplace_orders.select("order_date"),
+        "ad_spend": m.stg_ad_spend.select("spend_date"),
+    })
+    replace_table(volumes, lay.root, lay.monitoring, "source_volumes")
+    stored = scan_table(spark, lay.root, lay.monitoring, "source_volumes")
+    replace_table(controls.silent_sources(stored), lay.root, lay.monitoring, "source_alerts")
+    return stored
+
+
+def quarantine_ad_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store rejected ad records with their reason, and the ad mart of the sound ones."""
+    lay = layout(spark, data_dir)
+    replace_table(controls.judged_ad_spend(models(spark, data_dir).stg_ad_spend), lay.root, lay.monitoring, "judged_ad_spend")
+    judged = scan_table(spark, lay.root, lay.monitoring, "judged_ad_spend")
+    sound = judged.where(F.col("reason").isNull()).drop("reason")
+    replace_table(judged.where(F.col("reason").isNotNull()), lay.root, lay.monitoring, "ad_spend_quarantine")
+    replace_table(marts.fct_ad_performance(sound), lay.root, lay.marts, "ad_performance_clean")
+    replace_table(judged.groupBy("reason").count(), lay.root, lay.monitoring, "ad_spend_quarantine_counts")
+    return scan_table(spark, lay.root, lay.marts, "ad_performance_clean")
+
+
+def check_run_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return controls.check_run_freshness(_results(spark, data_dir), read_table(spark, data_dir, "check_runs"))
+
+
 # Fault injection on ad spend.
 
 

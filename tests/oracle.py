@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 SOURCE_TABLES = [
     "store_orders", "store_customers", "store_order_items", "store_payments", "store_products",
-    "store_sellers", "category_translation", "ad_spend", "marketplace_feed", "check_results",
+    "store_sellers", "category_translation", "ad_spend", "marketplace_feed", "check_results", "check_runs",
 ]
 
 
