@@ -1,17 +1,14 @@
 """Streaming alerts over check results as they are written.
 
-Check results of one run may arrive in several micro-batches, or twice. Each
-micro-batch is handled idempotently in ``foreachBatch``:
-
-1. its rows, one per (run_id, unique_id), are written to a folder named after
-   the batch id, replacing whatever a failed earlier attempt of the same batch
-   left there;
-2. the runs it touched are summarised again from every stored row of those
-   runs, and their alerts are written to the batch's folder of the alert log.
-
-The current alerts are the latest version of each run's alert in the log, so
-a run gains rows without ever being alerted twice, and a batch replayed after
-a restart rewrites the same folders with the same rows.
+Check results of one run may arrive in several micro-batches, or twice. Both
+the results and the alerts are stored in buckets of run ids. A micro-batch
+
+1. writes its rows to a folder named after the batch id, replacing whatever a
+   failed earlier attempt of the same batch left there;
+2. rewrites the alerts of the buckets it touched from all their stored rows.
+
+So the alerts table always holds one row per failing run, a batch replayed
+after a restart changes nothing, and untouched buckets are never read.
 """
 
 from __future__ import annotations
@@ -26,12 +23,8 @@ from shoplake.operators.monitor import alert_message, distinct_results, run_summ
 from shoplake.session import exists
 from shoplake.streaming.feed import RUN_AVAILABLE
 
-BATCH_COLUMN = "batch_id"
-ALERT_COLUMNS = ["run_id", "headline", "count_line", "failure_lines", "message"]
-
-
-def _batch_folder(path: str, batch_id: int) -> str:
-    return f"{path.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
+BUCKETS = 256
+ALERT_SCHEMA = "run_id bigint, headline string, count_line string, failure_lines array<string>, message string"
 
 
 def alert_batch(rows_path: str, alerts_path: str):
@@ -40,12 +33,17 @@ def alert_batch(rows_path: str, alerts_path: str):
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        distinct_results(batch).write.mode("overwrite").parquet(_batch_folder(rows_path, batch_id))
-        stored = spark.read.parquet(rows_path).drop(BATCH_COLUMN)
-        touched = batch.select("run_id").where(F.col("run_id").isNotNull()).distinct()
-        runs = stored.join(touched, "run_id", "left_semi")
-        alerts = alert_message(run_summary(runs)).select(*ALERT_COLUMNS)
-        alerts.write.mode("overwrite").parquet(_batch_folder(alerts_path, batch_id))
+        rows = distinct_results(batch.where(F.col("run_id").isNotNull()))
+        bucketed = rows.withColumn("bucket", F.pmod(F.hash("run_id"), F.lit(BUCKETS)))
+        folder = f"{rows_path.rstrip('/')}/batch_id={batch_id}"
+        bucketed.write.mode("overwrite").partitionBy("bucket").parquet(folder)
+        touched = [r["bucket"] for r in bucketed.select("bucket").distinct().collect()]  # at most BUCKETS values
+        if not touched:
+            return
+        stored = spark.read.parquet(rows_path).where(F.col("bucket").isin(touched)).drop("batch_id", "bucket")
+        alerts = alert_message(run_summary(stored)).withColumn("bucket", F.pmod(F.hash("run_id"), F.lit(BUCKETS)))
+        writer = alerts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("bucket").parquet(alerts_path)
 
     return apply
 
@@ -60,17 +58,7 @@ def check_alerts_stream(
 
 
 def current_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
-    """The latest alert of every run in the alert log.
-
-    A run whose latest summary has no failure any more has no alert row, since
-    only failing runs are written.
-    """
+    """The alerts table: one row per failing run."""
     if not exists(spark, alerts_path):
-        return spark.createDataFrame(
-            [], "run_id bigint, headline string, count_line string, failure_lines array<string>, message string"
-        )
-    log = spark.read.parquet(alerts_path)
-    latest = log.groupBy("run_id").agg(
-        F.max(F.struct(BATCH_COLUMN, *[c for c in ALERT_COLUMNS if c != "run_id"])).alias("v")
-    )
-    return latest.select("run_id", *[F.col("v")[c].alias(c) for c in ALERT_COLUMNS if c != "run_id"])
+        return spark.createDataFrame([], ALERT_SCHEMA)
+    return spark.read.schema(ALERT_SCHEMA).parquet(alerts_path).select("run_id", "headline", "count_line", "failure_lines", "message")
