@@ -185,6 +185,23 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list, list]]:
         yield ids, texts
 
 
+def _encoded(bpe: PairIndexBpe, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``doc_id`` and ``ids`` of the documents in ``batches``."""
+    for ids, texts in _blocks(batches):
+        encoded = bpe.encode(texts)
+        for k in range(0, len(ids), 500):
+            some = ids[k : k + 500]
+            columns = [pa.array(some, pa.int64()), pa.array([next(encoded) for _ in some], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids"])
+
+
+def _decoded(bpe: PairIndexBpe, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``batches`` of ``doc_id`` and ``ids`` with the ``text`` that the ids stand for."""
+    for batch in batches:
+        texts = [bpe.decode(x or b"") for x in batch.column("ids").to_pylist()]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+
+
 def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     """The ids of every whole text: ``doc_id``, ``ids`` (little-endian unsigned 32-bit).
 
@@ -192,36 +209,34 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     A NULL or empty text has no ids; ids of rows may be NULL or repeat; other columns
     are ignored.
     """
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = pair_index_bpe(tokenizer)
-        for ids, texts in _blocks(batches):
-            encoded = bpe.encode(texts)
-            for k in range(0, len(ids), 500):
-                some = ids[k : k + 500]
-                columns = [pa.array(some, pa.int64()), pa.array([next(encoded) for _ in some], pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids"])
-
-    return docs.selectExpr("cast(doc_id as bigint) doc_id", "text").mapInArrow(encode, "doc_id long, ids binary")
+    return docs.selectExpr("cast(doc_id as bigint) doc_id", "text").mapInArrow(
+        lambda batches: _encoded(pair_index_bpe(tokenizer), batches), "doc_id long, ids binary"
+    )
 
 
 def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """The texts of encoded documents: ``doc_id``, ``ids``, ``text``; NULL ids give an empty text."""
+    return encoded.select("doc_id", "ids").mapInArrow(
+        lambda batches: _decoded(pair_index_bpe(tokenizer), batches), "doc_id long, ids binary, text string"
+    )
+
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def encode_and_decode(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """:func:`decode_documents` of :func:`encode_documents`, by one Python worker a task instead of two."""
+
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = pair_index_bpe(tokenizer)
-        for batch in batches:
-            texts = [bpe.decode(x or b"") for x in batch.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+        return _decoded(bpe, _encoded(bpe, batches))
 
-    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids binary, text string")
+    return docs.selectExpr("cast(doc_id as bigint) doc_id", "text").mapInArrow(
+        both, "doc_id long, ids binary, text string"
+    )
 
 
 def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text of every document."""
     docs = session(spark).read.parquet(f"{sf_dir}/documents.parquet")
-    path = tokenizer_file("byte_bpe_50k.json")
-    return decode_documents(encode_documents(docs, path), path).selectExpr(
+    return encode_and_decode(docs, tokenizer_file("byte_bpe_50k.json")).selectExpr(
         "doc_id",
         "cast(length(ids) / 4 as bigint) n_tokens",
         "sha2(ids, 256) ids_sha256",

@@ -8,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from shoplake.llm.bin_completion import best_fit, complete_bins, lower_bound, pack_documents
-from shoplake.llm.bpe import decode_documents, encode_documents
+from shoplake.llm.bpe import decode_documents, encode_and_decode, encode_documents
 from shoplake.llm.common import session
 from shoplake.llm.token_matrix import best_fit_rows, token_matrix
 from shoplake.llm.tokens import rank_encoder, tokenizer_file
@@ -35,7 +35,8 @@ def frame(spark, texts):
 
 def test_pair_index_equals_the_library(spark):
     path, tokenizer = tokenizer_file("byte_bpe_50k.json"), library("byte_bpe_50k.json")
-    got = decode_documents(encode_documents(frame(spark, TEXTS), path), path).collect()
+    got = encode_and_decode(frame(spark, TEXTS), path).collect()
+    assert got == decode_documents(encode_documents(frame(spark, TEXTS), path), path).collect()
     assert len(got) == len(TEXTS)
     for r in got:
         ids = tokenizer.encode(TEXTS[r.doc_id] or "", add_special_tokens=False).ids
