@@ -43,7 +43,7 @@ from shoplake.sources.raw import (
     read_feed,
     read_table,
 )
-from shoplake.sources.tables import replace_table, scan_table
+from shoplake.sources.tables import publish_appended, replace_table, scan_table
 from shoplake.streaming import checks as check_streams
 from shoplake.streaming import feed as feed_streams
 
@@ -596,7 +596,10 @@ def stream_marketplace_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         checkpoint_folder(spark, "stream_marketplace_ingest", data_dir),
     )
     query.awaitTermination()
-    return spark.read.parquet(sink)
+    orders = spark.read.parquet(sink)
+    schema = orders.drop("page_id", "fetched_at").schema
+    publish_appended(spark, lay.raw, pipeline.MARKETPLACE_RAW_TABLE, sink, schema)
+    return orders
 
 
 def stream_channel_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SLOTS = ("a", "b")
 # Start of the marker file's name; the load number follows. Readers skip such names.
@@ -57,7 +58,7 @@ def live_slot(spark: SparkSession, folder: str) -> str | None:
     return live if versions[live] else None
 
 
-def _register(spark: SparkSession, database: str, name: str, path: str) -> None:
+def _register(spark: SparkSession, database: str, name: str, path: str, schema: StructType | None = None) -> None:
     database = clean_name(database)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     qualified = f"`{database}`.`{name}`"
@@ -65,7 +66,7 @@ def _register(spark: SparkSession, database: str, name: str, path: str) -> None:
         spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
         spark.sql(f"REFRESH TABLE {qualified}")
     else:
-        spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
+        spark.catalog.createTable(f"{database}.{name}", path, "parquet", schema)
 
 
 def replace_table(df: DataFrame, root: str, database: str, name: str) -> int:
@@ -101,6 +102,15 @@ def replace_tables(frames: dict[str, DataFrame], root: str, database: str, paral
         return {name: future.result() for name, future in futures.items()}
 
 
+def publish_appended(spark: SparkSession, database: str, name: str, path: str, schema: StructType) -> None:
+    """Show the Parquet folder that a stream appends to under a table's name.
+
+    Whoever reads the table by name, stored views included, then reads what the
+    stream has committed, until :func:`replace_table` loads that table anew.
+    """
+    _register(spark, database, name, path, schema)
+
+
 def scan_table(spark: SparkSession, root: str, database: str, name: str) -> DataFrame:
     """Read the live version of a published table by its location.
 

@@ -67,3 +67,19 @@ def test_monthly_marketplace_orders_counts_resent_orders_once(spark, small_dir):
         if r.order_date is not None and r.marketplace_order_id is not None:
             exact[(r.order_date.replace(day=1), r.shipping_state)].add(r.marketplace_order_id)
     assert got == {k: len(v) for k, v in exact.items()}
+
+
+def test_distinct_counts_stay_within_error_on_large_groups(spark):
+    # Made up for the test: 80,000 and 120,000 ids a day, each on two rows.
+    rows = spark.range(400_000).selectExpr(
+        "if(id % 5 < 2, date'2018-01-01', date'2018-02-01') day", "concat('c', id % 200000) who", "'delivered' status"
+    )
+    want = {1: 80_000, 2: 120_000}
+    pairs = rows.selectExpr("day purchased_date", "who customer_unique_id", "status order_status")
+    daily = {r.sales_date.month: r.customers for r in estimates.approx_daily_distinct_customers(pairs).collect()}
+    orders = rows.selectExpr("day order_date", "who marketplace_order_id", "'SP' shipping_state")
+    monthly = {r.month.month: r.orders for r in estimates.approx_monthly_marketplace_buyers_states(orders).collect()}
+    for got, error in ((daily, 0.05), (monthly, 0.03)):
+        assert got.keys() == want.keys()
+        assert any(got[k] != n for k, n in want.items())  # estimated, not counted
+        assert all(abs(got[k] - n) <= error * n for k, n in want.items())

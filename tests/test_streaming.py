@@ -46,6 +46,18 @@ def test_ingest_stream_resumes_without_loss_or_repeat(spark, small_dir, tmp_path
     assert got == want
 
 
+def test_streamed_orders_are_what_the_views_read(spark, small_dir):
+    jobs.build_models(spark, small_dir)
+    streamed = jobs.stream_marketplace_ingest(spark, small_dir)
+    table = spark.table("raw.marketplace_orders")
+    assert "page_id" not in table.columns
+    assert _as_counter(table, table.columns) == _as_counter(streamed, table.columns)
+    assert spark.table("staging.stg_marketplace_orders").count() == streamed.count() > 0
+    # A batch load takes the name back.
+    loaded = jobs.ingest_marketplace_feed(spark, small_dir)
+    assert _as_counter(spark.table("raw.marketplace_orders"), loaded.columns) == _as_counter(loaded, loaded.columns)
+
+
 def test_channel_daily_stream_equals_batch_mart(spark, small_dir, tmp_path):
     feed = read_feed(spark, small_dir)
     lo, mid, hi = _page_bounds(feed)
