@@ -56,9 +56,9 @@ class Scanner:
         self.agreement, self.finalists = agreement, finalists
 
     def scan(self, text: str | None) -> Iterator[dict]:
-        text, at = text or "", 0
+        text, at, free = text or "", 0, 0
         while cue := _CUE.search(text, at):
-            start = max(at, text.rfind("\n", 0, cue.start()) + 1)
+            start = max(free, text.rfind("\n", 0, cue.start()) + 1)
             line_end = _LINE.match(text, cue.start()).end()
             words = []
             for word in _WORD.finditer(text, max(start, cue.start() - 20 * self.longest)):
@@ -69,10 +69,10 @@ class Scanner:
                 words.append(word)
             best = self._match(text, words, cue.start())
             if best is None:
-                at = line_end if line_end - cue.end() < 20 * self.longest else cue.end()
+                at = cue.end()
                 continue
             yield best
-            at = max(best["end"], cue.end())
+            at = free = max(best["end"], cue.end())
 
     def _match(self, text: str, words: list[re.Match], cue: int) -> dict | None:
         """The notice that the cue belongs to, if any."""

@@ -123,3 +123,9 @@ def test_notices_are_found_with_their_differences(spark):
     assert [(r.doc_id, r.license) for r in got] == [(3, "MIT"), (3, "CC-BY-NC-4.0"), (4, "Apache-2.0"), (5, "GPL-2.0")]
     assert [r.missing_words for r in got] == [[], [], [], ["License"]]
     assert got[2].start == 45000
+
+
+def test_a_notice_is_found_after_another_mention_of_a_license(spark):
+    text = "Software license notice. Licensed under the Apache License, Version 2.0."  # made up for the test
+    docs = session(spark).createDataFrame([(1, text)], "doc_id long, text string")
+    assert [(r.license, r.start) for r in find_licenses(docs).collect()] == [("Apache-2.0", 25)]
