@@ -1,8 +1,9 @@
-"""License notices in documents, found by conditional compression."""
+"""License notices in documents, found by their words and measured by conditional compression."""
 
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 
@@ -12,105 +13,203 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.llm.common import session
 
-#: Usual wording of license notices.
+_AS_IS = (
+    ' THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO'
+    " THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE"
+    " AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT,"
+    " TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."
+)
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the"
+    " following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of"
+    " conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice,"
+    " this list of conditions and the following disclaimer in the documentation and/or other materials provided with the"
+    " distribution."
+)
+_BSD_AS_IS = (
+    ' THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,'
+    " INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE"
+    " DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,"
+    " SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR"
+    " SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY,"
+    " WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE"
+    " OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
+)
+_GNU = (
+    "{0} is free software: you can redistribute it and/or modify it under the terms of the GNU {1} as published by the Free"
+    " Software Foundation, either version {2} of the License, or (at your option) any later version."
+)
+_GNU_TERMS = "under the terms of the GNU {0} as published by the Free Software Foundation, either version {1}"
+
+#: Usual wording of license notices: short ones, standard headers and full texts.
 NOTICES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
+    "Apache-2.0-header": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in'
+    " compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless"
+    " required by applicable law or agreed to in writing, software distributed under the License is distributed on an"
+    ' "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific'
+    " language governing permissions and limitations under the License.",
+    "Apache-2.0-title": "Apache License Version 2.0, January 2004",
     "MIT": "Released under the MIT License.",
     "MIT-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and"
     " associated documentation files, to deal in the Software without restriction.",
+    "MIT-full": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
+    ' documentation files (the "Software"), to deal in the Software without restriction, including without limitation the'
+    " rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit"
+    " persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and"
+    " this permission notice shall be included in all copies or substantial portions of the Software." + _AS_IS,
+    "ISC-full": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby"
+    " granted, provided that the above copyright notice and this permission notice appear in all copies.",
     "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided"
     " that the following conditions are met.",
+    "BSD-short": "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
+    "BSD-2-Clause-full": _BSD + _BSD_AS_IS,
+    "BSD-3-Clause-full": _BSD + " 3. Neither the name of the copyright holder nor the names of its contributors may be used to"
+    " endorse or promote products derived from this software without specific prior written permission." + _BSD_AS_IS,
     "GPL-2.0": "Licensed under the GNU General Public License, version 2.",
     "GPL-3.0": "Licensed under the GNU General Public License, version 3.",
+    "LGPL-2.1": "Licensed under the GNU Lesser General Public License, version 2.1.",
     "LGPL-3.0": "Licensed under the GNU Lesser General Public License, version 3.",
     "AGPL-3.0": "Licensed under the GNU Affero General Public License, version 3.",
+    "GPL-2.0-title": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "GPL-3.0-title": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "LGPL-2.1-title": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "LGPL-3.0-title": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "AGPL-3.0-title": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    "CC-BY-4.0": "Licensed under CC BY 4.0.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
+    "MPL-2.0-header": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL"
+    " was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    "EPL-2.0-header": "This program and the accompanying materials are made available under the terms of the Eclipse Public"
+    " License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0",
+    "BSL-1.0": "Distributed under the Boost Software License, Version 1.0.",
+    "Zlib-full": "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held"
+    " liable for any damages arising from the use of this software. Permission is granted to anyone to use this software for any"
+    " purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following"
+    " restrictions",
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
     "CC0-1.0": "Released under CC0 1.0 Universal into the public domain.",
+    "CC0-1.0-header": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to"
+    " this work.",
 }
+for _id, _name, _version in (
+    ("GPL-2.0", "General Public License", "2"),
+    ("GPL-3.0", "General Public License", "3"),
+    ("LGPL-2.1", "Lesser General Public License", "2.1"),
+    ("LGPL-3.0", "Lesser General Public License", "3"),
+    ("AGPL-3.0", "Affero General Public License", "3"),
+):
+    NOTICES[f"{_id}-header"] = _GNU.format("This program", _name, _version)
+    NOTICES[f"{_id}-terms"] = _GNU_TERMS.format(_name, _version)
+for _id, _name in (
+    ("BY", "Attribution"),
+    ("BY-SA", "Attribution-ShareAlike"),
+    ("BY-NC", "Attribution-NonCommercial"),
+    ("BY-ND", "Attribution-NoDerivatives"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+):
+    NOTICES[f"CC-{_id}-4.0"] = f"Licensed under CC {_id} 4.0."
+    NOTICES[f"CC-{_id}-4.0-header"] = f"This work is licensed under a Creative Commons {_name} 4.0 International License."
 
-_CUE = re.compile(r"[Ll][Ii][Cc][Ee][Nn][CcSs]|[Pp]ermission is hereby|[Rr]edistribution and use|CC0|public domain")
-_LINE = re.compile(r"[^\n]*")
 _WORD = re.compile(r"[A-Za-z0-9]+(?:[.-][A-Za-z0-9]+)*")
+#: Words of notices that ordinary prose is full of; they are cues only where a notice has too few others.
+_PLAIN = frozenset(
+    "a above all an and any anyone appear are arising as at available be but by can charge code conditions copies copy"
+    " distributed do either event extent fee file files following for form forms found free from general in including into is it"
+    " its june kind law later list may met name names no not notice of on one option or other out party people permitted person"
+    " persons portions possible program provided public purpose released required rights see shall software source subject terms"
+    " that the this to under use used version was which whom will with without work writing you".split()
+)
 
 
 class Scanner:
     """Finds known notices in a text.
 
-    A line with a cue is a candidate, together with the lines that follow as far as the
-    longest notice may run. It is compressed on its own and with each notice as a raw
-    dictionary. The notices that save most are compared with it word by word, and the
-    one with the fewest differences is found there if it agrees in enough words.
+    A notice counts as found where a passage agrees with it in enough words. So of each
+    notice as many of the rarest words are cues as no such passage can lack all of. Each
+    cue in the text is compared with the notices that have it, whatever the case and the
+    white space. Of those that agree the one that explains most words is found, and
+    compressing the passage with and without it shows how much it explains.
     """
 
-    def __init__(self, notices: dict[str, str], agreement: float = 0.8, finalists: int = 6) -> None:
+    def __init__(self, notices: dict[str, str], agreement: float = 0.8) -> None:
         self.plain = zstandard.ZstdCompressor(level=3)
         self.known = []
-        for name, text in notices.items():
+        self.cues: dict[str, dict[int, list[int]]] = defaultdict(dict)
+        for number, (name, text) in enumerate(notices.items()):
             words = _WORD.findall(text)
+            lower = [w.lower() for w in words]
+            least = next(n for n in range(len(words) + 1) if n >= agreement * len(words))
             raw = zstandard.ZstdCompressionDict(text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            self.known.append((name, words, zstandard.ZstdCompressor(level=3, dict_data=raw)))
-        self.longest = max((len(w) for _, w, _ in self.known), default=0)
-        self.agreement, self.finalists = agreement, finalists
+            self.known.append((name, words, lower, Counter(lower), least, zstandard.ZstdCompressor(level=3, dict_data=raw)))
+            missable = len(words) - least
+            for word in sorted(set(lower), key=lambda w: (w in _PLAIN, -len(w), w)):
+                if missable < 0:
+                    break
+                places = [k for k, w in enumerate(lower) if w == word]
+                self.cues[word][number] = places
+                missable -= len(places)
 
     def scan(self, text: str | None) -> Iterator[dict]:
-        text, at, free = text or "", 0, 0
-        while cue := _CUE.search(text, at):
-            start = max(free, text.rfind("\n", 0, cue.start()) + 1)
-            line_end = _LINE.match(text, cue.start()).end()
-            words = []
-            for word in _WORD.finditer(text, max(start, cue.start() - 20 * self.longest)):
-                if word.start() > line_end and len(words) >= 2 * self.longest:
-                    break
-                if word.start() > cue.end() + 20 * self.longest:
-                    break
-                words.append(word)
-            best = self._match(text, words, cue.start())
-            if best is None:
-                at = cue.end()
-                continue
-            yield best
-            at = free = max(best["end"], cue.end())
-
-    def _match(self, text: str, words: list[re.Match], cue: int) -> dict | None:
-        """The notice that the cue belongs to, if any."""
-        if not words:
-            return None
-        block = text[words[0].start() : words[-1].end()].lower().encode()
-        alone = len(self.plain.compress(block))
-        saved = [(alone - len(with_.compress(block)), name, notice) for name, notice, with_ in self.known]
-        saved.sort(key=lambda x: (-x[0], x[1]))
+        own = [w.lower() for w in _WORD.findall(text or "")]
+        hits = [k for k, w in enumerate(own) if w in self.cues]
+        if not hits:
+            return
+        bounds = [w.span() for w in _WORD.finditer(text)]
+        free, best = 0, None
+        for hit in hits:
+            if best and hit >= best[3]:
+                yield self._row(text, own, bounds, *best[1:])
+                free, best = best[3], None
+            # a later cue of the same passage may show a notice that explains more of it
+            found = self._match(own, hit, free)
+            if found and (best is None or found[0] > best[0]):
+                best = found
+        if best:
+            yield self._row(text, own, bounds, *best[1:])
+
+    def _match(self, own: list[str], hit: int, free: int) -> tuple[tuple[int, int], int, int, int, int] | None:
+        """The notice that the cue at ``hit`` belongs to, if any, in words from ``free`` on.
+
+        Its rank, its number, the passage's first word and the one after it, and the words that agree.
+        """
         best = None
-        for saving, name, notice in saved[: self.finalists]:
-            own, wanted = [w[0].lower() for w in words], [w.lower() for w in notice]
-            same = [m for m in SequenceMatcher(None, own, wanted, autojunk=False).get_matching_blocks() if m.size]
-            if saving <= 0 or not same:
-                continue
-            # around the longest run, as many words as the notice has on either side
-            core = max(same, key=lambda m: m.size)
-            first = max(0, core.a - core.b)
-            last = min(len(own), core.a + len(wanted) - core.b)
-            agreed = sum(m.size for m in SequenceMatcher(None, own[first:last], wanted, autojunk=False).get_matching_blocks())
-            holds_cue = words[first].start() <= cue < words[last - 1].end()
-            if agreed < self.agreement * len(wanted) or not holds_cue:
+        for number, places in self.cues[own[hit]].items():
+            _, _, wanted, counts, least, _ = self.known[number]
+            spare = len(wanted) - least
+            near = Counter(own[max(free, hit - places[-1] - spare) : hit - places[0] + len(wanted) + spare])
+            if sum(min(n, near[w]) for w, n in counts.items()) < least:
                 continue
-            missing = [w for w in notice if w.lower() not in own[first:last]]
-            added = [w[0] for w in words[first:last] if w[0].lower() not in wanted]
-            rank = (len(missing) + len(added), -agreed, -saving)
-            if best is None or rank < best[0]:
-                best = rank, {
-                    "license": name,
-                    "start": words[first].start(),
-                    "end": words[last - 1].end(),
-                    "bytes_alone": alone,
-                    "bytes_saved": saving,
-                    "agreement": agreed / len(wanted),
-                    "missing_words": missing,
-                    "added_words": added,
-                }
-        return best[1] if best else None
+            for place in places:
+                first = max(free, hit - place - spare)
+                some = own[first : hit - place + len(wanted) + spare]
+                same = [m for m in SequenceMatcher(None, some, wanted, autojunk=False).get_matching_blocks() if m.size]
+                agreed = sum(m.size for m in same)
+                if agreed < least:
+                    continue
+                start, stop = first + same[0].a, first + same[-1].a + same[-1].size
+                if not start <= hit < stop:
+                    continue
+                rank = (2 * agreed - len(wanted) - (stop - start - agreed), agreed)
+                if best is None or rank > best[0]:
+                    best = rank, number, start, stop, agreed
+        return best
+
+    def _row(self, text: str, own: list[str], bounds: list[tuple[int, int]], number: int, start: int, stop: int, agreed: int) -> dict:
+        name, notice, wanted, _, _, with_ = self.known[number]
+        passage = text[bounds[start][0] : bounds[stop - 1][1]].lower().encode()
+        alone = len(self.plain.compress(passage))
+        found = set(own[start:stop])
+        return {
+            "license": name,
+            "start": bounds[start][0],
+            "end": bounds[stop - 1][1],
+            "bytes_alone": alone,
+            "bytes_saved": alone - len(with_.compress(passage)),
+            "agreement": agreed / len(wanted),
+            "missing_words": [w for w in notice if w.lower() not in found],
+            "added_words": [text[slice(*bounds[k])] for k in range(start, stop) if own[k] not in wanted],
+        }
 
 
 _SCHEMA = pa.schema(
@@ -132,7 +231,7 @@ def find_licenses(docs: DataFrame, notices: dict[str, str] | None = None) -> Dat
     """Every license notice in the documents' whole texts, one row each.
 
     ``start`` and ``end`` bound the notice in characters; ``bytes_saved`` is how much
-    smaller its block compresses with the notice at hand; ``missing_words`` and
+    smaller it compresses with the usual wording at hand; ``missing_words`` and
     ``added_words`` are the differences from the usual wording. Texts without a notice,
     NULL texts among them, give no row; repeated rows give their notices again.
     """

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shoplake.llm.common import new_folder, session
 from shoplake.llm.exact_dedup import drop_copies, group_copies
 from shoplake.llm.language_model import score_texts
-from shoplake.llm.licenses import NOTICES, find_licenses
+from shoplake.llm.licenses import NOTICES, Scanner, find_licenses
 from shoplake.llm.quality import keep_good, learn_quality, score_quality
 from shoplake.llm.warc import archive_pages, merge_runs, order
 
@@ -129,3 +129,23 @@ def test_a_notice_is_found_after_another_mention_of_a_license(spark):
     text = "Software license notice. Licensed under the Apache License, Version 2.0."  # made up for the test
     docs = session(spark).createDataFrame([(1, text)], "doc_id long, text string")
     assert [(r.license, r.start) for r in find_licenses(docs).collect()] == [("Apache-2.0", 25)]
+
+
+def test_every_usual_wording_is_found_as_itself():
+    scanner = Scanner(NOTICES)
+    for name, text in NOTICES.items():
+        for form in (text, text.upper(), text.replace(" ", "\n * ")):
+            assert [hit["license"] for hit in scanner.scan(f"Some prose before. {form}\nAnd after.")] == [name]
+
+
+def test_notices_are_found_in_other_wordings():
+    scanner = Scanner(NOTICES)
+    texts = {
+        "GPL-3.0": "You may copy it under the terms of the GNU General Public License as published by the Free Software"
+        " Foundation, either version 3 of the License, or any later version.",
+        "CC-BY-4.0": "This file is available under CC BY 4.0",
+        "MIT": "PERMISSION IS HEREBY\nGRANTED, free of charge, to any person obtaining a copy of this software and associated"
+        " documentation files, to deal in the software without restriction.",
+    }  # made up for the test
+    for name, text in texts.items():
+        assert [hit["license"].startswith(name) for hit in scanner.scan(text)] == [True]
