@@ -232,7 +232,8 @@ def archive_pages(pages: DataFrame, folder: str, least: int = REVISIT_BYTES) ->
     earlier = (F.col("page_id") < F.col("last")) & (F.col("size") >= least)
     marked = rows.join(repeats, "digest", "left").withColumn("refers_to", F.when(earlier, F.col("last")))
     runs = staged(write_archives(marked, folder), "captures")
-    return read_archives(staged(merge_index(runs), "index"), folder)
+    records = staged(read_archives(staged(merge_index(runs), "index"), folder), "records")
+    return records.orderBy("url_key", "captured", "page_id")  # a written table is not read back in its order
 
 
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:

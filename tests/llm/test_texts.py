@@ -59,6 +59,20 @@ def test_archives_hold_every_page(spark):
     assert keys == sorted(keys)
 
 
+def test_archives_stay_in_order_over_index_files_of_unequal_size(spark):
+    rows = [(k, f"http://example.org/{k:04d}" + "x" * (k // 500 * 200), "") for k in range(2000)]
+    pages = session(spark).createDataFrame(rows, "page_id long, url string, html string").repartition(3)
+    folder = new_folder(spark, "archives")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # several index files
+    try:
+        got = archive_pages(pages, f"file://{folder.removeprefix('file://')}").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert [r.page_id for r in got] == list(range(2000))
+
+
 def test_loser_tree_merges_like_sorting():
     rng = random.Random(4)
     for count in range(12):
