@@ -37,6 +37,15 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Column that tells rows apart where ids are missing or repeated.
+ROW = "_row"
+
+
+def keyed(df: DataFrame) -> DataFrame:
+    """The table written once with a key for every row in column ``ROW``."""
+    return staged(df.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+
+
 def lower_ascii(text: Column) -> Column:
     """Lower-case A-Z and leave every other character; NULL counts as empty."""
     return F.translate(F.coalesce(text, F.lit("")), _UPPER, _UPPER.lower())

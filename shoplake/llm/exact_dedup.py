@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm.common import lower_ascii, session, staged
+from shoplake.llm.common import ROW, keyed, lower_ascii, session, staged
 
 
 def group_copies(
@@ -47,12 +47,19 @@ def group_copies(
 
 
 def drop_copies(docs: DataFrame, keep: Callable[[Column], Column] = F.min) -> DataFrame:
-    """The documents that stay, one of each group of equal texts, with all their columns.
+    """One document of each group of equal texts, with all its columns.
 
-    Where the id that stays belongs to several rows, all of them stay.
+    ``keep`` picks it by id. Where several rows have that id one of them stays, and a row
+    without an id stays only if no other of its group has one.
     """
-    kept = group_copies(docs, keep=keep).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    rows = keyed(docs)
+
+    def keep_row(row: Column) -> Column:
+        return F.coalesce(keep(F.when(row["doc_id"].isNotNull(), row)), keep(row))
+
+    named = rows.select(F.struct("doc_id", ROW).alias("doc_id"), "text")
+    kept = group_copies(named, keep=keep_row).where("kept").select(F.col("doc_id")[ROW].alias(ROW))
+    return rows.join(kept, ROW, "left_semi").select(docs.columns)
 
 
 def document_copies(spark: SparkSession, sf_dir: str) -> DataFrame:

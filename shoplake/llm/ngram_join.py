@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm.common import having, session, staged
+from shoplake.llm.common import ROW, having, keyed, session, staged
 from shoplake.llm.components import components
 from shoplake.llm.text import pieces, shingle_set
 
@@ -231,9 +231,21 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The documents with the least id of their group, with all their columns."""
-    groups = near_duplicates(docs, width, percent)
-    return having(docs, staged(groups.where("doc_id = component_id").select("doc_id").distinct(), "kept"), "doc_id")
+    """The document with the least id of each group, with all its columns.
+
+    Every row counts as a document of its own. Of rows that share the least id one stays,
+    and a row without an id stays only if no other of its group has one.
+    """
+    rows = keyed(docs)
+    groups = near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text"), width, percent)
+    groups = staged(groups.select(F.col("doc_id").alias(ROW), "component_id"), "groups")
+    # only groups of several rows have a choice
+    several = staged(groups.where(f"{ROW} != component_id").select("component_id").distinct(), "several")
+    members = having(groups, several, "component_id").join(rows.select(ROW, "doc_id"), ROW)
+    least = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))[ROW]
+    kept = members.groupBy("component_id").agg(least.alias(ROW)).select(ROW)
+    single = groups.join(several, "component_id", "left_anti").select(ROW)
+    return having(rows, staged(single.unionByName(kept), "kept"), ROW).select(docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

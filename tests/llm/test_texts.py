@@ -14,6 +14,7 @@ from shoplake.llm.common import new_folder, session
 from shoplake.llm.exact_dedup import drop_copies, group_copies
 from shoplake.llm.language_model import score_texts
 from shoplake.llm.licenses import NOTICES, Scanner, find_licenses
+from shoplake.llm.ngram_join import drop_near_duplicates
 from shoplake.llm.quality import keep_good, learn_quality, score_quality
 from shoplake.llm.warc import archive_pages, merge_runs, order
 
@@ -39,6 +40,21 @@ def test_copies_are_grouped_by_their_bytes(spark, digest):
     assert {r.doc_id for r in drop_copies(docs).collect()} == {m[0] for m in want.values()}
 
 
+@pytest.mark.parametrize("drop", [drop_copies, drop_near_duplicates])
+def test_one_row_of_each_group_stays_without_ids_and_with_repeated_ones(spark, drop):
+    rows = [
+        (None, "a text of its own"), (None, "twice without any id"), (None, "twice without any id"),
+        (3, "thrice under one id"), (3, "thrice under one id"), (3, "thrice under one id"),
+        (None, "with an id and without"), (9, "with an id and without"), (8, "with an id and without"),
+        (3, "another text under that id"),
+    ]
+    docs = session(spark).createDataFrame(rows, "doc_id long, text string").repartition(3)
+    want = {rows[0], rows[1], rows[3], rows[8], rows[9]}
+    got = drop(docs)
+    assert got.columns == docs.columns
+    assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, want))
+
+
 def test_archives_hold_every_page(spark):
     long, umlaut = "a" * 1000, "ü" * 500
     html = [None, "", "short", "short", long, long, long[1:], long[1:], umlaut, umlaut, long]
