@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -26,6 +26,8 @@ GROUP = 50_000
 
 #: A filling of one sequence, longest piece first, and how many sequences are filled so.
 Plan = list[tuple[tuple[int, ...], int]]
+#: Stands for the end of the fillings to try.
+_END = (0,)
 
 
 def lower_bound(counts: np.ndarray) -> int:
@@ -78,14 +80,14 @@ def best_fit(counts: np.ndarray) -> Plan:
     return [(filling, number) for bins in open_bins.values() for filling, number in bins.items()]
 
 
-def _fillings(left: list[int], lengths: list[int], room: int, most: int) -> list[tuple[int, ...]]:
-    """Undominated ways to fill ``room`` from the pieces left, least waste first.
+def _long_fillings(left: list[int], room: int, spare: int, most: int = 24) -> Iterator[tuple[int, ...]]:
+    """A few ways to fill ``room`` with long pieces, least waste first.
 
-    After each choice the rest takes the longest piece that fits, since a shorter one
-    in its place could only waste more. At most ``most`` are looked at.
+    After each choice the rest takes the longest piece that fits. This soon leads to a
+    good packing, from which the search over all fillings then starts.
     """
     found: dict[tuple[int, ...], int] = {}
-    fits = [x for x in lengths if x <= room and left[x]]
+    fits = [x for x in range(room, 0, -1) if left[x]]
     for first in fits:
         filling, rest = [first], room - first
         left[first] -= 1
@@ -109,45 +111,123 @@ def _fillings(left: list[int], lengths: list[int], room: int, most: int) -> list
         found.setdefault(tuple(filling), rest)
         if not rest or len(found) >= most:
             break
-    return sorted(found, key=lambda f: (found[f], len(f))) or [()]
+    yield from sorted(found, key=lambda f: (found[f], len(f))) or [()]
 
 
-def complete_bins(counts: np.ndarray, width: int = 24, steps: int = 60_000) -> Plan:
+def _fillings(left: list[int], room: int, spare: int) -> Iterator[tuple[int, ...] | None]:
+    """All undominated ways to fill ``room`` from the pieces ``left``, least waste first.
+
+    A filling is dominated if a piece left over could join it, or take the place of one
+    or two of its pieces: the other way is then never worse. Fillings that waste more than
+    ``spare`` are left out. None stands for a dead end, so that the caller can count them.
+    """
+    fits = [x for x in range(room, 0, -1) if left[x]]
+    if not fits or fits[0] == room:  # whatever else fits would also fit in place of this piece
+        yield (room,) if fits else ()
+        return
+    for x in fits:
+        if 2 * x < room:
+            break
+        if left[room - x] > (2 * x == room):
+            yield x, room - x
+    # bit t of reach[k]: some of the pieces from fits[k] on add up to t
+    reach, full = [1] * (len(fits) + 1), (2 << room) - 1
+    for k in range(len(fits) - 1, -1, -1):
+        sums, number, step = reach[k + 1], min(left[fits[k]], room // fits[k]), 1
+        while number:
+            sums |= sums << min(step, number) * fits[k] & full
+            number -= min(step, number)
+            step *= 2
+        reach[k] = sums
+    used: dict[int, int] = {}
+
+    def spared(low: int, high: int) -> bool:
+        return any(left[x] > used.get(x, 0) for x in range(low, min(high, room) + 1))
+
+    def fill(k: int, rest: int, waste: int) -> Iterator[tuple[int, ...] | None]:
+        if not rest:
+            filling = tuple(x for x, n in used.items() for _ in range(n))
+            yield None if spared(1, waste) or (not waste and len(filling) == 2) else filling
+            return
+        dead = True
+        for j in range(k, len(fits)):
+            x = fits[j]
+            if not reach[j] >> rest & 1:
+                break
+            if x > rest or spared(x + 1, x + waste) or any(spared(x + y, x + y + waste) for y in used):
+                continue
+            most = min(left[x], rest // x)
+            for number in range(1 if most > 1 and spared(2 * x, 2 * x + waste) else most, 0, -1):
+                if reach[j + 1] >> (rest - number * x) & 1:
+                    dead = False
+                    used[x] = number
+                    yield from fill(j + 1, rest - number * x, waste)
+                    del used[x]
+        if dead:
+            yield None
+
+    for waste in range(min(spare, room) + 1):
+        if reach[0] >> (room - waste) & 1:
+            yield from fill(0, room - waste, waste)
+
+
+def complete_bins(counts: np.ndarray, steps: int = 60_000) -> Plan:
     """Pack ``counts[length]`` pieces by branch and bound over fillings of whole bins.
 
-    Each step takes the longest piece left and fills the bin around it in one of up to
-    ``width`` undominated ways, as often as the pieces allow. A branch ends where its
-    waste shows that it cannot use fewer bins than the best packing so far, which
-    starts as the best-fit one. The search stops at the lower bound, or after ``steps``
-    steps with the best packing found.
+    The search starts from the best-fit packing, or a better one that long pieces soon
+    lead to. It stops at the lower bound, or after ``steps`` steps with the best packing
+    found; if it ends before, that is the optimum.
+    """
+    best = best_fit(counts)
+    for fillings in (_long_fillings, _fillings):
+        best = _search(counts, best, fillings, steps)
+    return best
+
+
+def _search(counts: np.ndarray, best: Plan, fillings: Callable[..., Iterator[tuple[int, ...] | None]], steps: int) -> Plan:
+    """The best packing found in ``steps`` steps, no worse than ``best``.
+
+    Each step takes the longest piece left and fills the bin around it in one of the ways
+    that ``fillings`` gives, first as often as the pieces allow, then less often. A branch
+    ends where its waste shows that it cannot use fewer bins than the best packing so far.
     """
     size = len(counts) - 1
     total = int((counts * np.arange(size + 1)).sum())
-    best = best_fit(counts)
     fewest, least = sum(n for _, n in best), lower_bound(counts)
     left = [int(c) for c in counts]
     lengths = [x for x in range(size, 0, -1) if left[x]]
-    trail: list[tuple[tuple[int, ...], int, Iterator[tuple[int, ...]]]] = []
+    trail: list[tuple[tuple[int, ...], int, Iterator[tuple[int, ...] | None]]] = []
+    closed: set[tuple[int, ...]] = set()  # fillings of the trail that may not be used more often
     waste = bins = 0
-    choices: Iterator[tuple[int, ...]] | None = None
+    choices: Iterator[tuple[int, ...] | None] | None = None
     while fewest > least and steps > 0:
         steps -= 1
         longest = next((x for x in lengths if left[x]), 0)
         if not longest and bins < fewest:
             best, fewest = [(filling, n) for filling, n, _ in trail], bins
-        if choices is None and longest and total + waste <= (fewest - 1) * size:
-            left[longest] -= 1
-            choices = iter(_fillings(left, lengths, size - longest, width))
-            left[longest] += 1
-        filling = next(choices, None) if choices and longest else None
-        if filling is None:  # step back and try the next filling there
+        spare = (fewest - 1) * size - total - waste
+        if choices is None and longest and spare >= 0:
+            room = size - longest
+            others = left[: room + 1]
+            if longest <= room:
+                others[longest] -= 1
+            choices = fillings(others, room, spare)
+        filling = next(choices, _END) if choices and longest else _END
+        if filling is _END:  # step back: use the last filling once less, or try the next one there
             if not trail:
                 break
             filling, number, choices = trail.pop()
             for x in filling:
-                left[x] += number
-            waste -= number * (size - sum(filling))
-            bins -= number
+                left[x] += 1
+            waste -= size - sum(filling)
+            bins -= 1
+            closed.discard(filling)
+            if number > 1:
+                trail.append((filling, number - 1, choices))
+                closed.add(filling)
+                choices = None
+            continue
+        if filling is None or (longest, *filling) in closed:
             continue
         filling = (longest, *filling)
         number = min(left[x] // filling.count(x) for x in set(filling))

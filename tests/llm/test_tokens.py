@@ -102,6 +102,12 @@ def test_bin_completion_is_complete_and_near_the_optimum(seed):
     assert sum(n for _, n in plan) <= fewest
 
 
+def test_bin_completion_tries_fillings_of_several_short_pieces():
+    counts = np.bincount([11, 9, 9, 6, 3, 2, 2], minlength=22)
+    assert sum(n for _, n in best_fit(counts)) == 3
+    assert sum(n for _, n in complete_bins(counts)) == 2
+
+
 def test_segment_tree_fits_as_tightly_as_a_plain_search():
     rng = random.Random(2)
     for _ in range(200):
