@@ -90,36 +90,43 @@ def token_matrix(docs: DataFrame, ranks: str, width: int = 2048, end_id: int = 5
     document is its text's ids and ``end_id``; one longer than ``width`` is cut into whole
     rows and a rest. A NULL or empty text is ``end_id`` alone, repeated rows are packed
     as often as they come, and other columns are ignored. Documents are packed with
-    those read next to them, so no token crosses the network.
+    those of the same task, so no token crosses the network. Full rows are written as
+    they come up; the pieces of other rows are packed again with the next documents.
     """
     kind = "<u2" if end_id < 1 << 16 else "<u4"
 
+    def matrix_row(parts: list[tuple[int | None, int, np.ndarray]]) -> dict:
+        bounds = np.cumsum([0, *(len(p[2]) for p in parts)]).tolist()
+        filling = np.full(width - bounds[-1], end_id, dtype=kind)
+        return {
+            "input_ids": np.concatenate([*(p[2] for p in parts), filling]).tobytes(),
+            "cu_seqlens": bounds,
+            "position_resets": bounds if len(filling) else bounds[:-1],
+            "doc_ids": [p[0] for p in parts],
+            "doc_starts": [p[1] for p in parts],
+        }
+
+    def written(rows: list[list[tuple[int | None, int, np.ndarray]]]) -> Iterator[pa.RecordBatch]:
+        for k in range(0, len(rows), 500):
+            yield pa.RecordBatch.from_pylist([matrix_row(parts) for parts in rows[k : k + 500]], schema=_SCHEMA)
+
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = rank_encoder(ranks)
+        partial: list[list[tuple[int | None, int, np.ndarray]]] = []
         for batch in batches:
             ids, row = batch.column("doc_id").to_pylist(), 0
-            pieces: list[tuple[int | None, int, np.ndarray]] = []
+            pieces = [piece for parts in partial for piece in parts]
             for group in text_groups(batch.column("text").to_pylist()):
                 for text in group:
                     tokens = np.array([*encoder.encode_ordinary(text), end_id], dtype=kind)
-                    pieces += [(ids[row], at, tokens[at : at + width]) for at in range(0, len(tokens), width)]
+                    pieces += [(ids[row], at, tokens[at : at + width].copy()) for at in range(0, len(tokens), width)]
                     row += 1
-            packed = []
+            full, partial = [], []
             for members in best_fit_rows([len(p[2]) for p in pieces], width):
                 parts = [pieces[k] for k in members]
-                bounds = np.cumsum([0, *(len(p[2]) for p in parts)]).tolist()
-                filling = np.full(width - bounds[-1], end_id, dtype=kind)
-                packed.append(
-                    {
-                        "input_ids": np.concatenate([*(p[2] for p in parts), filling]).tobytes(),
-                        "cu_seqlens": bounds,
-                        "position_resets": bounds if len(filling) else bounds[:-1],
-                        "doc_ids": [p[0] for p in parts],
-                        "doc_starts": [p[1] for p in parts],
-                    }
-                )
-            for k in range(0, len(packed), 500):
-                yield pa.RecordBatch.from_pylist(packed[k : k + 500], schema=_SCHEMA)
+                (full if sum(len(p[2]) for p in parts) == width else partial).append(parts)
+            yield from written(full)
+        yield from written(partial)
 
     schema = (
         "input_ids binary, cu_seqlens array<int>, position_resets array<int>, doc_ids array<long>, doc_starts array<long>"

@@ -136,3 +136,13 @@ def test_matrix_rows_rebuild_each_document(spark):
     for doc, text in enumerate(TEXTS):
         whole = [i for (_, _), part in sorted((k, v) for k, v in found.items() if k[0] == doc) for i in part]
         assert whole == [*encoder.encode_ordinary(text or ""), 50256]
+
+
+def test_matrix_rows_are_filled_across_batches(spark):
+    docs = frame(spark, ["a"] * 640).coalesce(1)  # two ids each
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
+    try:
+        rows = token_matrix(docs, tokenizer_file("byte_bpe_50k.tiktoken"), 128).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
+    assert [r.cu_seqlens[-1] for r in rows] == [128] * 10
