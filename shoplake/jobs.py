@@ -13,6 +13,8 @@ over the same input replaces its tables or resumes its stream.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -568,6 +570,13 @@ def monitor_and_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts
 
 
+def run_jobs_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build, check, record and alert at the same time over one set of tables; rows per job."""
+    prepare(spark)
+    together = {f.__name__: partial(f, spark, data_dir) for f in (build_models, run_quality_checks, record_check_run, monitor_and_alert)}
+    return spark.createDataFrame(list(pipeline.run_together(together).items()), "job string, row_count bigint")
+
+
 def fault_drill(spark: SparkSession, data_dir: str) -> DataFrame:
     lay, raw = _ingested(spark, data_dir)
     return pipeline.fault_drill(spark, raw, lay)

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import threading
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -20,6 +22,7 @@ from pyspark.sql import types as T
 from shoplake.operators import faults, monitor, quality
 from shoplake.plans.models import LAYERS, MART_MODELS, Models
 from shoplake.plans.views import view_statements
+from shoplake.session import exists
 from shoplake.sources.files import ingest_csv_dir, read_json_envelope, read_json_records
 from shoplake.sources.raw import (
     AD_SPEND_SCHEMA,
@@ -34,8 +37,8 @@ from shoplake.sources.tables import (
     publish_view,
     qualified_name,
     replace_table,
-    replace_tables,
-    scan_table,
+    store_table,
+    store_tables,
     table_exists,
     table_folder,
     with_loaded_at,
@@ -90,8 +93,8 @@ def ingest_store_files(spark: SparkSession, sources: dict[str, DataFrame], layou
         if name not in sources:
             log.warning("store export %s not found; skipped", name)
     frames = {name: with_loaded_at(as_text_table(df), _now()) for name, df in sources.items()}
-    written = replace_tables(frames, layout.root, layout.raw)
-    counts = [(name, written[name]) for name in frames]
+    written = store_tables(frames, layout.root, layout.raw)
+    counts = [(name, written[name][1]) for name in frames]
     return _counts_frame(spark, counts, "table_name string, row_count bigint")
 
 
@@ -108,17 +111,17 @@ def ingest_ad_spend(spark: SparkSession, source: DataFrame | None, layout: Layou
         log.warning("ad spend source missing; load skipped")
         return _no_ad_spend(spark)
     table = with_loaded_at(source.select([F.col(f.name).cast(f.dataType) for f in AD_SPEND_SCHEMA.fields]), _now())
-    rows = replace_table(table, layout.root, layout.raw, AD_SPEND_RAW_TABLE)
+    loaded, rows = store_table(table, layout.root, layout.raw, AD_SPEND_RAW_TABLE)
     log.info("loaded %d ad spend rows", rows)
-    return scan_table(spark, layout.root, layout.raw, AD_SPEND_RAW_TABLE)
+    return loaded
 
 
 def ingest_marketplace_feed(spark: SparkSession, feed: DataFrame, layout: Layout) -> DataFrame:
     """Unwrap feed pages to one raw row per order and replace the raw table."""
     table = with_loaded_at(unwrap_feed(feed), _now())
-    rows = replace_table(table, layout.root, layout.raw, MARKETPLACE_RAW_TABLE)
+    loaded, rows = store_table(table, layout.root, layout.raw, MARKETPLACE_RAW_TABLE)
     log.info("loaded %d marketplace order rows", rows)
-    return scan_table(spark, layout.root, layout.raw, MARKETPLACE_RAW_TABLE)
+    return loaded
 
 
 def ingest_all(
@@ -158,9 +161,8 @@ def raw_names(spark: SparkSession, layout: Layout) -> dict[str, str]:
 
 def publish_marts(models: Models, layout: Layout) -> tuple[dict[str, DataFrame], dict[str, int]]:
     """Write the marts; returns them as stored, and their row counts."""
-    rows = replace_tables({name: models.model(name) for name in MART_MODELS}, layout.root, layout.marts)
-    spark = models.raw.store_orders.sparkSession
-    return {name: scan_table(spark, layout.root, layout.marts, name) for name in MART_MODELS}, rows
+    stored = store_tables({name: models.model(name) for name in MART_MODELS}, layout.root, layout.marts)
+    return {name: df for name, (df, _) in stored.items()}, {name: rows for name, (_, rows) in stored.items()}
 
 
 def build_models(spark: SparkSession, raw: dict[str, str], layout: Layout) -> tuple[DataFrame, dict[str, DataFrame]]:
@@ -190,8 +192,19 @@ def build_models(spark: SparkSession, raw: dict[str, str], layout: Layout) -> tu
 # Checking and alerting.
 
 
-def _run_id(at: dt.datetime) -> int:
-    return int(at.timestamp() * 1000)
+_run_ids = threading.Lock()
+_last_run_id = 0
+
+
+def _new_run_id(spark: SparkSession, at: dt.datetime, folder: str) -> int:
+    """The start time in microseconds, or the next number that no other run has."""
+    global _last_run_id
+    with _run_ids:
+        run_id = max(int(at.timestamp() * 1_000_000), _last_run_id + 1)
+        while exists(spark, f"{folder}/run_id={run_id}"):
+            run_id += 1
+        _last_run_id = run_id
+    return run_id
 
 
 def _history_folder(layout: Layout) -> str:
@@ -212,14 +225,14 @@ def store_check_run(
     Each run has its own folder, so earlier runs stay as they are and storing a
     run again replaces only itself. The view ``check_results`` shows them all.
     """
-    at = _now()
-    run_id = _run_id(at)
+    at, folder = _now(), _history_folder(layout)
+    run_id = _new_run_id(spark, at, folder)
     results = quality.run_checks(spark, models)
     stored = quality.as_check_results(results, run_id, at.strftime("%Y-%m-%dT%H:%M:%S.%fZ"), project)
-    folder = _history_folder(layout)
     stored.drop("run_id").coalesce(1).write.mode("overwrite").parquet(f"{folder}/run_id={run_id}")
     publish_view(spark, layout.monitoring, "check_results", f"SELECT * FROM parquet.`{folder}`")
-    return check_history(spark, layout).where(F.col("run_id") == run_id), run_id
+    run = spark.read.option("basePath", folder).parquet(f"{folder}/run_id={run_id}")
+    return run.withColumn("run_id", F.col("run_id").cast("bigint")), run_id
 
 
 def record_check_run(
@@ -249,17 +262,29 @@ def monitor_and_alert(
     when a check failed. Returns the alert rows and the number of results."""
     stored, _ = store_check_run(spark, models, layout, project)
     summary = monitor.run_summary(stored)
-    replace_table(summary, layout.root, layout.monitoring, "run_summary")
-    summary = scan_table(spark, layout.root, layout.monitoring, "run_summary")
+    summary, _ = store_table(summary, layout.root, layout.monitoring, "run_summary")
     alerts = (
         monitor.alert_message(summary)
         .join(summary.select("run_id", "total", "failed", "passed"), "run_id")
         .join(monitor.failed_tests(stored), "run_id", "left")
         .select("total", "failed", "passed", F.coalesce("failed_tests", F.array().cast("array<string>")).alias("failed_tests"), "message")
     )
-    alert_rows = replace_table(alerts, layout.root, layout.monitoring, "alerts")
-    out = scan_table(spark, layout.root, layout.monitoring, "alerts")
-    return out, alert_rows
+    return store_table(alerts, layout.root, layout.monitoring, "alerts")
+
+
+def run_together(work: Mapping[str, Callable[[], DataFrame]]) -> dict[str, int]:
+    """Run independent jobs at the same time; returns the rows of each one's result.
+
+    They may share tables: every load is a version of its own, and each job goes on with
+    the version that it wrote. When some fail the others still finish, and then the whole
+    run fails with the names of those that did.
+    """
+    with ThreadPoolExecutor(max_workers=len(work)) as pool:
+        running = {name: pool.submit(lambda job=job: job().count()) for name, job in work.items()}
+    failed = {name: future.exception() for name, future in running.items() if future.exception()}
+    if failed:
+        raise RuntimeError(f"failed: {', '.join(failed)}") from next(iter(failed.values()))
+    return {name: future.result() for name, future in running.items()}
 
 
 # Rehearsal.

@@ -1,25 +1,33 @@
 """Publishing and scanning tables.
 
-A published table is replaced atomically. Each table owns two storage slots,
-``a`` and ``b``. A load writes the whole new version into the slot that is not
-live and then numbers it with an empty marker file; the slot with the highest
-number is the live version. A load that stops half way leaves the previous
-version live, and a re-run simply writes again, so a table is never partial or
-doubled.
+A published table is replaced atomically, by any number of writers at once.
+Every load writes the whole new version into a folder of its own and then
+commits it with an empty marker file in ``_loads``, whose name holds the load's
+number and folder. The greatest name is the live version. A load that stops half
+way leaves the previous version live, and a re-run simply writes again, so a
+table is never partial or doubled. Loads that commit at the same moment may take
+the same number; all readers then agree on the same one of them.
+
+A committed folder never changes, so whoever reads it keeps one whole version.
+Superseded folders stay until an operator removes those that
+:func:`superseded_loads` lists.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import threading
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-SLOTS = ("a", "b")
-# Start of the marker file's name; the load number follows. Readers skip such names.
-VERSION_MARKER = "_version-"
+# Folder of the marker files; readers of the table skip such names.
+COMMITS = "_loads"
+# Changes to the catalog take several statements, so one thread at a time makes them.
+_catalog = threading.RLock()
 
 
 def clean_name(name: str) -> str:
@@ -40,22 +48,30 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _version(spark: SparkSession, slot_path: str) -> int:
-    """The number of the load that a slot holds, 0 while it has no whole one."""
-    fs, pattern = _fs(spark, f"{slot_path}/{VERSION_MARKER}*")
-    markers = fs.globStatus(pattern) or []
-    return max((int(m.getPath().getName().removeprefix(VERSION_MARKER)) for m in markers), default=0)
+def _loads(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the committed loads of a table folder, the oldest first."""
+    fs, pattern = _fs(spark, f"{folder}/{COMMITS}/*")
+    return sorted(found.getPath().getName() for found in fs.globStatus(pattern) or [])
+
+
+def _load_path(folder: str, load: str) -> str:
+    return f"{folder}/load-{load.split('-')[1]}"
 
 
 def table_folder(root: str, database: str, name: str) -> str:
     return f"{root.rstrip('/')}/{clean_name(database)}.db/{name}"
 
 
-def live_slot(spark: SparkSession, folder: str) -> str | None:
-    """The live slot of a table folder, or None if it was never written."""
-    versions = {f"{folder}/{slot}": _version(spark, f"{folder}/{slot}") for slot in SLOTS}
-    live = max(versions, key=versions.get)
-    return live if versions[live] else None
+def live_path(spark: SparkSession, folder: str) -> str | None:
+    """The live version of a table folder, or None if none was ever committed."""
+    loads = _loads(spark, folder)
+    return _load_path(folder, loads[-1]) if loads else None
+
+
+def superseded_loads(spark: SparkSession, root: str, database: str, name: str, keep: int = 2) -> list[str]:
+    """Folders of a table's loads before the latest ``keep``, for whoever tidies the storage."""
+    folder = table_folder(root, database, name)
+    return [_load_path(folder, load) for load in _loads(spark, folder)[:-keep]]
 
 
 def _register(spark: SparkSession, database: str, name: str, path: str, schema: StructType | None = None) -> None:
@@ -69,36 +85,41 @@ def _register(spark: SparkSession, database: str, name: str, path: str, schema:
         spark.catalog.createTable(f"{database}.{name}", path, "parquet", schema)
 
 
-def replace_table(df: DataFrame, root: str, database: str, name: str) -> int:
-    """Replace a table with ``df`` and return the number of rows written.
+def store_table(df: DataFrame, root: str, database: str, name: str) -> tuple[DataFrame, int]:
+    """Replace a table with ``df``; returns this very load as stored, and its number of rows.
 
     The rows are counted while they are written, so the data is read once.
     """
     spark = df.sparkSession
-    folder = table_folder(root, database, name)
-    current = live_slot(spark, folder)
-    target = f"{folder}/{SLOTS[1] if current and current.endswith('/' + SLOTS[0]) else SLOTS[0]}"
-    observation = Observation(f"rows_{clean_name(database)}_{name}")
-    df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(target)
-    fs, marker = _fs(spark, f"{target}/{VERSION_MARKER}{_version(spark, current) + 1 if current else 1}")
-    fs.create(marker).close()
-    _register(spark, database, name, target)
-    return int(observation.get["rows"])
+    folder, load = table_folder(root, database, name), uuid.uuid4().hex
+    observation = Observation(f"rows_{load}")
+    df.observe(observation, F.count(F.lit(1)).alias("rows")).write.parquet(f"{folder}/load-{load}")
+    with _catalog:
+        loads = _loads(spark, folder)
+        number = int(loads[-1].split("-")[0]) + 1 if loads else 1
+        fs, marker = _fs(spark, f"{folder}/{COMMITS}/{number:012d}-{load}")
+        fs.create(marker).close()
+        _register(spark, database, name, live_path(spark, folder))
+    return spark.read.parquet(f"{folder}/load-{load}"), int(observation.get["rows"])
+
+
+def replace_table(df: DataFrame, root: str, database: str, name: str) -> int:
+    """Replace a table with ``df`` and return the number of rows written."""
+    return store_table(df, root, database, name)[1]
 
 
-def replace_tables(frames: dict[str, DataFrame], root: str, database: str, parallelism: int = 4) -> dict[str, int]:
-    """Replace several independent tables of one database concurrently.
+def store_tables(
+    frames: dict[str, DataFrame], root: str, database: str, parallelism: int = 4
+) -> dict[str, tuple[DataFrame, int]]:
+    """:func:`store_table` for several independent tables of one database concurrently.
 
     Each table is its own Spark job; running them from a few driver threads
     lets small tables load while a large one still occupies the cluster.
-    Returns the rows written per table.
     """
     if not frames:
         return {}
-    first = next(iter(frames.values()))
-    first.sparkSession.sql(f"CREATE DATABASE IF NOT EXISTS `{clean_name(database)}`")
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(frames)))) as pool:
-        futures = {name: pool.submit(replace_table, df, root, database, name) for name, df in frames.items()}
+        futures = {name: pool.submit(store_table, df, root, database, name) for name, df in frames.items()}
         return {name: future.result() for name, future in futures.items()}
 
 
@@ -108,7 +129,8 @@ def publish_appended(spark: SparkSession, database: str, name: str, path: str, s
     Whoever reads the table by name, stored views included, then reads what the
     stream has committed, until :func:`replace_table` loads that table anew.
     """
-    _register(spark, database, name, path, schema)
+    with _catalog:
+        _register(spark, database, name, path, schema)
 
 
 def scan_table(spark: SparkSession, root: str, database: str, name: str) -> DataFrame:
@@ -118,11 +140,12 @@ def scan_table(spark: SparkSession, root: str, database: str, name: str) -> Data
     registered in the catalog again.
     """
     folder = table_folder(root, database, name)
-    path = live_slot(spark, folder)
+    path = live_path(spark, folder)
     if path is None:
         raise FileNotFoundError(f"table {database}.{name} has no committed version in {folder}")
-    if not spark.catalog.tableExists(f"{clean_name(database)}.{name}"):
-        _register(spark, database, name, path)
+    with _catalog:
+        if not spark.catalog.tableExists(f"{clean_name(database)}.{name}"):
+            _register(spark, database, name, path)
     return spark.read.parquet(path)
 
 
@@ -133,12 +156,21 @@ def qualified_name(database: str, name: str) -> str:
 def publish_view(spark: SparkSession, database: str, name: str, query: str) -> DataFrame:
     """Store a query as a view that anyone can read by name.
 
-    It is evaluated when it is read, so it shows the current load of its tables.
+    It is evaluated when it is read, so it shows the current load of its tables. A view
+    that already has this query stays as it is, since replacing one hides it for a moment.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{clean_name(database)}`")
-    spark.sql(f"CREATE OR REPLACE VIEW {qualified_name(database, name)} AS {query}")
-    return spark.table(qualified_name(database, name))
+    view = qualified_name(database, name)
+    with _catalog:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{clean_name(database)}`")
+        if not spark.catalog.tableExists(f"{clean_name(database)}.{name}") or _view_query(spark, view) != query:
+            spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
+        return spark.table(view)
+
+
+def _view_query(spark: SparkSession, view: str) -> str | None:
+    row = spark.sql(f"DESCRIBE TABLE EXTENDED {view}").where("col_name = 'View Text'").first()
+    return row["data_type"] if row else None
 
 
 def table_exists(spark: SparkSession, root: str, database: str, name: str) -> bool:
-    return live_slot(spark, table_folder(root, database, name)) is not None
+    return bool(_loads(spark, table_folder(root, database, name)))

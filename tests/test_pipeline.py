@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
+import pytest
 from pyspark.sql import functions as F
 
 from shoplake import jobs
 from shoplake.operators import monitor, quality
 from shoplake.plans import pipeline
-from shoplake.plans.models import ALL_MODELS
+from shoplake.plans.models import ALL_MODELS, MART_MODELS
 from shoplake.plans.pipeline import Layout
 from shoplake.sources.raw import STORE_TABLES, as_text_table
-from shoplake.sources.tables import scan_table
+from shoplake.sources.tables import replace_table, scan_table, store_table, superseded_loads
 
 
 def test_na_tokens_become_null_exactly(spark):
@@ -100,7 +102,7 @@ def test_views_follow_the_current_load_and_no_drill(spark, small_dir, tmp_path):
     pipeline.build_models(spark, raw, layout)
     for name in ALL_MODELS[:11]:
         assert spark.table(f"{'staging' if name.startswith('stg') else 'intermediate'}.{name}").columns
-    for rows in (5, 3):  # two more loads, so that both storage slots are written again
+    for rows in (5, 3):  # two more loads
         pipeline.ingest_store_files(spark, {**sources, "store_orders": sources["store_orders"].limit(rows)}, layout)
         assert spark.sql("SELECT * FROM staging.stg_orders").count() == rows
         assert spark.table("intermediate.int_orders_enriched").count() >= rows
@@ -139,3 +141,44 @@ def test_runs_are_kept_and_compared_with_the_latest_earlier_one(spark):
     assert got == {
         "a": (1, "fail", "fixed"), "b": (1, "success", "broken"), "c": (1, "error", "still_failing"), "d": (None, None, "first"),
     }
+
+
+def test_jobs_over_one_fresh_folder_run_at_once(spark, small_dir, monkeypatch, tmp_path):
+    monkeypatch.setattr(jobs, "layout", lambda *_: Layout(str(tmp_path / "wh"), *(f"together_{n}" for n in ("r", "s", "i", "m", "q"))))
+    layout = jobs.layout()
+    for runs in (3, 6):
+        rows = {r.job: r.row_count for r in jobs.run_jobs_together(spark, small_dir).collect()}
+        assert rows == {"build_models": 15, "run_quality_checks": 47, "record_check_run": 47, "monitor_and_alert": 1}
+        history = pipeline.check_history(spark, layout)
+        assert [r["count"] for r in history.groupBy("run_id").count().collect()] == [47] * runs
+        assert history.select("name", "failures").distinct().count() == 47  # all runs saw the same, whole tables
+        for name in MART_MODELS:
+            stored = scan_table(spark, layout.root, layout.marts, name)
+            assert stored.count() == jobs.models(spark, small_dir).model(name).count()
+            assert spark.table(f"{layout.marts}.{name}").inputFiles() == stored.inputFiles()
+    assert len(superseded_loads(spark, layout.root, layout.marts, "fct_sales")) == 2 * 4 - 2
+
+
+def test_a_reader_keeps_its_version_while_others_load(spark, tmp_path):
+    root = str(tmp_path / "wh")
+    before, _ = store_table(spark.range(10), root, "versions", "numbers")
+    with ThreadPoolExecutor(4) as pool:
+        sizes = list(pool.map(lambda n: replace_table(spark.range(n), root, "versions", "numbers"), range(20, 28)))
+    assert sizes == list(range(20, 28))
+    assert before.count() == 10
+    assert scan_table(spark, root, "versions", "numbers").count() == spark.table("versions.numbers").count() in sizes
+
+
+def test_a_failing_job_is_named_and_stops_no_other(spark):
+    done = []
+
+    def broken():
+        raise ValueError("made-up failure")
+
+    def sound():
+        done.append(spark.range(3).count())
+        return spark.range(3)
+
+    with pytest.raises(RuntimeError, match="failed: broken"):
+        pipeline.run_together({"broken": broken, "sound": sound})
+    assert done == [3]
