@@ -7,7 +7,8 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import groupby
+from itertools import batched, groupby, islice
+from operator import add
 from struct import pack
 
 import numpy as np
@@ -20,8 +21,15 @@ from shoplake.llm.tokens import text_groups, tokenizer_file
 
 #: The sign that stands for a space.
 SPACE = "▁"
+NUMBERS = r"\d_²³¹¼-¾"
+LETTER = re.compile(rf"[^\W{NUMBERS}]")
+LETTERS_OR_SIGNS = rf"{SPACE}*{LETTER.pattern}+|{SPACE}*(?:[^\w{SPACE}]|[{NUMBERS}])+|{SPACE}+"
 #: Distinct chunks that a Python worker remembers before it starts afresh.
-CACHE_CHUNKS = 500_000
+CACHE_CHUNKS = 800_000
+#: Chunks of more characters are merged with a heap.
+LONG_CHUNK = 100
+#: The cost of joining what no piece joins.
+NEVER = float("inf")
 
 # A broken byte is replaced on its own.
 codecs.register_error("each_byte", lambda error: ("�", error.start + 1))
@@ -31,9 +39,9 @@ class PieceEncoder(dict):
     """Ids of a vocabulary whose pieces arise by merging neighbours (model type BPE).
 
     It is a table of chunks of normalised text and their ids as bytes, which a chunk
-    enters when it is first looked up. A text is cut before each run of spaces if no
-    piece reaches across. A new chunk is cut further between characters that no piece
-    has side by side.
+    enters when it is first looked up. A text is cut before each run of spaces, and between
+    letters and signs if no piece has both. A new chunk with signs is cut further between
+    characters that no piece has side by side.
     """
 
     def __init__(self, path: str) -> None:
@@ -43,39 +51,65 @@ class PieceEncoder(dict):
         plain = [i for i in range(size) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
         if any(map(model.is_unused, plain)) or sum(map(model.is_byte, range(size))) != 256:
             raise ValueError(f"{path} has unused pieces or lacks some bytes")
-        self.ids = {model.id_to_piece(i): i for i in plain}
-        self.cost = {piece: -model.get_score(i) for piece, i in self.ids.items()}
-        self.byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.joined = {piece[k : k + 2] for piece in self.ids for k in range(len(piece) - 1)}
-        across = any(a != SPACE and b == SPACE for a, b in self.joined)
-        self.chunks = re.compile("(?s).+" if across else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+        pieces = {model.id_to_piece(i): i for i in plain}
+        in_bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
+        self.ids = {piece: pack("<I", i) for piece, i in pieces.items()}
+        self.byte_ids = [pack("<I", i) for i in in_bytes]
+        self.cost = {piece: -model.get_score(i) for piece, i in pieces.items()}
+        self.joined = {piece[k : k + 2] for piece in pieces for k in range(len(piece) - 1)}
+        if any("\n" in pair or pair != SPACE * 2 and pair[1] == SPACE for pair in self.joined):
+            raise ValueError(f"{path} has pieces that reach across line breaks or beyond a word")
+        mixed = any(bool(LETTER.match(a)) != bool(LETTER.match(b)) for a, b in self.joined if a != SPACE)
+        self.chunks = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if mixed else LETTERS_OR_SIGNS)
         self.surface = [b""] * size
-        for piece, i in self.ids.items():
+        for piece, i in pieces.items():
             self.surface[i] = piece.replace(SPACE, " ").encode()
-        for byte, i in enumerate(self.byte_ids):
+        for byte, i in enumerate(in_bytes):
             self.surface[i] = bytes([byte])
         self.surface[model.unk_id()] = " ⁇ ".encode()
         self.controls = {i for i in range(size) if model.is_control(i)}
 
     def __missing__(self, chunk: str) -> bytes:
-        cuts = [k for k in range(1, len(chunk)) if chunk[k - 1 : k + 1] not in self.joined]
+        joined, cuts = self.joined, []
+        if not chunk[1:].isalpha():  # words are seldom cut
+            cuts = [k for k, pair in enumerate(map(add, chunk, chunk[1:]), 1) if pair not in joined]
         if cuts:
-            found = b"".join(self[chunk[a:b]] for a, b in zip([0, *cuts], [*cuts, len(chunk)], strict=True))
+            found = b"".join([self[chunk[a:b]] for a, b in zip([0, *cuts], [*cuts, None], strict=True)])
         else:
-            ids = []
-            for symbol in self.merged(chunk):
-                known = self.ids.get(symbol)
-                ids += [self.byte_ids[b] for b in symbol.encode()] if known is None else [known]
-            found = pack(f"<{len(ids)}I", *ids)
+            known = self.ids.get
+            found = b"".join([known(symbol) or self.spelt(symbol) for symbol in self.merged(chunk)])
         self[chunk] = found
         return found
 
+    def spelt(self, symbol: str) -> bytes:
+        """The ids of the bytes of a character that is no piece."""
+        return b"".join(map(self.byte_ids.__getitem__, symbol.encode()))
+
     def merged(self, chunk: str) -> list[str]:
         """The symbols left when no neighbours form a piece any more.
 
-        The agenda holds neighbours that do, as cost, place and joint length. The
-        cheapest are merged first, the leftmost of equals; an entry whose symbols have
-        changed since no longer has their joint length.
+        The agenda holds the cost of joining each symbol to the next. The cheapest are
+        merged first, the leftmost of equals.
+        """
+        if len(chunk) > LONG_CHUNK:
+            return self.merged_long(chunk)
+        symbols, cost = [*chunk], self.cost.get
+        agenda = [cost(pair, NEVER) for pair in map(add, chunk, chunk[1:])]
+        while agenda and (lowest := min(agenda)) != NEVER:
+            k = agenda.index(lowest)
+            symbols[k] += symbols.pop(k + 1)
+            del agenda[k]
+            if k:
+                agenda[k - 1] = cost(symbols[k - 1] + symbols[k], NEVER)
+            if k < len(agenda):
+                agenda[k] = cost(symbols[k] + symbols[k + 1], NEVER)
+        return symbols
+
+    def merged_long(self, chunk: str) -> list[str]:
+        """:meth:`merged` with a heap for the agenda, whose work hardly grows faster than the chunk.
+
+        An entry is a cost, a place and a joint length; one whose symbols have changed since
+        no longer has their joint length.
         """
         end, cost = len(chunk), self.cost
         symbols = [*chunk, ""]
@@ -101,14 +135,22 @@ class PieceEncoder(dict):
 
     def encode(self, texts: list[str], checked: bool = False) -> Iterator[bytes]:
         """Little-endian unsigned 32-bit ids of whole texts; ``checked`` compares them with the library's."""
-        wanted = self.model.encode_as_numpy(texts, num_threads=1) if checked else texts
-        for text, want in zip(texts, wanted, strict=True):
-            if len(self) > CACHE_CHUNKS:
-                self.clear()
-            ids = b"".join(map(self.__getitem__, self.chunks.findall(self.model.normalize(text))))
-            if checked and ids != np.asarray(want, dtype="<u4").tobytes():
-                raise ValueError(f"the library gives other ids for {text[:200]!r}")
-            yield ids
+        if len(self) > CACHE_CHUNKS:
+            self.clear()
+        known = len(self)
+        found = [b"".join(map(self.__getitem__, self.chunks.findall(self.model.normalize(text)))) for text in texts]
+        if checked:
+            self.check(list(islice(self, known, None)))
+        return iter(found)
+
+    def check(self, chunks: list[str]) -> None:
+        """Encode chunks by the library, many in one text with a line break before each, and compare the ids."""
+        line_break = self["\n"]
+        for group in batched(chunks, 200):
+            text = "".join(["\n" + chunk for chunk in group])
+            wanted = self.model.encode_as_numpy(text).astype("<u4").tobytes()
+            if wanted != self[SPACE] + line_break + line_break.join(map(self.__getitem__, group)):
+                raise ValueError(f"the library gives other ids for one of {group}")
 
     def decode(self, ids: list[int]) -> str:
         """The text of some ids, without the space put before every text."""
@@ -148,8 +190,8 @@ def encode_pieces(docs: DataFrame, model: str, checked: bool = True) -> DataFram
     """The ids of every whole text: ``doc_id``, ``ids``.
 
     ``model`` is the path of a SentencePiece model of type BPE with byte fallback, the
-    same on all machines. With ``checked``, each Arrow batch is encoded by the library
-    too, and the job fails at a text whose ids differ. A NULL or empty text has no ids.
+    same on all machines. With ``checked``, the chunks of text that are new in an Arrow batch
+    are encoded by the library too, and the job fails where the ids differ. A NULL or empty text has no ids.
     Every row gives one row, repeated rows and missing ids included; other columns are
     ignored, and an empty table gives an empty result.
     """

@@ -39,9 +39,18 @@ def test_any_ids_decode_like_the_library(model):
         assert encoder.decode(ids) == encoder.model.decode(ids)
 
 
-def test_a_differing_text_stops_a_checked_run(model):
+def test_a_differing_chunk_stops_a_checked_run(model):
     encoder = PieceEncoder(model)
-    encoder["▁wrong"] = b"\0\0\0\0"
-    assert list(encoder.encode(["wrong"])) == [b"\0\0\0\0"]
-    with pytest.raises(ValueError, match="wrong"):
-        list(encoder.encode(["wrong"], checked=True))
+    assert len(list(encoder.encode(["right and wrong", " ", ""], checked=True))) == 3
+    merged = encoder.merged
+    encoder.merged = lambda chunk: [*chunk] if chunk == "▁amiss" else merged(chunk)
+    assert list(encoder.encode(["right and wrong"], checked=True))
+    with pytest.raises(ValueError, match="amiss"):
+        list(encoder.encode(["right amiss"], checked=True))
+
+
+def test_long_chunks_merge_like_short_ones(model):
+    encoder, rng = PieceEncoder(model), random.Random(7)
+    for _ in range(500):
+        chunk = "".join(rng.choices("▁thein", k=rng.randrange(1, 90)))
+        assert encoder.merged(chunk) == encoder.merged_long(chunk)
