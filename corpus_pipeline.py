@@ -1,4 +1,7 @@
-"""From raw documents to packed training sequences, one written table after another."""
+"""From raw documents to packed training sequences, one written table after another.
+
+The documents that a stage takes come straight from Parquet files.
+"""
 
 from __future__ import annotations
 
@@ -21,13 +24,13 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
     session(spark)
-    return drop_copies(docs)
+    return drop_copies(docs, stored=True)
 
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group connected by sharing 80 % of their runs of five words."""
     session(spark)
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, stored=True)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

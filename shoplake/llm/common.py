@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake.session import checkpoint_root, prepare
@@ -37,13 +37,23 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-#: Column that tells rows apart where ids are missing or repeated.
-ROW = "_row"
+def keyed(df: DataFrame, stored: bool = False) -> tuple[DataFrame, str]:
+    """The table with a key for every row, in a column of a new name, which is returned too.
 
-
-def keyed(df: DataFrame) -> DataFrame:
-    """The table written once with a key for every row in column ``ROW``."""
-    return staged(df.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+    The table is written once, so that the keys stay. With ``stored`` it comes straight from
+    Parquet files; then a row's file and place in it are its key, and nothing is written.
+    """
+    name = "_row"
+    while name in df.columns:
+        name += "_"
+    if not stored:
+        return staged(df.withColumn(name, F.monotonically_increasing_id()), "rows"), name
+    path = name + "file"
+    files = df.select(F.col("_metadata.file_path").alias(path)).distinct()
+    files = staged(files.select(path, F.row_number().over(Window.orderBy(path)).alias(name)), "files")
+    placed = df.select("*", F.col("_metadata.file_path").alias(path), F.col("_metadata.row_index").alias(name + "at"))
+    key = F.shiftleft(F.col(name).cast("long"), 40) + F.col(name + "at")
+    return placed.join(files, path).select(*df.columns, key.alias(name)), name
 
 
 def lower_ascii(text: Column) -> Column:

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm.common import ROW, keyed, lower_ascii, session, staged
+from shoplake.llm.common import keyed, lower_ascii, session, staged
 
 
 def group_copies(
@@ -25,7 +25,7 @@ def group_copies(
     greatest text of a group show whether all its bytes agree. Where they do not, two
     texts share a digest, and the rows of such digests are grouped by the text itself.
     Every input row gives one row, repeated rows and ids included; an empty table
-    gives an empty result. Other columns are ignored.
+    gives an empty result. ``kept`` is NULL where an id is missing. Other columns are ignored.
     """
     norm = docs.select("doc_id", lower_ascii(F.col(text)).alias("text"))
     norm = norm.select("*", digest(F.col("text")).alias("digest"))
@@ -46,20 +46,21 @@ def group_copies(
     return out.unionByName(rest.select("*", F.sha2("text", 256).alias("text_sha256")).join(exact, "text").select(*columns))
 
 
-def drop_copies(docs: DataFrame, keep: Callable[[Column], Column] = F.min) -> DataFrame:
+def drop_copies(docs: DataFrame, keep: Callable[[Column], Column] = F.min, stored: bool = False) -> DataFrame:
     """One document of each group of equal texts, with all its columns.
 
     ``keep`` picks it by id. Where several rows have that id one of them stays, and a row
-    without an id stays only if no other of its group has one.
+    without an id stays only if no other of its group has one. ``stored`` says that ``docs``
+    comes straight from Parquet files, which saves writing it once more.
     """
-    rows = keyed(docs)
+    rows, key = keyed(docs, stored)
 
     def keep_row(row: Column) -> Column:
         return F.coalesce(keep(F.when(row["doc_id"].isNotNull(), row)), keep(row))
 
-    named = rows.select(F.struct("doc_id", ROW).alias("doc_id"), "text")
-    kept = group_copies(named, keep=keep_row).where("kept").select(F.col("doc_id")[ROW].alias(ROW))
-    return rows.join(kept, ROW, "left_semi").select(docs.columns)
+    named = rows.select(F.struct("doc_id", key).alias("doc_id"), "text")
+    kept = group_copies(named, keep=keep_row).where("kept").select(F.col("doc_id")[key].alias(key))
+    return rows.join(kept, key, "left_semi").select(docs.columns)
 
 
 def document_copies(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm.common import ROW, having, keyed, session, staged
+from shoplake.llm.common import having, keyed, session, staged
 from shoplake.llm.components import components
 from shoplake.llm.text import pieces, shingle_set
 
@@ -163,7 +163,8 @@ def _search(rows: DataFrame, percent: int) -> DataFrame:
     """Links ``a``, ``b`` among the rows of each ``block`` and ``part``; ``asks`` marks the queries."""
 
     def search(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values("asks", ascending=False).drop_duplicates("doc_id")
+        frame["digest"] = [hash(found.tobytes()) for found in frame["shingles"]]  # an id may have several texts
+        frame = frame.sort_values("asks", ascending=False).drop_duplicates(["doc_id", "digest"])
         ids = frame["doc_id"].to_numpy()
         links = overlap_links(list(frame["shingles"]), np.flatnonzero(frame["asks"]).tolist(), percent)
         return pd.DataFrame([(ids[a], ids[b]) for a, b in links], columns=["a", "b"], dtype="int64")
@@ -230,22 +231,23 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     )
 
 
-def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, stored: bool = False) -> DataFrame:
     """The document with the least id of each group, with all its columns.
 
     Every row counts as a document of its own. Of rows that share the least id one stays,
-    and a row without an id stays only if no other of its group has one.
+    and a row without an id stays only if no other of its group has one. ``stored`` says that
+    ``docs`` comes straight from Parquet files, which saves writing it once more.
     """
-    rows = keyed(docs)
-    groups = near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text"), width, percent)
-    groups = staged(groups.select(F.col("doc_id").alias(ROW), "component_id"), "groups")
+    rows, key = keyed(docs, stored)
+    groups = near_duplicates(rows.select(F.col(key).alias("doc_id"), "text"), width, percent)
+    groups = staged(groups.select(F.col("doc_id").alias(key), "component_id"), "groups")
     # only groups of several rows have a choice
-    several = staged(groups.where(f"{ROW} != component_id").select("component_id").distinct(), "several")
-    members = having(groups, several, "component_id").join(rows.select(ROW, "doc_id"), ROW)
-    least = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))[ROW]
-    kept = members.groupBy("component_id").agg(least.alias(ROW)).select(ROW)
-    single = groups.join(several, "component_id", "left_anti").select(ROW)
-    return having(rows, staged(single.unionByName(kept), "kept"), ROW).select(docs.columns)
+    several = staged(groups.where(F.col(key) != F.col("component_id")).select("component_id").distinct(), "several")
+    members = having(groups, several, "component_id").join(rows.select(key, "doc_id"), key)
+    least = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", key))[key]
+    kept = members.groupBy("component_id").agg(least.alias(key)).select(key)
+    single = groups.join(several, "component_id", "left_anti").select(key)
+    return having(rows, staged(single.unionByName(kept), "kept"), key).select(docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -77,6 +77,7 @@ class WordEncoder(dict):
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.model = self.tokenizer.model
+        self.special = [token.content.lower() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.letters = [letter for _, letter in sorted(byte_letters().items())]
 
     def __missing__(self, word: str) -> bytes:
@@ -102,7 +103,9 @@ class WordEncoder(dict):
                 self.clear()
             text = text or ""
             if text.isascii():
-                text = text.lower()
+                lower = text.lower()
+                # special tokens count only as written, so texts that may hold them keep their case
+                text = text if any(map(lower.__contains__, self.special)) else lower
             words = re.findall(f"[^{SPACE}]+", text) if self.CONTROLS.search(text) else text.split()
             yield b"".join(map(self.__getitem__, words))
 

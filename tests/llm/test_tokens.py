@@ -17,7 +17,7 @@ from shoplake.llm.tokens import rank_encoder, tokenizer_file
 TEXTS = [
     None, "", " ", "  a  b\n\n  c \n", "it's we'll'll I'D 12 34x", "aaaaaaaaaaa aaa aaaa", "x<|endoftext|>y <|endoftext|>  z",
     "\x1ca\x1cb ,\x1c,", "é́ é ,́ ﬁ Ǆ İI ΑΣ ς", "​日本語 한국어 👩‍👩‍👧", "\xa0\xa0 a\x85b", "'s 's don't,", "a\x01b \x01 c", "a　b",
-    "foo,bar. Foo, FOO! x²,", "word " * 5000, "q" * 3000,
+    "<|ENDOFTEXT|>", "a <|EndOfText|>b C", "A <|endoftext|>B <|startoftext|>", "foo,bar. Foo, FOO! x²,", "word " * 5000, "q" * 3000,
 ]
 
 
