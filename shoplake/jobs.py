@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from shoplake.operators import (
     ads,
     catalog,
+    communities,
     controls,
     customers,
     estimates,
@@ -32,6 +33,8 @@ from shoplake.operators import (
     planning,
     quality,
     sales,
+    shifts,
+    timelines,
 )
 from shoplake.plans import pipeline
 from shoplake.plans.models import Models
@@ -45,7 +48,7 @@ from shoplake.sources.raw import (
     read_feed,
     read_table,
 )
-from shoplake.sources.tables import publish_appended, replace_table, scan_table
+from shoplake.sources.tables import publish_appended, replace_table, scan_table, store_table
 from shoplake.streaming import checks as check_streams
 from shoplake.streaming import feed as feed_streams
 
@@ -427,6 +430,32 @@ def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return planning.customer_lifetime_value(models(spark, data_dir).customer_order_pairs)
 
 
+def customer_return_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timelines.customer_return_intervals(models(spark, data_dir).customer_order_pairs)
+
+
+def customer_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store when customers' addresses changed, and every order with the address valid at its time."""
+    lay = layout(spark, data_dir)
+    periods, orders = timelines.address_periods(models(spark, data_dir).customer_order_pairs)
+    orders, _ = store_table(orders, lay.root, lay.marts, "order_addresses")
+    history = timelines.customer_address_history(periods, orders)
+    return store_table(history, lay.root, lay.marts, "customer_addresses")[0]
+
+
+def seller_onboarding_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = models(spark, data_dir)
+    return timelines.seller_onboarding_curve(m.stg_order_items, m.stg_orders)
+
+
+def product_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return communities.product_communities(products_bought_together(spark, data_dir))
+
+
+def ad_spend_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shifts.ad_spend_response(daily_return_on_ad_spend(spark, data_dir))
+
+
 def fulfilment_stage_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return planning.fulfilment_stage_times(models(spark, data_dir).stg_orders)
 
@@ -455,15 +484,23 @@ def monthly_business_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # Controls on what arrives.
 
 
-def monitor_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the daily volume of each source, and an alert for each silent one."""
-    lay, m = layout(spark, data_dir), models(spark, data_dir)
-    volumes = controls.source_volumes({
+def _source_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = models(spark, data_dir)
+    return controls.source_volumes({
         "store_orders": m.stg_orders.select(F.to_date("purchased_at")),
         "marketplace_orders": m.stg_marketplace_orders.select("order_date"),
         "ad_spend": m.stg_ad_spend.select("spend_date"),
     })
-    replace_table(volumes, lay.root, lay.monitoring, "source_volumes")
+
+
+def source_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shifts.source_level_shifts(_source_volumes(spark, data_dir))
+
+
+def monitor_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the daily volume of each source, and an alert for each silent one."""
+    lay = layout(spark, data_dir)
+    replace_table(_source_volumes(spark, data_dir), lay.root, lay.monitoring, "source_volumes")
     stored = scan_table(spark, lay.root, lay.monitoring, "source_volumes")
     replace_table(controls.silent_sources(stored), lay.root, lay.monitoring, "source_alerts")
     return stored
