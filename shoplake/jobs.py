@@ -51,6 +51,7 @@ from shoplake.sources.raw import (
 from shoplake.sources.tables import publish_appended, replace_table, scan_table, store_table
 from shoplake.streaming import checks as check_streams
 from shoplake.streaming import feed as feed_streams
+from shoplake.streaming import returns as return_streams
 
 
 def models(spark: SparkSession, data_dir: str) -> Models:
@@ -693,3 +694,27 @@ def stream_check_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     query.awaitTermination()
     return check_streams.current_alerts(spark, alerts)
+
+
+def stream_missed_check_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    lay = layout(spark, data_dir)
+    query = check_streams.missed_runs_stream(
+        feed_streams.read_check_results_stream(spark, f"{data_dir.rstrip('/')}/check_results.parquet"),
+        read_table(spark, data_dir, "check_runs"),
+        f"{lay.root}/{lay.monitoring}.db/streamed_run_times",
+        lay.root, lay.monitoring, "missed_runs",
+        checkpoint_folder(spark, "stream_missed_check_runs", data_dir),
+    )
+    query.awaitTermination()
+    return scan_table(spark, lay.root, lay.monitoring, "missed_runs").drop("raised_in")
+
+
+def stream_return_on_ad_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    lay = layout(spark, data_dir)
+    paths = {name: f"{data_dir.rstrip('/')}/{name}.parquet" for name in return_streams.SOURCES}
+    store = return_streams.ReturnStore(lay.root, lay.marts)
+    query = return_streams.return_on_ad_spend_stream(
+        return_streams.read_sources_stream(spark, paths), store, checkpoint_folder(spark, "stream_return_on_ad_spend", data_dir)
+    )
+    query.awaitTermination()
+    return scan_table(spark, lay.root, lay.marts, store.name)

@@ -94,3 +94,25 @@ def check_run_freshness(results: DataFrame, runs: DataFrame) -> DataFrame:
         "run_id", "target", "trigger", "run_at", F.col("previous.run_id").alias("previous_run_id"),
         hours_between("run_at", "previous.run_at").alias("gap_hours"), F.when(is_due, missed).cast("bigint").alias("missed_days"),
     )
+
+
+def missed_runs(times: DataFrame, runs: DataFrame) -> DataFrame:
+    """One row per target and day without its scheduled run, after the first such run.
+
+    ``times`` has the ``run_at`` of each ``run_id``. A target that has stopped misses every
+    day up to the latest run of any target.
+    """
+    latest = times.agg(F.to_date(F.max("run_at"))).scalar()
+    due = runs.where((F.col("trigger") == "scheduled") & F.col("target").isNotNull()).select("run_id", "target")
+    placed = times.where(F.col("run_at").isNotNull()).join(due, "run_id")
+    days = placed.groupBy("target", F.to_date("run_at").alias("day")).agg(F.max(F.struct("run_at", "run_id")).alias("last"))
+    following = F.lead("day").over(Window.partitionBy("target").orderBy("day"))
+    gaps = days.select("*", (F.date_diff(F.coalesce(following, F.date_add(latest, 1)), "day") - 1).alias("missed"))
+    silent = gaps.where("missed > 0").select("*", F.explode(F.sequence(F.lit(1), F.col("missed"))).alias("silent"))
+    return silent.select(
+        "target",
+        F.date_add("day", F.col("silent")).alias("missed_date"),
+        F.col("last.run_id").alias("last_run_id"),
+        F.col("last.run_at").alias("last_run_at"),
+        F.col("silent").cast("bigint").alias("days_silent"),
+    )

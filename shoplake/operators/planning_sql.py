@@ -197,3 +197,8 @@ SELECT r.run_id, r.target, r.trigger, r.run_at, p.previous_run_id,
     ELSE (SELECT max(run_at)::DATE FROM runs) - day END AS missed_days
 FROM runs r LEFT JOIN placed p ON r.run_id = p.run_id LEFT JOIN due d ON r.run_id = d.run_id
 """
+
+MISSED_CHECK_RUNS_SQL = f"""
+SELECT target, (run_at::DATE + silent)::DATE AS missed_date, run_id AS last_run_id, run_at AS last_run_at, silent::BIGINT AS days_silent
+FROM (SELECT *, unnest(range(1, missed_days + 1))::INTEGER AS silent FROM ({CHECK_RUN_FRESHNESS_SQL}) f WHERE missed_days > 0)
+"""

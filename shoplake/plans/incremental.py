@@ -1,32 +1,44 @@
 """Incremental maintenance of the customer dimension.
 
 Orders, order lines, payments and customers arrive in batches. Each batch is
-landed in a store folder named after its batch id, so applying a batch again
-rewrites the same rows instead of adding them twice. The dimension is then
-updated by recomputing only the customers the batch touched:
+landed in folders named after its batch id, so applying a batch again rewrites
+the same rows instead of adding them twice. The dimension is then updated by
+recomputing only the customers the batch touched:
 
 * customers whose rows arrived in the batch;
 * customers of orders that arrived in the batch;
 * customers of orders that gained order lines in the batch.
 
 Their rows are rebuilt from everything landed so far, with the same model code
-as the full build, and merged into the stored dimension: untouched rows are
-kept, touched rows are replaced. Since every dimension column depends only on
-a customer's own pairs, the result equals a full rebuild whatever the batch
-boundaries.
+as the full build. Since every dimension column depends only on a customer's
+own pairs, the result equals a full rebuild whatever the batch boundaries.
+
+Every table lies in buckets of the key it is looked up by, and one that is looked
+up by two keys is landed twice. So a batch reads only the buckets that hold its own
+orders and customers, and rewrites only the dimension buckets of touched customers.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.operators import marts, orders, staging
-from shoplake.sources.tables import replace_table, scan_table, table_exists
+from shoplake.session import checkpoint_root
+from shoplake.sources.raw import STORE_COLUMNS
+from shoplake.sources.tables import replace_buckets, scan_buckets
 
 BASE_TABLES = ["store_orders", "store_customers", "store_order_items", "store_payments"]
+# The keys by which each table is looked up.
+LOOKUPS = {
+    "store_orders": ["order_id", "customer_id"],
+    "store_customers": ["customer_id", "customer_unique_id"],
+    "store_order_items": ["order_id"],
+    "store_payments": ["order_id"],
+}
 DIMENSION_SCHEMA = (
     "customer_unique_id string, order_count bigint, first_order_at timestamp, last_order_at timestamp, "
     "total_items_spent decimal(38,9), last_city string, last_state string, is_repeat_customer boolean"
@@ -35,71 +47,90 @@ DIMENSION_SCHEMA = (
 
 @dataclass(frozen=True)
 class CustomerDimensionStore:
-    """Where landed batches and the maintained dimension live."""
+    """Where landed batches and the maintained dimension live.
+
+    The number of ``buckets`` is fixed for the life of a store. More of them make a
+    small batch touch less data.
+    """
 
     root: str
     database: str = "incremental"
     name: str = "dim_customers"
+    buckets: int = 16
+
+    def bucket(self, key: str) -> Column:
+        return F.pmod(F.hash(key), F.lit(self.buckets))
+
+    def folder(self, table: str, key: str) -> str:
+        return f"{self.root.rstrip('/')}/landed/{table}_by_{key}"
+
+    def land(self, batch_id: int, batch: dict[str, DataFrame]) -> None:
+        """Write every table of a batch, one copy for each key; a few at a time."""
+
+        def write(table: str, key: str) -> None:
+            placed = batch[table].select(*STORE_COLUMNS[table], self.bucket(key).alias("bucket")).repartition("bucket")
+            placed.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.folder(table, key)}/batch_id={batch_id}")
+
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            for done in [pool.submit(write, table, key) for table, keys in LOOKUPS.items() for key in keys]:
+                done.result()
+
+    def touched(self, keys: DataFrame, key: str) -> list[int]:
+        """The buckets that hold some keys: at most ``buckets`` numbers."""
+        return [row[0] for row in keys.select(self.bucket(key)).distinct().collect()]
 
-    def batch_folder(self, table: str, batch_id: int) -> str:
-        return f"{self.root.rstrip('/')}/landed/{table}/batch_id={batch_id}"
-
-    def landed(self, spark: SparkSession, table: str) -> DataFrame:
-        return spark.read.parquet(f"{self.root.rstrip('/')}/landed/{table}").drop("batch_id")
-
-    def dimension(self, spark: SparkSession) -> DataFrame:
-        if not table_exists(spark, self.root, self.database, self.name):
-            return spark.createDataFrame([], DIMENSION_SCHEMA)
-        return scan_table(spark, self.root, self.database, self.name)
-
-
-def touched_customers(
-    batch: dict[str, DataFrame], all_customers: DataFrame, all_orders: DataFrame
-) -> DataFrame:
-    """Distinct customer_unique_ids whose customer-order pairs a batch changed."""
-    direct = batch["store_customers"].select("customer_unique_id")
-    order_ids = batch["store_order_items"].select("order_id").where(F.col("order_id").isNotNull())
-    line_orders = all_orders.join(order_ids.distinct(), "order_id", "left_semi").select("customer_id")
-    customer_ids = batch["store_orders"].select("customer_id").unionByName(line_orders)
-    customer_ids = customer_ids.where(F.col("customer_id").isNotNull()).distinct()
-    via_orders = all_customers.join(customer_ids, "customer_id", "left_semi").select("customer_unique_id")
-    return direct.unionByName(via_orders).where(F.col("customer_unique_id").isNotNull()).distinct()
-
-
-def rebuild_customers(
-    touched: DataFrame, all_customers: DataFrame, all_orders: DataFrame,
-    all_items: DataFrame, all_payments: DataFrame,
-) -> DataFrame:
-    """Dimension rows of the touched customers, from everything landed so far."""
-    customers = all_customers.join(touched, "customer_unique_id", "left_semi")
-    customer_ids = customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
-    their_orders = all_orders.join(customer_ids, "customer_id", "left_semi")
-    order_ids = their_orders.select("order_id").where(F.col("order_id").isNotNull()).distinct()
-    items = all_items.join(order_ids, "order_id", "left_semi")
-    payments = all_payments.join(order_ids, "order_id", "left_semi")
+    def lookup(self, table: str, keys: DataFrame) -> DataFrame:
+        """All landed rows with one of the ``keys``, read from the buckets that can hold them."""
+        key = keys.columns[0]
+        schema = ", ".join(f"{column} string" for column in STORE_COLUMNS[table])
+        landed = keys.sparkSession.read.schema(f"{schema}, batch_id int, bucket int").parquet(self.folder(table, key))
+        near = landed.where(F.col("bucket").isin(self.touched(keys, key))).drop("batch_id", "bucket")
+        return near.join(keys, key, "left_semi")
+
+    def dimension(self, spark: SparkSession, buckets: list[int] | None = None) -> DataFrame:
+        """The whole dimension, or some of its buckets."""
+        return scan_buckets(spark, self.root, self.database, self.name, DIMENSION_SCHEMA, buckets)
+
+
+def _keys(rows: DataFrame, key: str) -> DataFrame:
+    """The distinct non-NULL values of a key, worked out once for all that look them up."""
+    return rows.select(key).where(F.col(key).isNotNull()).distinct().checkpoint()
+
+
+def touched_customers(store: CustomerDimensionStore, batch: dict[str, DataFrame]) -> DataFrame:
+    """Distinct customer_unique_ids whose customer-order pairs a landed batch changed."""
+    of_lines = store.lookup("store_orders", _keys(batch["store_order_items"], "order_id"))
+    customer_ids = _keys(batch["store_orders"].select("customer_id").unionByName(of_lines.select("customer_id")), "customer_id")
+    of_orders = store.lookup("store_customers", customer_ids)
+    people = batch["store_customers"].select("customer_unique_id").unionByName(of_orders.select("customer_unique_id"))
+    return _keys(people, "customer_unique_id")
+
+
+def rebuild_customers(store: CustomerDimensionStore, people: DataFrame) -> DataFrame:
+    """Dimension rows of the given customers, from everything landed so far."""
+    customers = store.lookup("store_customers", people)
+    their_orders = store.lookup("store_orders", _keys(customers, "customer_id"))
+    order_ids = _keys(their_orders, "order_id")
     enriched = orders.int_orders_enriched(
         staging.stg_orders(their_orders),
-        orders.int_order_items(staging.stg_order_items(items)),
-        orders.int_order_payments(staging.stg_order_payments(payments)),
+        orders.int_order_items(staging.stg_order_items(store.lookup("store_order_items", order_ids))),
+        orders.int_order_payments(staging.stg_order_payments(store.lookup("store_payments", order_ids))),
     )
     return marts.dim_customers(staging.stg_customers(customers), enriched)
 
 
-def apply_batch(store: CustomerDimensionStore, batch_id: int, batch: dict[str, DataFrame]) -> int:
-    """Land one batch of raw store rows and merge its customers into the
-    stored dimension. Returns the dimension's row count after the merge.
+def apply_batch(store: CustomerDimensionStore, batch_id: int, batch: dict[str, DataFrame]) -> None:
+    """Land one batch of raw store rows and merge its customers into the stored dimension.
 
     ``batch`` maps each of ``BASE_TABLES`` to that batch's raw text rows.
     Applying the same batch again leaves the dimension unchanged.
     """
     spark = batch["store_orders"].sparkSession
-    for table in BASE_TABLES:
-        batch[table].write.mode("overwrite").parquet(store.batch_folder(table, batch_id))
-    landed = {t: store.landed(spark, t) for t in BASE_TABLES}
-    touched = touched_customers(batch, landed["store_customers"], landed["store_orders"])
-    rebuilt = rebuild_customers(
-        touched, landed["store_customers"], landed["store_orders"],
-        landed["store_order_items"], landed["store_payments"],
-    )
-    kept = store.dimension(spark).join(touched, "customer_unique_id", "left_anti")
-    return replace_table(kept.unionByName(rebuilt), store.root, store.database, store.name)
+    checkpoint_root(spark)  # set where the session names none
+    store.land(batch_id, batch)
+    people = touched_customers(store, batch)
+    buckets = store.touched(people, "customer_unique_id")
+    if buckets:
+        kept = store.dimension(spark, buckets).join(people, "customer_unique_id", "left_anti")
+        merged = kept.unionByName(rebuild_customers(store, people))
+        replace_buckets(merged.withColumn("bucket", store.bucket("customer_unique_id")), store.root, store.database, store.name)

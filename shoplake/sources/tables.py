@@ -85,6 +85,13 @@ def _register(spark: SparkSession, database: str, name: str, path: str, schema:
         spark.catalog.createTable(f"{database}.{name}", path, "parquet", schema)
 
 
+def _commit(spark: SparkSession, folder: str, load: str) -> None:
+    loads = _loads(spark, folder)
+    number = int(loads[-1].split("-")[0]) + 1 if loads else 1
+    fs, marker = _fs(spark, f"{folder}/{COMMITS}/{number:012d}-{load}")
+    fs.create(marker).close()
+
+
 def store_table(df: DataFrame, root: str, database: str, name: str) -> tuple[DataFrame, int]:
     """Replace a table with ``df``; returns this very load as stored, and its number of rows.
 
@@ -95,10 +102,7 @@ def store_table(df: DataFrame, root: str, database: str, name: str) -> tuple[Dat
     observation = Observation(f"rows_{load}")
     df.observe(observation, F.count(F.lit(1)).alias("rows")).write.parquet(f"{folder}/load-{load}")
     with _catalog:
-        loads = _loads(spark, folder)
-        number = int(loads[-1].split("-")[0]) + 1 if loads else 1
-        fs, marker = _fs(spark, f"{folder}/{COMMITS}/{number:012d}-{load}")
-        fs.create(marker).close()
+        _commit(spark, folder, load)
         _register(spark, database, name, live_path(spark, folder))
     return spark.read.parquet(f"{folder}/load-{load}"), int(observation.get["rows"])
 
@@ -123,6 +127,28 @@ def store_tables(
         return {name: future.result() for name, future in futures.items()}
 
 
+def replace_buckets(df: DataFrame, root: str, database: str, name: str) -> None:
+    """Replace only those buckets of a table that ``df`` has in its column ``bucket``.
+
+    They are committed together, so readers see either all of them replaced or none.
+    """
+    folder, load = table_folder(root, database, name), uuid.uuid4().hex
+    df.repartition("bucket").write.partitionBy("bucket").parquet(f"{folder}/load-{load}")
+    _commit(df.sparkSession, folder, load)
+
+
+def scan_buckets(
+    spark: SparkSession, root: str, database: str, name: str, schema: str, buckets: list[int] | None = None
+) -> DataFrame:
+    """The latest version of each bucket, or of the given ``buckets`` only; empty if there is none."""
+    folder, live = table_folder(root, database, name), {}
+    for load in _loads(spark, folder):
+        fs, pattern = _fs(spark, f"{_load_path(folder, load)}/bucket=*")
+        live |= {int(found.getPath().getName().split("=")[1]): found.getPath().toString() for found in fs.globStatus(pattern) or []}
+    paths = [path for bucket, path in sorted(live.items()) if buckets is None or bucket in buckets]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
 def publish_appended(spark: SparkSession, database: str, name: str, path: str, schema: StructType) -> None:
     """Show the Parquet folder that a stream appends to under a table's name.
 

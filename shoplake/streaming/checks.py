@@ -1,4 +1,4 @@
-"""Streaming alerts over check results as they are written.
+"""Streaming alerts over check results as they are written: failing runs and missed runs.
 
 Check results of one run may arrive in several micro-batches, or twice. Both
 the results and the alerts are stored in buckets of run ids. A micro-batch
@@ -19,8 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shoplake.functions.columns import safe_timestamp
+from shoplake.operators.controls import missed_runs
 from shoplake.operators.monitor import alert_message, distinct_results, run_summary
 from shoplake.session import exists
+from shoplake.sources.tables import replace_table, scan_table, table_exists
 from shoplake.streaming.feed import RUN_AVAILABLE
 
 BUCKETS = 256
@@ -62,3 +65,36 @@ def current_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
     if not exists(spark, alerts_path):
         return spark.createDataFrame([], ALERT_SCHEMA)
     return spark.read.schema(ALERT_SCHEMA).parquet(alerts_path).select("run_id", "headline", "count_line", "failure_lines", "message")
+
+
+def missed_runs_batch(runs: DataFrame, rows_path: str, root: str, database: str, name: str):
+    """The ``foreachBatch`` function that keeps one alert per missed day.
+
+    Only the time of each run is stored, under the micro-batch's number, and the missed days
+    follow from all stored runs. So a run that arrives late takes its alert back. An alert
+    keeps the number of the micro-batch that raised it (``raised_in``); whoever sends alerts
+    sends those of each number once.
+    """
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        times = batch.where("run_id is not null").groupBy("run_id").agg(F.min(F.expr(safe_timestamp("generated_at"))).alias("run_at"))
+        times.write.mode("overwrite").parquet(f"{rows_path.rstrip('/')}/batch_id={batch_id}")
+        stored = spark.read.schema("run_id bigint, run_at timestamp").parquet(rows_path)
+        missed = missed_runs(stored.groupBy("run_id").agg(F.min("run_at").alias("run_at")), runs)
+        raised = F.lit(batch_id).cast("bigint")
+        if table_exists(spark, root, database, name):
+            known = scan_table(spark, root, database, name).select("target", "missed_date", "raised_in")
+            missed, raised = missed.join(known, ["target", "missed_date"], "left"), F.coalesce("raised_in", raised)
+        replace_table(missed.withColumn("raised_in", raised), root, database, name)
+
+    return apply
+
+
+def missed_runs_stream(
+    results: DataFrame, runs: DataFrame, rows_path: str, root: str, database: str, name: str, checkpoint: str,
+    trigger: Mapping[str, object] | None = None,
+) -> StreamingQuery:
+    """Watch a stream of check results and keep an alert for every day without its scheduled run."""
+    writer = results.writeStream.option("checkpointLocation", checkpoint).trigger(**(trigger or RUN_AVAILABLE))
+    return writer.foreachBatch(missed_runs_batch(runs, rows_path, root, database, name)).start()

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from shoplake import jobs
 from shoplake.operators import monitor
 from shoplake.operators.marts import MARKETPLACE_CHANNEL
-from shoplake.sources.raw import read_feed, unwrap_feed
+from shoplake.sources.raw import read_feed, read_table, unwrap_feed
+from shoplake.sources.tables import scan_table
 from shoplake.streaming import checks as check_streams
 from shoplake.streaming import feed as feed_streams
+from shoplake.streaming import returns as return_streams
 
 
 def _land_pages(feed, folder, lo, hi):
@@ -121,3 +123,47 @@ def test_watermarked_sales_emit_each_day_once_and_never_exceed_batch(spark, smal
     for r in got.collect():
         # Orders later than the watermark are dropped, never added.
         assert r.sales_date in batch and r.orders <= batch[r.sales_date]
+
+
+def _split(df, folder, parts):
+    """Write a table as ``parts`` files that differ in when they arrive; returns a function that adds the next."""
+    halves = df.withColumn("part", F.monotonically_increasing_id() % parts).persist()
+
+    def land(part):
+        halves.where(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(folder)
+
+    return land
+
+
+def test_return_on_ad_spend_does_not_depend_on_the_order_of_arrival(spark, small_dir, tmp_path):
+    paths = {name: str(tmp_path / name) for name in return_streams.SOURCES}
+    land = {name: _split(read_table(spark, small_dir, name), paths[name], 2) for name in paths}
+    arrivals = [("store_order_items", 0), ("ad_spend", 0)], [("store_orders", 0), ("store_orders", 1)], [
+        ("marketplace_feed", 1), ("store_order_items", 1), ("ad_spend", 1), ("marketplace_feed", 0)
+    ]
+    for name in paths:  # a stream needs a folder to watch
+        read_table(spark, small_dir, name).limit(0).write.parquet(paths[name])
+    store = return_streams.ReturnStore(str(tmp_path / "tables"), "marts")
+    for arriving in arrivals:  # each time as after a stop
+        for name, part in arriving:
+            land[name](part)
+        rows = return_streams.read_sources_stream(spark, paths, max_files_per_trigger=1)
+        return_streams.return_on_ad_spend_stream(rows, store, str(tmp_path / "progress")).awaitTermination()
+    got = scan_table(spark, store.root, store.database, store.name)
+    assert _as_counter(got, got.columns) == _as_counter(jobs.daily_return_on_ad_spend(spark, small_dir), got.columns)
+
+
+def test_missed_runs_are_alerted_once_and_taken_back(spark, tmp_path):
+    # made-up runs of one deployment; the run of the third arrives late
+    runs = spark.createDataFrame([(k, "scheduled", "prod") for k in range(1, 6)] + [(9, "manual", "prod")], "run_id long, trigger string, target string")
+    arrivals = [[(1, 1), (1, 1), (2, 2), (4, 5)], [(9, 6), (3, 3)], [(9, 6)]]
+    columns = "run_id long, generated_at string"
+    raised = []
+    for number, arriving in enumerate([*arrivals, arrivals[-1]]):
+        batch = spark.createDataFrame([(run, f"2018-09-0{day}T06:00:00Z") for run, day in arriving], columns)
+        apply = check_streams.missed_runs_batch(runs, str(tmp_path / "times"), str(tmp_path), "monitoring", "missed_runs")
+        apply(batch, min(number, 2))  # the last one is repeated after a restart
+        found = scan_table(spark, str(tmp_path), "monitoring", "missed_runs").collect()
+        raised.append(sorted((r.missed_date.day, r.last_run_id, r.days_silent, r.raised_in) for r in found))
+    assert raised[0] == [(3, 2, 1, 0), (4, 2, 2, 0)]
+    assert raised[1:] == [[(4, 3, 1, 0), (6, 4, 1, 1)]] * 3
