@@ -1,11 +1,18 @@
-"""License notices in documents, found by their words and measured by conditional compression."""
+"""License notices in documents, found by conditional compression.
+
+A passage that may hold a notice is compressed with each known wording at hand. The
+wording that saves most bytes wins if it agrees with the passage word by word: in most
+words, and in every word that names a license or its version.
+"""
 
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from difflib import SequenceMatcher
+from itertools import pairwise
 
 import pyarrow as pa
 import zstandard
@@ -81,6 +88,7 @@ NOTICES = {
     " was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
     "EPL-2.0-header": "This program and the accompanying materials are made available under the terms of the Eclipse Public"
     " License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0",
+    "EPL-2.0": "Licensed under the Eclipse Public License, version 2.0.",
     "BSL-1.0": "Distributed under the Boost Software License, Version 1.0.",
     "Zlib-full": "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held"
     " liable for any damages arising from the use of this software. Permission is granted to anyone to use this software for any"
@@ -111,7 +119,24 @@ for _id, _name in (
     NOTICES[f"CC-{_id}-4.0"] = f"Licensed under CC {_id} 4.0."
     NOTICES[f"CC-{_id}-4.0-header"] = f"This work is licensed under a Creative Commons {_name} 4.0 International License."
 
+for _id in (
+    "Apache-2.0 MIT ISC BSD-2-Clause BSD-3-Clause MPL-2.0 EPL-2.0 BSL-1.0 Zlib Unlicense CC0-1.0 GPL-2.0 GPL-3.0 LGPL-2.1 LGPL-3.0"
+    " AGPL-3.0 CC-BY-4.0 CC-BY-SA-4.0 CC-BY-NC-4.0 CC-BY-ND-4.0 CC-BY-NC-SA-4.0 CC-BY-NC-ND-4.0"
+).split():
+    for _form in ("", "-only", "-or-later") if "GPL" in _id else ("",):
+        NOTICES[f"{_id}{_form}-tag"] = f"SPDX-License-Identifier: {_id}{_form}"
+#: What the names of wordings add to the license.
+_FORM = re.compile("(-only|-or-later)?-(header|title|text|full|short|terms|tag)$")
+
 _WORD = re.compile(r"[A-Za-z0-9]+(?:[.-][A-Za-z0-9]+)*")
+_NUMBER = re.compile(r"v?([0-9]+(?:\.[0-9]+)*?)(?:\.0)?")
+#: Words that name a license, and words after which a number is its version.
+_NAMES = frozenset(
+    "mit apache gnu gpl lgpl agpl general lesser library affero mozilla mpl eclipse epl boost bsd bsd-style isc zlib cc cc0"
+    " commons attribution attribution-sharealike attribution-noncommercial attribution-noderivatives"
+    " attribution-noncommercial-sharealike attribution-noncommercial-noderivatives universal".split()
+)
+_VERSION = frozenset("version v license licence".split())
 #: Words of notices that ordinary prose is full of; they are cues only where a notice has too few others.
 _PLAIN = frozenset(
     "a above all an and any anyone appear are arising as at available be but by can charge code conditions copies copy"
@@ -122,93 +147,128 @@ _PLAIN = frozenset(
 )
 
 
+#: A passage that may hold a notice goes on for so many words after the last cue.
+GAP = 12
+
+
+def plain_word(word: str) -> str:
+    """A word in lower case, and a version as its number without a last zero."""
+    number = _NUMBER.fullmatch(word.lower())
+    return number[1] if number else word.lower()
+
+
+def named(words: list[str]) -> list[str]:
+    """The words that say which license it is, and which version."""
+    found = []
+    for before, word in pairwise(["", *words]):
+        version = word[0].isdigit() and (before in _VERSION or before in _NAMES or before.startswith("by"))
+        if word in _NAMES or version or before == "cc":
+            found.append(word)
+    return found
+
+
+@dataclass
+class Notice:
+    """A known wording, ready to be compared."""
+
+    name: str
+    written: list[str]
+    words: list[str]
+    least: int
+    compressor: zstandard.ZstdCompressor
+
+    def __post_init__(self) -> None:
+        self.counts, self.named = Counter(self.words), named(self.words)
+
+
 class Scanner:
     """Finds known notices in a text.
 
-    A notice counts as found where a passage agrees with it in enough words. So of each
-    notice as many of the rarest words are cues as no such passage can lack all of. Each
-    cue in the text is compared with the notices that have it, whatever the case and the
-    white space. Of those that agree the one that explains most words is found, and
-    compressing the passage with and without it shows how much it explains.
+    Of each notice as many of the rarest words are cues as no passage that agrees with it
+    well enough can lack all of. Only passages around cues are compressed.
     """
 
     def __init__(self, notices: dict[str, str], agreement: float = 0.8) -> None:
-        self.plain = zstandard.ZstdCompressor(level=3)
-        self.known = []
-        self.cues: dict[str, dict[int, list[int]]] = defaultdict(dict)
-        for number, (name, text) in enumerate(notices.items()):
-            words = _WORD.findall(text)
-            lower = [w.lower() for w in words]
+        self.agreement = agreement
+        self.alone = zstandard.ZstdCompressor(level=3)
+        self.notices, self.cues = [], set()
+        for name, text in notices.items():
+            written = _WORD.findall(text)
+            words = [plain_word(w) for w in written]
             least = next(n for n in range(len(words) + 1) if n >= agreement * len(words))
-            raw = zstandard.ZstdCompressionDict(text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            self.known.append((name, words, lower, Counter(lower), least, zstandard.ZstdCompressor(level=3, dict_data=raw)))
+            wording = zstandard.ZstdCompressionDict(" ".join(words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            wording.precompute_compress(level=3)
+            self.notices.append(Notice(name, written, words, least, zstandard.ZstdCompressor(level=3, dict_data=wording)))
             missable = len(words) - least
-            for word in sorted(set(lower), key=lambda w: (w in _PLAIN, -len(w), w)):
+            for word in sorted(set(words), key=lambda w: (w in _PLAIN, -len(w), w)):
                 if missable < 0:
                     break
-                places = [k for k, w in enumerate(lower) if w == word]
-                self.cues[word][number] = places
-                missable -= len(places)
+                self.cues.add(word)
+                missable -= words.count(word)
+        self.longest = max((len(n.words) for n in self.notices), default=0)
 
     def scan(self, text: str | None) -> Iterator[dict]:
         own = [w.lower() for w in _WORD.findall(text or "")]
         hits = [k for k, w in enumerate(own) if w in self.cues]
         if not hits:
             return
-        bounds = [w.span() for w in _WORD.finditer(text)]
-        free, best = 0, None
-        for hit in hits:
-            if best and hit >= best[3]:
-                yield self._row(text, own, bounds, *best[1:])
-                free, best = best[3], None
-            # a later cue of the same passage may show a notice that explains more of it
-            found = self._match(own, hit, free)
-            if found and (best is None or found[0] > best[0]):
-                best = found
-        if best:
-            yield self._row(text, own, bounds, *best[1:])
-
-    def _match(self, own: list[str], hit: int, free: int) -> tuple[tuple[int, int], int, int, int, int] | None:
-        """The notice that the cue at ``hit`` belongs to, if any, in words from ``free`` on.
-
-        Its rank, its number, the passage's first word and the one after it, and the words that agree.
-        """
-        best = None
-        for number, places in self.cues[own[hit]].items():
-            _, _, wanted, counts, least, _ = self.known[number]
-            spare = len(wanted) - least
-            near = Counter(own[max(free, hit - places[-1] - spare) : hit - places[0] + len(wanted) + spare])
-            if sum(min(n, near[w]) for w, n in counts.items()) < least:
-                continue
-            for place in places:
-                first = max(free, hit - place - spare)
-                some = own[first : hit - place + len(wanted) + spare]
-                same = [m for m in SequenceMatcher(None, some, wanted, autojunk=False).get_matching_blocks() if m.size]
-                agreed = sum(m.size for m in same)
-                if agreed < least:
-                    continue
-                start, stop = first + same[0].a, first + same[-1].a + same[-1].size
-                if not start <= hit < stop:
-                    continue
-                rank = (2 * agreed - len(wanted) - (stop - start - agreed), agreed)
-                if best is None or rank > best[0]:
-                    best = rank, number, start, stop, agreed
-        return best
-
-    def _row(self, text: str, own: list[str], bounds: list[tuple[int, int]], number: int, start: int, stop: int, agreed: int) -> dict:
-        name, notice, wanted, _, _, with_ = self.known[number]
-        passage = text[bounds[start][0] : bounds[stop - 1][1]].lower().encode()
-        alone = len(self.plain.compress(passage))
+        own, bounds = [plain_word(w) for w in own], [w.span() for w in _WORD.finditer(text)]
+        edges = [k for k, (a, b) in enumerate(pairwise(hits), 1) if b - a > 2 * GAP]
+        for a, b in pairwise([0, *edges, len(hits)]):
+            start, stop = max(0, hits[a] - GAP), min(len(own), hits[b - 1] + GAP + 1)
+            # a very long passage is searched in parts; what begins near the end of one is left to the next
+            while start < stop:
+                end = min(stop, start + 4 * self.longest)
+                last = end if end == stop else end - self.longest
+                for notice, first, after, agreed, sizes in self._search(own, start, end):
+                    if first < last:
+                        yield self._row(text, own, bounds, notice, first, after, agreed, sizes)
+                        last = max(last, after)
+                start = last
+
+    def _search(self, own: list[str], start: int, stop: int) -> Iterator[tuple[Notice, int, int, int, tuple[int, int]]]:
+        """Notices from ``start`` to ``stop``: the winner, and those before and after it."""
+        if self.cues.isdisjoint(own[start:stop]):
+            return
+        passage = " ".join(own[start:stop]).encode()
+        alone = len(self.alone.compress(passage))
+        saved = [alone - len(notice.compressor.compress(passage)) for notice in self.notices]
+        near = Counter(own[start:stop])
+        for k in sorted(range(len(saved)), key=lambda k: (-saved[k], len(self.notices[k].words))):
+            found = self._confirm(self.notices[k], own, start, stop, near)
+            if found:
+                yield from self._search(own, start, found[0])
+                yield self.notices[k], *found, (alone, saved[k])
+                yield from self._search(own, found[1], stop)
+                return
+
+    def _confirm(self, notice: Notice, own: list[str], start: int, stop: int, near: Counter) -> tuple[int, int, int] | None:
+        """First word, word after the last and number of agreeing words, if the wording differs little enough."""
+        if sum(min(n, near[w]) for w, n in notice.counts.items()) < notice.least or not near.keys() >= {*notice.named}:
+            return None
+        words, spare = notice.words, len(notice.words) - notice.least
+        core = SequenceMatcher(None, own[start:stop], words, autojunk=False).find_longest_match()
+        begin = start + core.a - core.b
+        first, after = max(start, begin - spare), min(stop, begin + len(words) + spare)
+        same = [m for m in SequenceMatcher(None, own[first:after], words, autojunk=False).get_matching_blocks() if m.size]
+        first, after = first + same[0].a, first + same[-1].a + same[-1].size
+        agreed = sum(m.size for m in same)
+        if agreed < max(notice.least, self.agreement * (after - first)) or named(own[first:after]) != notice.named:
+            return None
+        return first, after, agreed
+
+    def _row(self, text: str, own: list[str], bounds: list[tuple[int, int]], notice: Notice, start: int, stop: int, agreed: int, sizes: tuple[int, int]) -> dict:
         found = set(own[start:stop])
         return {
-            "license": name,
+            "license": _FORM.sub("", notice.name),
+            "notice": notice.name,
             "start": bounds[start][0],
             "end": bounds[stop - 1][1],
-            "bytes_alone": alone,
-            "bytes_saved": alone - len(with_.compress(passage)),
-            "agreement": agreed / len(wanted),
-            "missing_words": [w for w in notice if w.lower() not in found],
-            "added_words": [text[slice(*bounds[k])] for k in range(start, stop) if own[k] not in wanted],
+            "bytes_alone": sizes[0],
+            "bytes_saved": sizes[1],
+            "agreement": agreed / len(notice.words),
+            "missing_words": [w for w, plain in zip(notice.written, notice.words, strict=True) if plain not in found],
+            "added_words": [text[slice(*bounds[k])] for k in range(start, stop) if own[k] not in notice.counts],
         }
 
 
@@ -216,6 +276,7 @@ _SCHEMA = pa.schema(
     [
         ("doc_id", pa.int64()),
         ("license", pa.string()),
+        ("notice", pa.string()),
         ("start", pa.int64()),
         ("end", pa.int64()),
         ("bytes_alone", pa.int64()),
@@ -230,10 +291,11 @@ _SCHEMA = pa.schema(
 def find_licenses(docs: DataFrame, notices: dict[str, str] | None = None) -> DataFrame:
     """Every license notice in the documents' whole texts, one row each.
 
-    ``start`` and ``end`` bound the notice in characters; ``bytes_saved`` is how much
-    smaller it compresses with the usual wording at hand; ``missing_words`` and
-    ``added_words`` are the differences from the usual wording. Texts without a notice,
-    NULL texts among them, give no row; repeated rows give their notices again.
+    ``notice`` names the usual wording, and ``start`` and ``end`` bound the notice in
+    characters. ``bytes_saved`` of ``bytes_alone`` is how much smaller the passage around it
+    compresses with that wording at hand; ``missing_words`` and ``added_words`` are the
+    differences from it. Texts without a notice, NULL texts among them, give no row; repeated
+    rows give their notices again, an empty table none, and other columns are ignored.
     """
     notices = NOTICES if notices is None else notices
 
@@ -245,7 +307,7 @@ def find_licenses(docs: DataFrame, notices: dict[str, str] | None = None) -> Dat
             yield pa.RecordBatch.from_pylist(found, schema=_SCHEMA)
 
     schema = (
-        "doc_id long, license string, start long, end long, bytes_alone long, bytes_saved long, agreement double,"
+        "doc_id long, license string, notice string, start long, end long, bytes_alone long, bytes_saved long, agreement double,"
         " missing_words array<string>, added_words array<string>"
     )
     return docs.selectExpr("cast(doc_id as bigint) doc_id", "text").mapInArrow(scan, schema)

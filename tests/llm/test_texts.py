@@ -71,8 +71,23 @@ def test_archives_hold_every_page(spark):
         assert (r.payload_bytes, r.payload_digest) == (len(payload), hashlib.sha1(payload).hexdigest())
         last = {4: 10, 5: 10, 8: 9}.get(r.page_id)
         assert (r.record_type, r.refers_to) == ("revisit" if last else "response", last)
+
+
+def test_merged_captures_are_in_order_over_many_tasks(spark):
+    rows = [(k, f"http://{'abcdefgh'[k % 8]}.example/{k % 50}", "x") for k in range(600)]
+    pages = session(spark).createDataFrame(rows, "page_id long, url string, html string").repartition(5)
+    folder = new_folder(spark, "archives")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
+    size = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    spark.conf.set(size, "1")  # so that the merge keeps its tasks
+    try:
+        got = archive_pages(pages, f"file://{folder.removeprefix('file://')}").withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset(size)
+    assert len({r.task for r in got}) > 3
     keys = [(r.url_key.encode(), r.captured) for r in got]
-    assert keys == sorted(keys)
+    assert len(keys) == 600 and keys == sorted(keys)
 
 
 def test_archives_stay_in_order_over_index_files_of_unequal_size(spark):
@@ -165,7 +180,7 @@ def test_every_usual_wording_is_found_as_itself():
     scanner = Scanner(NOTICES)
     for name, text in NOTICES.items():
         for form in (text, text.upper(), text.replace(" ", "\n * ")):
-            assert [hit["license"] for hit in scanner.scan(f"Some prose before. {form}\nAnd after.")] == [name]
+            assert [hit["notice"] for hit in scanner.scan(f"Some prose before. {form}\nAnd after.")] == [name]
 
 
 def test_notices_are_found_in_other_wordings():
@@ -179,3 +194,34 @@ def test_notices_are_found_in_other_wordings():
     }  # made up for the test
     for name, text in texts.items():
         assert [hit["license"].startswith(name) for hit in scanner.scan(text)] == [True]
+
+
+def test_names_and_versions_must_agree():
+    scanner = Scanner(NOTICES)
+    texts = {
+        "Released under the Sleepycat License.": [],
+        "The film was released under the new license.": [],
+        "Licensed under the Eclipse Public License, version 2.0": ["EPL-2.0"],
+        "Licensed under the GNU General Public License, version 1.": [],
+        "Licensed under the GNU General Public License, version 2.0.": ["GPL-2.0"],
+        "Licensed under the GNU Lesser General Public License, version 2.": [],
+        "Licensed under CC BY 2.0.": [],
+        "Licensed under CC BY-SA 4.0.": ["CC-BY-SA-4.0"],
+        "SPDX-License-Identifier: MIT; MIT License": ["MIT"],
+        "// SPDX-License-Identifier: GPL-2.0-only": ["GPL-2.0"],
+    }  # made up for the test
+    for text, licenses in texts.items():
+        assert [hit["license"] for hit in scanner.scan(text)] == licenses, text
+
+
+def test_compression_decides_between_wordings():
+    scanner = Scanner({"a": "one two three four five", "b": "one two three four five six seven eight", "c": "nine ten"})
+    found = list(scanner.scan("zero one two three four five six seven eight nine ten"))
+    assert [(hit["notice"], hit["agreement"]) for hit in found] == [("b", 1.0), ("c", 1.0)]
+    assert 0 < found[0]["bytes_saved"] < found[0]["bytes_alone"]
+
+
+def test_many_notices_in_a_very_long_passage():
+    names = [*NOTICES] * 12
+    found = Scanner(NOTICES).scan(" license ".join(NOTICES[name] for name in names))
+    assert [hit["notice"] for hit in found] == names
