@@ -220,7 +220,7 @@ def archive_pages(pages: DataFrame, folder: str, least: int = REVISIT_BYTES) ->
     of at least ``least`` bytes the one with the largest page id is a response, and the
     others are revisits that refer to it. All other records are responses, and so are
     pages without an id. Every row becomes one record; other columns are ignored. The
-    rows are in global order of URL key and capture time.
+    rows come in the order of the merge: by URL key and capture time over all tasks.
     """
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html")
     html = F.coalesce("html", F.lit(""))
@@ -232,8 +232,7 @@ def archive_pages(pages: DataFrame, folder: str, least: int = REVISIT_BYTES) ->
     earlier = (F.col("page_id") < F.col("last")) & (F.col("size") >= least)
     marked = rows.join(repeats, "digest", "left").withColumn("refers_to", F.when(earlier, F.col("last")))
     runs = staged(write_archives(marked, folder), "captures")
-    records = staged(read_archives(staged(merge_index(runs), "index"), folder), "records")
-    return records.orderBy("url_key", "captured", "page_id")  # a written table is not read back in its order
+    return read_archives(merge_index(runs), folder)
 
 
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
