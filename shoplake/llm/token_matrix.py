@@ -65,6 +65,18 @@ def best_fit_rows(lengths: list[int], width: int) -> list[list[int]]:
     return rows
 
 
+#: Part-filled rows that wait for later documents in a task; the fullest of more are written as they are.
+OPEN_ROWS = 1000
+
+
+def settled(rows: list[list[int]], lengths: list[int], width: int) -> tuple[list[list[int]], list[list[int]]]:
+    """Rows to write now, and the emptiest of the others, which may still take more pieces."""
+    used = [sum(lengths[k] for k in row) for row in rows]
+    order = sorted(range(len(rows)), key=used.__getitem__)
+    open_rows = min(OPEN_ROWS, sum(n < width for n in used))
+    return [rows[k] for k in order[open_rows:]], [rows[k] for k in order[:open_rows]]
+
+
 _SCHEMA = pa.schema(
     [
         ("input_ids", pa.binary()),
@@ -91,7 +103,8 @@ def token_matrix(docs: DataFrame, ranks: str, width: int = 2048, end_id: int = 5
     rows and a rest. A NULL or empty text is ``end_id`` alone, repeated rows are packed
     as often as they come, and other columns are ignored. Documents are packed with
     those of the same task, so no token crosses the network. Full rows are written as
-    they come up; the pieces of other rows are packed again with the next documents.
+    they come up. The pieces of up to ``OPEN_ROWS`` other rows are packed again with the next
+    documents, so a task holds few rows whatever the lengths of its documents.
     """
     kind = "<u2" if end_id < 1 << 16 else "<u4"
 
@@ -121,11 +134,10 @@ def token_matrix(docs: DataFrame, ranks: str, width: int = 2048, end_id: int = 5
                     tokens = np.array([*encoder.encode_ordinary(text), end_id], dtype=kind)
                     pieces += [(ids[row], at, tokens[at : at + width].copy()) for at in range(0, len(tokens), width)]
                     row += 1
-            full, partial = [], []
-            for members in best_fit_rows([len(p[2]) for p in pieces], width):
-                parts = [pieces[k] for k in members]
-                (full if sum(len(p[2]) for p in parts) == width else partial).append(parts)
-            yield from written(full)
+            lengths = [len(p[2]) for p in pieces]
+            done, waiting = settled(best_fit_rows(lengths, width), lengths, width)
+            partial = [[pieces[k] for k in members] for members in waiting]
+            yield from written([[pieces[k] for k in members] for members in done])
         yield from written(partial)
 
     schema = (

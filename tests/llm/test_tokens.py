@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 from shoplake.llm.bin_completion import best_fit, complete_bins, lower_bound, pack_documents
 from shoplake.llm.bpe import decode_documents, encode_and_decode, encode_documents
 from shoplake.llm.common import session
-from shoplake.llm.token_matrix import best_fit_rows, token_matrix
+from shoplake.llm.token_matrix import OPEN_ROWS, best_fit_rows, settled, token_matrix
 from shoplake.llm.tokens import rank_encoder, tokenizer_file
 
 # Made up for the tests: white space, contractions, marks and scripts that are easy to split wrongly.
@@ -146,3 +146,11 @@ def test_matrix_rows_are_filled_across_batches(spark):
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
     assert [r.cu_seqlens[-1] for r in rows] == [128] * 10
+
+
+def test_rows_that_nothing_fills_do_not_pile_up():
+    lengths = [1100] * 3000 + [2048, 900, 40]
+    done, waiting = settled(best_fit_rows(lengths, 2048), lengths, 2048)
+    assert sorted(k for row in done + waiting for k in row) == list(range(len(lengths)))
+    assert len(waiting) == OPEN_ROWS and all(row == [row[0]] and lengths[row[0]] == 1100 for row in waiting)
+    assert settled([[0]], [5], 8) == ([], [[0]])
