@@ -13,6 +13,7 @@ from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from sentencepiece import SentencePieceProcessor
 
@@ -25,7 +26,7 @@ NUMBERS = r"\d_²³¹¼-¾"
 LETTER = re.compile(rf"[^\W{NUMBERS}]")
 LETTERS_OR_SIGNS = rf"{SPACE}*{LETTER.pattern}+|{SPACE}*(?:[^\w{SPACE}]|[{NUMBERS}])+|{SPACE}+"
 #: Distinct chunks that a Python worker remembers before it starts afresh.
-CACHE_CHUNKS = 800_000
+CACHE_CHUNKS = 1_500_000
 #: Chunks of more characters are merged with a heap.
 LONG_CHUNK = 100
 #: The cost of joining what no piece joins.
@@ -68,6 +69,10 @@ class PieceEncoder(dict):
             self.surface[i] = bytes([byte])
         self.surface[model.unk_id()] = " ⁇ ".encode()
         self.controls = {i for i in range(size) if model.is_control(i)}
+        self.is_control = np.array([i in self.controls for i in range(size)])
+        # all surfaces, and all again as they are at the start of a text
+        opening = [x[model.id_to_piece(i).startswith(SPACE) :] for i, x in enumerate(self.surface)]
+        self.surfaces = pa.array(self.surface + opening, pa.binary())
 
     def __missing__(self, chunk: str) -> bytes:
         joined, cuts = self.joined, []
@@ -161,6 +166,20 @@ class PieceEncoder(dict):
         return text[1:] if self.model.id_to_piece(first).startswith(SPACE) else text
 
 
+    def decode_plain(self, ids: pa.ListArray) -> pa.Array | None:
+        """:meth:`decode` of many ids at once, or None if they hold control signs, broken characters or NULL."""
+        offsets = ids.offsets.to_numpy()
+        values = ids.values.to_numpy()[offsets[0] : offsets[-1]].copy()
+        if ids.null_count or self.is_control[values].any():
+            return None
+        offsets = offsets - offsets[0]
+        values[offsets[:-1][np.diff(offsets) > 0]] += len(self.surface)  # each text's first id
+        try:
+            return pc.binary_join(pa.ListArray.from_arrays(offsets, self.surfaces.take(pa.array(values))), b"").cast(pa.string())
+        except pa.ArrowInvalid:
+            return None
+
+
 @lru_cache(maxsize=1)
 def piece_encoder(path: str) -> PieceEncoder:
     """One encoder for each Python worker and file."""
@@ -182,8 +201,11 @@ def _with_ids(encoder: PieceEncoder, batches: Iterator[pa.RecordBatch], checked:
 def _with_texts(encoder: PieceEncoder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``batches`` of ``doc_id`` and ``ids`` with the ``text`` that the ids stand for."""
     for batch in batches:
-        texts = pa.array((encoder.decode(x or []) for x in batch.column("ids").to_pylist()), pa.string())
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("ids"), texts], ["doc_id", "ids", "text"])
+        ids = batch.column("ids")
+        texts = encoder.decode_plain(ids)
+        if texts is None:
+            texts = pa.array((encoder.decode(x or []) for x in ids.to_pylist()), pa.string())
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids, texts], ["doc_id", "ids", "text"])
 
 
 def encode_pieces(docs: DataFrame, model: str, checked: bool = True) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
@@ -37,6 +38,8 @@ def test_any_ids_decode_like_the_library(model):
     for _ in range(5000):
         ids = [rng.randrange(rng.choice([3, 300, 32000])) for _ in range(rng.randrange(8))]
         assert encoder.decode(ids) == encoder.model.decode(ids)
+        plain = encoder.decode_plain(pa.array([[], ids, ids], pa.list_(pa.int32())).slice(1))
+        assert plain is None or plain.to_pylist() == [encoder.decode(ids)] * 2
 
 
 def test_a_differing_chunk_stops_a_checked_run(model):
