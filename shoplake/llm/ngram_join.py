@@ -64,10 +64,10 @@ def overlap_links(sets: list[np.ndarray], queries: list[int], percent: int) -> l
     already connected with the query are skipped, so the links form a forest.
     """
     sizes = np.array([len(s) for s in sets])
-    owners = np.repeat(np.arange(len(sets)), sizes)
     hashes = np.concatenate(sets) if len(sets) else np.zeros(0, dtype=np.int64)
-    order = np.lexsort((owners, hashes))
-    hashes, owners = hashes[order], owners[order]
+    order = np.argsort(hashes, kind="stable")  # the owners of a hash stay in ascending order
+    hashes, owners = hashes[order], np.repeat(np.arange(len(sets), dtype=np.int32), sizes)[order]
+    del order
     keys, begins = np.unique(hashes, return_index=True)
     ends = np.append(begins[1:], len(hashes))
     groups, links = Groups(len(sets)), []
@@ -163,8 +163,10 @@ def _search(rows: DataFrame, percent: int) -> DataFrame:
     """Links ``a``, ``b`` among the rows of each ``block`` and ``part``; ``asks`` marks the queries."""
 
     def search(frame: pd.DataFrame) -> pd.DataFrame:
-        frame["digest"] = [hash(found.tobytes()) for found in frame["shingles"]]  # an id may have several texts
-        frame = frame.sort_values("asks", ascending=False).drop_duplicates(["doc_id", "digest"])
+        frame = frame.sort_values("asks", ascending=False)
+        if frame["doc_id"].duplicated().any():
+            frame["digest"] = [hash(found.tobytes()) for found in frame["shingles"]]  # an id may have several texts
+            frame = frame.drop_duplicates(["doc_id", "digest"])
         ids = frame["doc_id"].to_numpy()
         links = overlap_links(list(frame["shingles"]), np.flatnonzero(frame["asks"]).tolist(), percent)
         return pd.DataFrame([(ids[a], ids[b]) for a, b in links], columns=["a", "b"], dtype="int64")

@@ -25,7 +25,7 @@ SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 #: Distinct chunks that a Python worker remembers before it starts afresh.
-CACHE_CHUNKS = 700_000
+CACHE_CHUNKS = 250_000
 
 #: Texts are encoded in groups of about so many characters.
 GROUP_CHARS = 2_000_000
