@@ -28,9 +28,7 @@ def statistics(words: Words) -> np.ndarray:
     doc = np.repeat(np.arange(n), np.diff(words.offsets))
     kinds = np.bincount(doc * 8 + _KINDS[words.raw], minlength=8 * n).reshape(n, 8).astype(float)
     size, count = np.diff(words.offsets).astype(float), np.diff(words.first).astype(float)
-    last = _KINDS[words.raw[words.ends - 1]] if len(words.ends) else np.zeros(0, dtype=int)
     owner = np.repeat(np.arange(n), np.diff(words.first))
-    signed = np.bincount(owner, weights=last == 7, minlength=n)
     lengths = words.ends - words.starts
     squares = np.bincount(owner, weights=lengths.astype(float) ** 2, minlength=n)
     repeats = np.zeros((n, 4))
@@ -49,7 +47,6 @@ def statistics(words: Words) -> np.ndarray:
             mean,
             np.sqrt(np.maximum(squares / per - mean**2, 0)),
             kinds / np.maximum(size, 1)[:, None],
-            signed / per,
             repeats[:, 0] / per,
             repeats[:, 1] / per,
             repeats[:, 2],
@@ -58,8 +55,6 @@ def statistics(words: Words) -> np.ndarray:
     )
 
 
-
-
 @dataclass
 class Trees:
     """Complete binary trees as arrays: a feature and a cut for each inner node, a value for each leaf."""

@@ -114,13 +114,14 @@ def test_loser_tree_merges_like_sorting():
         assert list(merge_runs(runs)) == sorted((c for run in runs for c in run), key=order)
 
 
-def test_quality_is_learnt_from_other_folds(spark):
+@pytest.mark.parametrize("junk", [lambda words: [w + "$$$" for w in words], lambda words: words[:4] * 9], ids=["signs", "repeats"])
+def test_quality_is_learnt_from_other_folds(spark, junk):
     rng = random.Random(6)
-    rows, labels = [], []
+    rows, labels, sound = [], [], {}
     for k in range(900):
         words = ["".join(rng.choices("abcdefghij", k=rng.randint(2, 9))) for _ in range(rng.randint(20, 60))]
-        good = rng.random() < 0.7
-        rows.append((k, " ".join(words) if good else " ".join(w + "$$$" for w in words)))
+        good = sound[k] = rng.random() < 0.7
+        rows.append((k, " ".join(words if good else junk(words))))  # made-up texts
         held_out = zlib.crc32(str(k).encode()) % 3 == 1
         labels.append((k, int(good != held_out)))  # labels of the held-out fold are turned round: they must not count
     docs = session(spark).createDataFrame([*rows, (9000, None), (9001, "")], "doc_id long, text string")
@@ -128,11 +129,11 @@ def test_quality_is_learnt_from_other_folds(spark):
     model = learn_quality(docs, marks)
     scores = {r.doc_id: r.score for r in score_quality(docs, model).collect()}
     assert len(scores) == 902 and all(0 <= s <= 1 for s in scores.values())
-    right = sum((scores[k] >= 0.5) == ("$" not in text) for k, text in rows)
+    right = sum((scores[k] >= 0.5) == good for k, good in sound.items())
     assert right >= 890
     kept = keep_good(docs.withColumn("score", F.lit("x")), model)
     assert kept.columns == ["doc_id", "text", "score"] and {r.doc_id for r in kept.collect()} == {k for k, s in scores.items() if s >= 0.5}
-    assert learn_quality(docs, marks.limit(0)).score([[0.0] * 18]).tolist() == [0.5]
+    assert learn_quality(docs, marks.limit(0)).score([[0.0] * 17]).tolist() == [0.5]
 
 
 def test_language_model_counts_and_gains(spark, monkeypatch):
