@@ -13,8 +13,10 @@ over the same input replaces its tables or resumes its stream.
 
 from __future__ import annotations
 
+import uuid
 from functools import partial
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,7 @@ from shoplake.operators import (
     customers,
     estimates,
     faults,
+    lateness,
     marketplace,
     marts,
     monitor,
@@ -475,6 +478,29 @@ def forecast_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return planning.forecast_daily_revenue(models(spark, data_dir).fct_sales_by_channel)
 
 
+def predict_late_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each order of the last 90 days arrives late, learnt from the orders before.
+
+    The learnt model is kept for later orders; ``monitoring.late_delivery_models`` tells
+    where it is and how well it did on the orders scored here.
+    """
+    lay, m = layout(spark, data_dir), models(spark, data_dir)
+    details = lateness.with_order_details(
+        lateness.placed_orders(m.stg_orders), m.stg_customers, m.stg_order_items, m.stg_products, m.stg_sellers, m.stg_order_payments
+    )
+    placed, _ = store_table(details, lay.root, lay.intermediate, "placed_orders")
+    latest = m.stg_orders.agg(F.unix_micros(F.max("purchased_at"))).first()[0] or 0
+    cutoff = F.timestamp_micros(F.lit(latest)) - F.expr("INTERVAL 90 DAYS")
+    path = f"{lay.root}/models/late_delivery-{uuid.uuid4().hex}"
+    lateness.learn_lateness(placed.where(F.col("purchased_at") <= cutoff), lateness.late_by(cutoff)).save(path)
+    model = PipelineModel.load(path)  # a model just learnt is tied to its session and can't be sent to tasks
+    scored = lateness.score_lateness(placed.where(F.col("purchased_at") > cutoff), model)
+    scored, _ = store_table(scored, lay.root, lay.marts, "late_delivery_predictions")
+    report = lateness.prediction_error(scored).select(F.lit(path).alias("model"), cutoff.alias("learnt_until"), "*")
+    replace_table(report, lay.root, lay.monitoring, "late_delivery_models")
+    return scored
+
+
 def monthly_business_report(spark: SparkSession, data_dir: str) -> DataFrame:
     lay, m = layout(spark, data_dir), models(spark, data_dir)
     report = planning.monthly_business_report(m.fct_sales_by_channel, m.stg_ad_spend, m.dim_customers)
