@@ -6,6 +6,10 @@ how they end. The class model is a softmax over hashed features: the class befor
 (bigram), both classes before (trigram) and the class before those alone (skip). Its
 features are counted on the cluster once, and every gradient update runs over those
 counts there. Shares within a class come from word counts over all training texts.
+
+What followed each word in the training texts corrects that forecast. The more often a
+word occurred, the more its own followers count and the less the classes do. Every pair
+of neighbouring words is counted, so the model grows with the texts it learns from.
 """
 
 from __future__ import annotations
@@ -14,20 +18,28 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm.common import remainder, session, staged
+from shoplake.llm.common import keyed, remainder, session, staged
 from shoplake.llm.text import Words, mix, pieces
 
 HEADS, ENDINGS = 24, 40
 CLASSES = HEADS + ENDINGS
 #: Context of a text's first words.
 START = CLASSES
+CONTEXTS = (CLASSES + 1) ** 2
 #: Words whose counts are sent to every task; the others' counts are joined.
 COMMON = 100_000
-#: The token that ends every text.
-END = int(mix(np.array([1], dtype=np.uint64)).view(np.int64)[0])
+#: Words whose pairs are counted in one table that every task gets; all other pairs are joined.
+FREQUENT = 1000
+#: So many occurrences of a word weigh as much as the forecast by classes.
+TRUST = 20.0
+#: Pairs that are joined in one group, about.
+GROUP = 2_000_000
+#: The token that ends every text, and what stands before its first word.
+END, BEGIN = mix(np.array([1, 2], dtype=np.uint64)).view(np.int64).tolist()
 _FEATURES = 1 << 12
 #: Features that each context has.
 _KINDS = 4
@@ -56,6 +68,7 @@ class Vocabulary:
     def __init__(self, tokens: np.ndarray, counts: np.ndarray) -> None:
         order = np.argsort(tokens)
         self.tokens, self.counts, self.rank = tokens[order], counts[order], order
+        self.frequent = FREQUENT
 
     def find(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each token stands here, and whether it does."""
@@ -72,6 +85,17 @@ class Vocabulary:
             out[head] = self.rank[at[head]]
         return out
 
+    def pairs(self, tokens: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A hash of each token and the one before, and their cell in the table of frequent pairs or -1."""
+        at, known = self.find(tokens)
+        own = np.full(len(tokens), self.frequent + 1)
+        own[known] = self.rank[at[known]]
+        own[own >= self.frequent] = self.frequent + 1
+        before, previous = np.roll(own, 1), np.roll(tokens, 1)
+        before[first[:-1]], previous[first[:-1]] = self.frequent, BEGIN
+        cells = np.where((before <= self.frequent) & (own < self.frequent), before * self.frequent + own, -1)
+        return mix(tokens.view(np.uint64) * np.uint64(3) + previous.view(np.uint64)), cells
+
 
 def _contexts(classes: np.ndarray, first: np.ndarray) -> np.ndarray:
     """The two classes before each token as one number."""
@@ -111,25 +135,41 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return rows.groupBy("token").agg(F.first("ending").alias("ending"), F.sum("n").alias("n"))
 
 
-def _class_counts(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """How often each class follows each context, one row per context."""
-    size = (CLASSES + 1) ** 2 * CLASSES
+def _cell_counts(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """How often each class follows each context, and after those cells the frequent pairs of words."""
+    size = CONTEXTS * CLASSES
+    cells = size + (vocabulary.frequent + 1) * vocabulary.frequent
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size, dtype=np.int64)
+        total = np.zeros(cells, dtype=np.int64)
         for batch in batches:
             for _, words in pieces(batch.column("text")):
                 token, ending, first = _tokens(words)
                 classes = vocabulary.classes(token, ending)
-                total += np.bincount(_contexts(classes, first) * CLASSES + classes, minlength=size)
+                total[:size] += np.bincount(_contexts(classes, first) * CLASSES + classes, minlength=size)
+                pairs = vocabulary.pairs(token, first)[1]
+                total[size:] += np.bincount(pairs[pairs >= 0], minlength=cells - size)
         used = np.flatnonzero(total)
         for k in range(0, len(used), 50_000):
             some = used[k : k + 50_000]
             yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["cell", "n"])
 
-    cells = texts.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+    return texts.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+
+
+def _class_counts(cells: DataFrame) -> DataFrame:
+    """How often each class follows each context, one row per context."""
     pair = F.struct((F.col("cell") % CLASSES).alias("class"), "n")
-    return cells.groupBy(F.floor(F.col("cell") / CLASSES).alias("context")).agg(F.collect_list(pair).alias("next"))
+    classes = cells.where(F.col("cell") < CONTEXTS * CLASSES)
+    return classes.groupBy(F.floor(F.col("cell") / CLASSES).alias("context")).agg(F.collect_list(pair).alias("next"))
+
+
+def _frequent_pairs(cells: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+    """How often each frequent pair occurs: a table of bounded size."""
+    out = np.zeros((vocabulary.frequent + 1) * vocabulary.frequent)
+    found = cells.where(F.col("cell") >= CONTEXTS * CLASSES).toPandas()
+    out[found["cell"] - CONTEXTS * CLASSES] = found["n"]
+    return out
 
 
 def _feature_sums(total: np.ndarray) -> pa.RecordBatch:
@@ -184,8 +224,8 @@ def fit_classes(counts: DataFrame, updates: int = 12, prior: float = 2.0) -> np.
     return weights
 
 
-def _partial_scores(docs: DataFrame, vocabulary: Vocabulary, table: np.ndarray) -> DataFrame:
-    """Per document what is known without rare words' counts, and those words."""
+def _partial_scores(docs: DataFrame, vocabulary: Vocabulary, chances: np.ndarray, pairs: np.ndarray) -> DataFrame:
+    """Per document what is known without rare words' counts and other pairs, and those words."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -193,35 +233,109 @@ def _partial_scores(docs: DataFrame, vocabulary: Vocabulary, table: np.ndarray)
                 token, ending, first = _tokens(words)
                 classes = vocabulary.classes(token, ending)
                 at, known = vocabulary.find(token)
-                counts = np.zeros(len(token))
-                counts[known] = np.log10(vocabulary.counts[at[known]] + 0.5)
+                counts, weights, followers = np.zeros((3, len(token)))
+                seen = vocabulary.counts[at[known]]
+                counts[known], weights[known] = np.log10(seen + 0.5), np.log10(seen + TRUST)
+                _, cells = vocabulary.pairs(token, first)
+                here = np.flatnonzero(cells >= 0)
+                chance = chances[_contexts(classes, first)[here], classes[here]] * (vocabulary.counts[at[here]] + 0.5)
+                followers[here] = np.log10(pairs[cells[here]] + TRUST * chance)
                 rare = np.where(known, 0, 1)
                 rare_first = np.append(0, np.cumsum(rare))[first]
+                sums = [pa.array(np.add.reduceat(values, first[:-1])) for values in (1 - rare, counts, followers - weights)]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column("doc_id").slice(row, len(words)),
+                        *(batch.column(name).slice(row, len(words)) for name in ("row", "doc_id")),
                         pa.array(np.diff(first)),
-                        pa.array(np.add.reduceat(1 - rare, first[:-1])),
-                        pa.array(np.add.reduceat(counts, first[:-1])),
-                        pa.array(np.add.reduceat(table[_contexts(classes, first), classes], first[:-1])),
+                        *sums,
                         pa.ListArray.from_arrays(pa.array(rare_first, pa.int32()), pa.array(token[~known])),
                     ],
-                    ["doc_id", "n_tokens", "n_common", "common", "classes", "rare"],
+                    ["row", "doc_id", "n_tokens", "n_common", "common", "model", "rare"],
                 )
 
-    schema = "doc_id long, n_tokens long, n_common long, common double, classes double, rare array<long>"
-    return docs.selectExpr("cast(doc_id as bigint) doc_id", "text").mapInArrow(score, schema)
+    schema = "row long, doc_id long, n_tokens long, n_common long, common double, model double, rare array<long>"
+    return docs.mapInArrow(score, schema)
 
 
-def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
+def _other_pairs(texts: DataFrame, vocabulary: Vocabulary, groups: int, chances: np.ndarray) -> DataFrame:
+    """The pairs of words outside the table of frequent pairs, dealt to ``groups`` that have all of a pair.
+
+    A group also has all pairs that end in the same rare word, whose count it needs. Pairs of
+    texts marked ``learn`` are to be counted. Those of texts with a ``row`` are to be scored, and
+    come with their row and the forecast by classes.
+    """
+    lists = {"pair": pa.int32(), "word": pa.int32(), "chance": pa.float32(), "row": pa.int64()}
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, words in pieces(batch.column("text")):
+                token, ending, first = _tokens(words)
+                at, known = vocabulary.find(token)
+                pair, cells = vocabulary.pairs(token, first)
+                rest = np.flatnonzero(cells < 0)
+                learn = np.repeat(batch.column("learn").slice(row, len(words)).to_numpy(zero_copy_only=False), np.diff(first))
+                place = (np.where(known, pair, token.view(np.uint64)) % np.uint64(groups)).astype(np.int64) * 2 + learn
+                rest = rest[np.argsort(place[rest], kind="stable")]
+                used, starts = np.unique(place[rest], return_index=True)
+                values = {"pair": _short(pair[rest]), "word": np.where(known[rest], 0, _short(token[rest]) | 1)}
+                if "row" in batch.schema.names:
+                    classes = vocabulary.classes(token, ending)
+                    chance = chances[_contexts(classes, first), classes]
+                    chance[known] *= vocabulary.counts[at[known]] + 0.5
+                    rows = np.repeat(batch.column("row").slice(row, len(words)).to_numpy(), np.diff(first))
+                    values |= {"chance": chance[rest], "row": rows[rest]}
+                bounds, none = pa.array(np.append(starts, len(rest)), pa.int32()), len(used)
+                columns = [
+                    pa.ListArray.from_arrays(bounds, pa.array(values[name], kind)) if name in values else pa.nulls(none, pa.list_(kind))
+                    for name, kind in lists.items()
+                ]
+                yield pa.RecordBatch.from_arrays([pa.array(used // 2), pa.array(used % 2 == 1), *columns], ["group", "learn", *lists])
+
+    schema = "group long, learn boolean, pair array<int>, word array<int>, chance array<float>, row array<long>"
+    return texts.mapInArrow(deal, schema)
+
+
+def _short(hashes: np.ndarray) -> np.ndarray:
+    """The upper half of each hash; a group holds too few pairs for halves to meet often."""
+    return (hashes.view(np.int64) >> 32).astype(np.int32)
+
+
+def _times(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """How often each of the ``wanted`` numbers is among the ``values``."""
+    values, order, out = np.sort(values), np.argsort(wanted), np.zeros(len(wanted), dtype=np.int64)
+    ordered = wanted[order]
+    out[order] = np.searchsorted(values, ordered, "right") - np.searchsorted(values, ordered, "left")
+    return out
+
+
+def _score_pairs(group: pa.Table) -> pa.Table:
+    """What the pairs of one group add to the scores of their rows."""
+    counted = group.filter(group["learn"])
+    asked = group.filter(pc.is_valid(group["row"]))
+    pair, word, chance, row = (pc.list_flatten(asked[name]).to_numpy() for name in ("pair", "word", "chance", "row"))
+    chance, rare = chance.astype(float), np.flatnonzero(word)
+    chance[rare] *= _times(pc.list_flatten(counted["word"]).to_numpy(), word[rare]) + 0.5
+    score = np.log10(_times(pc.list_flatten(counted["pair"]).to_numpy(), pair) + TRUST * chance)
+    starts = np.flatnonzero(np.diff(row, prepend=-1))
+    return pa.table({"row": row[starts], "model": np.add.reduceat(score, starts) if len(row) else score})
+
+
+def score_texts(docs: DataFrame, training: DataFrame | Column, stored: bool = False) -> DataFrame:
     """Score every document of ``docs`` by what the texts of ``training`` hold.
 
+    ``training`` is a table of texts, or a condition that picks rows of ``docs``.
+
     Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens that occur in training),
     ``train_tokens``, ``base_score`` (log10 probability by smoothed word counts alone)
     and ``score`` (by the model). Tokens are the words of a text, A-Z in lower case, and
     one end. A NULL or empty text is an end alone; every row gives one row. Without any
-    training text all words are unknown.
+    training text all words are unknown. ``stored`` says that ``docs`` comes straight from
+    Parquet files, so that its rows needn't be written again to tell them apart.
     """
+    inside = isinstance(training, Column)
+    rows, key = keyed(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", (training if inside else F.lit(False)).alias("learn")), stored)
+    rows = rows.select(F.col(key).alias("row"), "doc_id", "text", F.coalesce("learn", F.lit(False)).alias("learn"))
+    training = docs.where(training) if inside else training
     counts = staged(_word_counts(training), "words")
     tops = counts.orderBy(F.desc("n"), "token").limit(COMMON).toPandas()  # a bounded table
     vocabulary = Vocabulary(tops["token"].to_numpy(dtype=np.int64), tops["n"].to_numpy(dtype=float))
@@ -234,22 +348,33 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         mass[HEADS + ending] += n
     for rank, n in enumerate(tops["n"][:HEADS]):
         mass[rank] = n + 0.5
-    weights = fit_classes(staged(_class_counts(training, vocabulary), "contexts"))
-    table = np.log10(_softmax(weights, np.arange((CLASSES + 1) ** 2))) - np.log10(mass)
-    found = _partial_scores(docs, vocabulary, table).withColumn("row", F.monotonically_increasing_id())
-    found = staged(found, "scores")
+    cells = staged(_cell_counts(training, vocabulary), "cells")
+    weights = fit_classes(staged(_class_counts(cells), "contexts"))
+    chances = _softmax(weights, np.arange(CONTEXTS)) / mass
+
+    found = staged(_partial_scores(rows, vocabulary, chances, _frequent_pairs(cells, vocabulary)), "scores")
+    asked = found.agg(F.coalesce(F.sum("n_tokens"), F.lit(0))).first()[0]
+    groups = 1 + (total + asked) // GROUP
+    pairs = _other_pairs(rows, vocabulary, groups, chances)
+    if not inside:
+        pairs = pairs.union(_other_pairs(training.select("text", F.lit(True).alias("learn")), vocabulary, groups, chances))
+    pairs = pairs.groupBy("group").applyInArrow(_score_pairs, "row long, model double")
+
+    # a word is the context of the token after it, and the end stands for the start
     rare = found.select("row", F.explode("rare").alias("token")).join(counts.select("token", "n"), "token", "left")
-    rare = rare.groupBy("row").agg(
-        F.count("n").alias("n_rare"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_sum")
+    seen = F.coalesce("n", F.lit(0))
+    rare = rare.select("row", (-F.log10(seen + TRUST)).alias("model"), F.log10(seen + 0.5).alias("common"), "n")
+    joined = rare.unionByName(pairs, allowMissingColumns=True).groupBy("row").agg(
+        F.count("n").alias("n_rare"), F.sum("common").alias("rare_sum"), F.sum("model").alias("pair_sum")
     )
     words = F.col("common") + F.coalesce("rare_sum", F.lit(0.0))
-    return found.drop("rare").join(rare, "row", "left").select(
+    return found.drop("rare").join(joined, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (words - F.col("n_tokens") * float(np.log10(total + 0.5 * (distinct + 1)))).alias("base_score"),
-        (words + F.col("classes")).alias("score"),
+        (F.col("model") + F.coalesce("pair_sum", F.lit(0.0))).alias("score"),
     )
 
 
@@ -257,5 +382,5 @@ def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Log probability of every document, learnt from four of five folds."""
     docs = session(spark).read.parquet(f"{sf_dir}/documents.parquet")
     held_out = remainder(F.col("doc_id"), 5) == 1
-    scored = score_texts(docs, docs.where(~held_out))
+    scored = score_texts(docs, ~held_out, stored=True)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

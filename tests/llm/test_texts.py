@@ -159,6 +159,28 @@ def test_language_model_counts_and_gains(spark, monkeypatch):
     assert len(score_texts(docs, docs.limit(0)).collect()) == len(texts)
 
 
+def test_language_model_learns_which_words_follow_each_other(spark, monkeypatch):
+    # made up: the second words share an ending, and each occurs 9 times in all
+    follow = {"xay": {"kater": 6, "meter": 2, "never": 1, "ofter": 0}, "xby": {"kater": 3, "meter": 7, "never": 8, "ofter": 9}}
+    texts = [f"{one} {two}" for one, after in follow.items() for two, n in after.items() for _ in range(n)]
+    asked = [f"{one} {two}" for one, after in follow.items() for two in after]
+    frequent = " ".join(f"word{k}" for k in range(24)) + " "  # more frequent than all others
+    docs = session(spark).createDataFrame(list(enumerate([*asked, *texts, None, frequent * 50])), "doc_id long, text string")
+    docs, learn, first = docs.repartition(3), F.col("doc_id") >= len(asked), None
+    # all pairs are in the table of frequent ones, or most are joined, also with rare words
+    for table, common, training in ((1000, 1000, learn), (2, 1000, learn), (2, 24, docs.where(learn))):
+        monkeypatch.setattr("shoplake.llm.language_model.FREQUENT", table)
+        monkeypatch.setattr("shoplake.llm.language_model.COMMON", common)
+        scores = {r.doc_id: r.score for r in score_texts(docs, training).collect()}
+        first = first or scores
+        assert scores == pytest.approx(first, rel=1e-6)
+    chance = {text: 10 ** first[k] for k, text in enumerate(asked)}
+    assert max(chance.values()) < 1
+    never = chance["xay ofter"]
+    assert (chance["xay kater"] - never) / (chance["xay meter"] - never) == pytest.approx(6 / 2)
+    assert (chance["xay kater"] - never) / (chance["xay never"] - never) == pytest.approx(6 / 1)
+
+
 def test_notices_are_found_with_their_differences(spark):
     texts = [
         None, "", "My license plate was stolen.", f"Prose.\n{NOTICES['MIT']}\n{NOTICES['CC-BY-NC-4.0']}",
