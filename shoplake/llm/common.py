@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplake.session import checkpoint_root, prepare
+from shoplake.session import prepare
+from shoplake.sources.tables import new_folder, staged
+
+__all__ = ["new_folder", "staged"]
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -21,22 +23,6 @@ def session(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def new_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder in shared storage for one intermediate table."""
-    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
-
-
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """Write a table to shared storage and read it back.
-
-    This cuts the lineage, so that a lost executor repeats little work, and lets
-    adaptive execution split skewed joins on the table.
-    """
-    path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def keyed(df: DataFrame, stored: bool = False) -> tuple[DataFrame, str]:
     """The table with a key for every row, in a column of a new name, which is returned too.
 

@@ -9,6 +9,7 @@ from shoplake.functions.columns import MONEY, money_or_zero, money_per, not_in_o
 from shoplake.functions.timelines import nearest
 from shoplake.operators.marts import STORE_EXCLUDED_STATUSES
 from shoplake.plans.models_sql import INT_ORDERS_ENRICHED_SQL, STG_CUSTOMERS_SQL, STG_ORDER_ITEMS_SQL, STG_ORDERS_SQL
+from shoplake.sources.tables import staged
 
 PERCENTILES = [10, 25, 50, 75, 90]
 DAY_MICROS = 86_400_000_000
@@ -90,11 +91,13 @@ def address_periods(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
     state has no address. Of several addresses at one instant the greatest counts.
     """
     customer = "customer_unique_id"
-    dated = pairs.where(F.col("purchased_at").isNotNull())
     city = F.lower(F.trim("city"))
     address = F.when((city != "") & F.col("state").isNotNull(), F.struct(city.alias("city"), "state"))
-    instants = dated.groupBy(customer, F.col("purchased_at").alias("at")).agg(F.max(address).alias("address"))
-    judged = nearest(instants, customer, ["at"], F.col("address"), "previous")
+    # both are read several times below, so they are worked out once
+    dated = pairs.where(F.col("purchased_at").isNotNull()).select(customer, "order_id", "purchased_at", address.alias("address"))
+    dated = staged(dated, "dated_pairs")
+    instants = staged(dated.groupBy(customer, F.col("purchased_at").alias("at")).agg(F.max("address").alias("address")), "instants")
+    judged = staged(nearest(instants, customer, ["at"], F.col("address"), "previous"), "judged_instants")
     starts = F.col("address").isNotNull() & ~F.col("address").eqNullSafe(F.col("previous"))
     changes = judged.where(starts).select(customer, F.col("at").alias("valid_from"), "address")
     periods = nearest(changes, customer, ["valid_from"], F.col("valid_from"), "valid_to", later=True)
@@ -102,7 +105,8 @@ def address_periods(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     start = F.when(starts, F.struct(F.col("at").alias("valid_from"), "address"))
     valid = nearest(judged, customer, ["at"], start, "valid", same=True).select(customer, F.col("at").alias("purchased_at"), "valid")
-    orders = dated.select("order_id", customer, "purchased_at").where(F.col("order_id").isNotNull()).distinct()
+    orders = dated.select("order_id", customer, "purchased_at").where(F.col("order_id").isNotNull())
+    orders = orders.repartition(customer, "purchased_at").distinct()  # dealt once, for the join as well
     orders = orders.join(valid, [customer, "purchased_at"]).select(
         "order_id", customer, "purchased_at", "valid.valid_from", "valid.address.city", "valid.address.state"
     )

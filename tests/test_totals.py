@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from shoplake import jobs
-from shoplake.operators import marts
+from shoplake.functions.timelines import nearest
+from shoplake.operators import marts, timelines
 
 from .oracle import assert_same, duck
 
@@ -27,3 +30,15 @@ def test_totals_of_the_sources(spark, odd_dir):
     counts = """SELECT o.status, count(*) AS order_count FROM (SELECT unnest(orders) AS o FROM marketplace_feed)
       WHERE o.status IS NOT NULL GROUP BY o.status"""
     assert_same(jobs.marketplace_status_counts(spark, odd_dir), duck(odd_dir), counts)
+
+
+def test_address_history_reads_its_sources_once(spark, small_dir):
+    for built in timelines.address_periods(jobs.models(spark, small_dir).customer_order_pairs):
+        assert built.inputFiles() and not [file for file in built.inputFiles() if small_dir in file]
+
+
+def test_nearest_value_on_other_days_and_without_key(spark):
+    rows = [("a", 1, 5), ("a", 90_000, None), ("a", 90_001, None), ("b", 7, None), (None, 8, 1), ("a", None, 2)]
+    df = spark.createDataFrame(rows, "k string, s long, v int").withColumn("at", F.timestamp_seconds("s"))
+    found = nearest(df, "k", ["at"], F.col("v"), "last").select("k", "s", "last").collect()
+    assert sorted(map(tuple, found)) == [("a", 1, None), ("a", 90_000, 5), ("a", 90_001, 5), ("b", 7, None)]
