@@ -77,17 +77,16 @@ class Vocabulary:
         at = np.minimum(np.searchsorted(self.tokens, tokens), len(self.tokens) - 1)
         return at, self.tokens[at] == tokens
 
-    def classes(self, tokens: np.ndarray, endings: np.ndarray) -> np.ndarray:
+    def classes(self, endings: np.ndarray, at: np.ndarray, known: np.ndarray) -> np.ndarray:
+        """The class of each token, from its ending and what :meth:`find` gave."""
         out = HEADS + endings
-        at, known = self.find(tokens)
         if known.any():
             head = known & (self.rank[at] < HEADS)
             out[head] = self.rank[at[head]]
         return out
 
-    def pairs(self, tokens: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def pairs(self, tokens: np.ndarray, first: np.ndarray, at: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A hash of each token and the one before, and their cell in the table of frequent pairs or -1."""
-        at, known = self.find(tokens)
         own = np.full(len(tokens), self.frequent + 1)
         own[known] = self.rank[at[known]]
         own[own >= self.frequent] = self.frequent + 1
@@ -145,9 +144,10 @@ def _cell_counts(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         for batch in batches:
             for _, words in pieces(batch.column("text")):
                 token, ending, first = _tokens(words)
-                classes = vocabulary.classes(token, ending)
+                at, known = vocabulary.find(token)
+                classes = vocabulary.classes(ending, at, known)
                 total[:size] += np.bincount(_contexts(classes, first) * CLASSES + classes, minlength=size)
-                pairs = vocabulary.pairs(token, first)[1]
+                pairs = vocabulary.pairs(token, first, at, known)[1]
                 total[size:] += np.bincount(pairs[pairs >= 0], minlength=cells - size)
         used = np.flatnonzero(total)
         for k in range(0, len(used), 50_000):
@@ -231,12 +231,12 @@ def _partial_scores(docs: DataFrame, vocabulary: Vocabulary, chances: np.ndarray
         for batch in batches:
             for row, words in pieces(batch.column("text")):
                 token, ending, first = _tokens(words)
-                classes = vocabulary.classes(token, ending)
                 at, known = vocabulary.find(token)
+                classes = vocabulary.classes(ending, at, known)
                 counts, weights, followers = np.zeros((3, len(token)))
                 seen = vocabulary.counts[at[known]]
                 counts[known], weights[known] = np.log10(seen + 0.5), np.log10(seen + TRUST)
-                _, cells = vocabulary.pairs(token, first)
+                _, cells = vocabulary.pairs(token, first, at, known)
                 here = np.flatnonzero(cells >= 0)
                 chance = chances[_contexts(classes, first)[here], classes[here]] * (vocabulary.counts[at[here]] + 0.5)
                 followers[here] = np.log10(pairs[cells[here]] + TRUST * chance)
@@ -271,15 +271,16 @@ def _other_pairs(texts: DataFrame, vocabulary: Vocabulary, groups: int, chances:
             for row, words in pieces(batch.column("text")):
                 token, ending, first = _tokens(words)
                 at, known = vocabulary.find(token)
-                pair, cells = vocabulary.pairs(token, first)
+                pair, cells = vocabulary.pairs(token, first, at, known)
                 rest = np.flatnonzero(cells < 0)
                 learn = np.repeat(batch.column("learn").slice(row, len(words)).to_numpy(zero_copy_only=False), np.diff(first))
                 place = (np.where(known, pair, token.view(np.uint64)) % np.uint64(groups)).astype(np.int64) * 2 + learn
-                rest = rest[np.argsort(place[rest], kind="stable")]
+                small = place[rest].astype(np.uint16 if groups < 1 << 15 else np.int64)  # short numbers sort faster
+                rest = rest[np.argsort(small, kind="stable")]
                 used, starts = np.unique(place[rest], return_index=True)
                 values = {"pair": _short(pair[rest]), "word": np.where(known[rest], 0, _short(token[rest]) | 1)}
                 if "row" in batch.schema.names:
-                    classes = vocabulary.classes(token, ending)
+                    classes = vocabulary.classes(ending, at, known)
                     chance = chances[_contexts(classes, first), classes]
                     chance[known] *= vocabulary.counts[at[known]] + 0.5
                     rows = np.repeat(batch.column("row").slice(row, len(words)).to_numpy(), np.diff(first))
