@@ -38,6 +38,8 @@ FREQUENT = 1000
 TRUST = 20.0
 #: Pairs that are joined in one group, about.
 GROUP = 2_000_000
+#: Pairs of neighbouring texts that are dealt to the groups at once, about.
+BLOCK = 1_000_000
 #: The token that ends every text, and what stands before its first word.
 END, BEGIN = mix(np.array([1, 2], dtype=np.uint64)).view(np.int64).tolist()
 _FEATURES = 1 << 12
@@ -262,37 +264,54 @@ def _other_pairs(texts: DataFrame, vocabulary: Vocabulary, groups: int, chances:
 
     A group also has all pairs that end in the same rare word, whose count it needs. Pairs of
     texts marked ``learn`` are to be counted. Those of texts with a ``row`` are to be scored, and
-    come with their row and the forecast by classes.
+    come with their row and the forecast by classes. A block of many texts gives each group one
+    list of pairs, so lists stay long however many groups there are.
     """
     lists = {"pair": pa.int32(), "word": pa.int32(), "chance": pa.float32(), "row": pa.int64()}
 
+    def dealt(block: list[dict[str, np.ndarray]]) -> pa.RecordBatch:
+        values = {name: np.concatenate([piece[name] for piece in block]) for name in block[0]}
+        place = values.pop("place")
+        order = np.argsort(place, kind="stable")
+        used, starts = np.unique(place[order], return_index=True)
+        bounds, none = pa.array(np.append(starts, len(order)), pa.int32()), len(used)
+        columns = [
+            pa.ListArray.from_arrays(bounds, pa.array(values[name][order], kind)) if name in values else pa.nulls(none, pa.list_(kind))
+            for name, kind in lists.items()
+        ]
+        name = pa.array(np.full(none, values["row"][0])) if "row" in values else pa.nulls(none, pa.int64())
+        used = used.astype(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(used // 2), pa.array(used % 2 == 1), name, *columns], ["group", "learn", "block", *lists])
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, size = [], 0
         for batch in batches:
             for row, words in pieces(batch.column("text")):
                 token, ending, first = _tokens(words)
                 at, known = vocabulary.find(token)
                 pair, cells = vocabulary.pairs(token, first, at, known)
                 rest = np.flatnonzero(cells < 0)
+                if not len(rest):
+                    continue
                 learn = np.repeat(batch.column("learn").slice(row, len(words)).to_numpy(zero_copy_only=False), np.diff(first))
                 place = (np.where(known, pair, token.view(np.uint64)) % np.uint64(groups)).astype(np.int64) * 2 + learn
                 small = place[rest].astype(np.uint16 if groups < 1 << 15 else np.int64)  # short numbers sort faster
-                rest = rest[np.argsort(small, kind="stable")]
-                used, starts = np.unique(place[rest], return_index=True)
-                values = {"pair": _short(pair[rest]), "word": np.where(known[rest], 0, _short(token[rest]) | 1)}
+                values = {"place": small, "pair": _short(pair[rest]), "word": np.where(known[rest], 0, _short(token[rest]) | 1)}
                 if "row" in batch.schema.names:
                     classes = vocabulary.classes(ending, at, known)
                     chance = chances[_contexts(classes, first), classes]
                     chance[known] *= vocabulary.counts[at[known]] + 0.5
                     rows = np.repeat(batch.column("row").slice(row, len(words)).to_numpy(), np.diff(first))
-                    values |= {"chance": chance[rest], "row": rows[rest]}
-                bounds, none = pa.array(np.append(starts, len(rest)), pa.int32()), len(used)
-                columns = [
-                    pa.ListArray.from_arrays(bounds, pa.array(values[name], kind)) if name in values else pa.nulls(none, pa.list_(kind))
-                    for name, kind in lists.items()
-                ]
-                yield pa.RecordBatch.from_arrays([pa.array(used // 2), pa.array(used % 2 == 1), *columns], ["group", "learn", *lists])
-
-    schema = "group long, learn boolean, pair array<int>, word array<int>, chance array<float>, row array<long>"
+                    values |= {"chance": chance[rest].astype(np.float32), "row": rows[rest]}
+                block.append(values)
+                size += len(rest)
+                if size >= BLOCK:
+                    yield dealt(block)
+                    block, size = [], 0
+        if block:
+            yield dealt(block)
+
+    schema = "group long, learn boolean, block long, pair array<int>, word array<int>, chance array<float>, row array<long>"
     return texts.mapInArrow(deal, schema)
 
 
@@ -310,15 +329,31 @@ def _times(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 
 
 def _score_pairs(group: pa.Table) -> pa.Table:
-    """What the pairs of one group add to the scores of their rows."""
+    """What the pairs of one group add to the scores of their rows, one list for each block of texts."""
     counted = group.filter(group["learn"])
-    asked = group.filter(pc.is_valid(group["row"]))
+    asked = group.filter(pc.is_valid(group["row"])).combine_chunks()
     pair, word, chance, row = (pc.list_flatten(asked[name]).to_numpy() for name in ("pair", "word", "chance", "row"))
     chance, rare = chance.astype(float), np.flatnonzero(word)
     chance[rare] *= _times(pc.list_flatten(counted["word"]).to_numpy(), word[rare]) + 0.5
     score = np.log10(_times(pc.list_flatten(counted["pair"]).to_numpy(), pair) + TRUST * chance)
     starts = np.flatnonzero(np.diff(row, prepend=-1))
-    return pa.table({"row": row[starts], "model": np.add.reduceat(score, starts) if len(row) else score})
+    sums = np.add.reduceat(score, starts) if len(row) else score
+    bounds = np.append(0, np.cumsum(pc.list_value_length(asked["row"]).to_numpy()))
+    bounds = pa.array(np.searchsorted(starts, bounds), pa.int32())  # no row is in two lists
+    lists = [pa.ListArray.from_arrays(bounds, pa.array(values)) for values in (row[starts], sums)]
+    return pa.table([asked["block"], *lists], ["block", "row", "model"])
+
+
+def _add_scores(block: pa.Table) -> pa.Table:
+    """One row for each text of a block, with what all groups add to its score."""
+    row, at = np.unique(pc.list_flatten(block["row"]).to_numpy(), return_inverse=True)
+    return pa.table({"row": row, "model": np.bincount(at, pc.list_flatten(block["model"]).to_numpy(), len(row))})
+
+
+def _pair_scores(pairs: DataFrame) -> DataFrame:
+    """What the pairs that :func:`_other_pairs` dealt add to the score of each row."""
+    found = pairs.groupBy("group").applyInArrow(_score_pairs, "block long, row array<long>, model array<double>")
+    return found.groupBy("block").applyInArrow(_add_scores, "row long, model double")
 
 
 def score_texts(docs: DataFrame, training: DataFrame | Column, stored: bool = False) -> DataFrame:
@@ -359,13 +394,12 @@ def score_texts(docs: DataFrame, training: DataFrame | Column, stored: bool = Fa
     pairs = _other_pairs(rows, vocabulary, groups, chances)
     if not inside:
         pairs = pairs.union(_other_pairs(training.select("text", F.lit(True).alias("learn")), vocabulary, groups, chances))
-    pairs = pairs.groupBy("group").applyInArrow(_score_pairs, "row long, model double")
 
     # a word is the context of the token after it, and the end stands for the start
     rare = found.select("row", F.explode("rare").alias("token")).join(counts.select("token", "n"), "token", "left")
     seen = F.coalesce("n", F.lit(0))
     rare = rare.select("row", (-F.log10(seen + TRUST)).alias("model"), F.log10(seen + 0.5).alias("common"), "n")
-    joined = rare.unionByName(pairs, allowMissingColumns=True).groupBy("row").agg(
+    joined = rare.unionByName(_pair_scores(pairs), allowMissingColumns=True).groupBy("row").agg(
         F.count("n").alias("n_rare"), F.sum("common").alias("rare_sum"), F.sum("model").alias("pair_sum")
     )
     words = F.col("common") + F.coalesce("rare_sum", F.lit(0.0))

@@ -10,6 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from shoplake.llm import language_model
 from shoplake.llm.common import new_folder, session
 from shoplake.llm.exact_dedup import drop_copies, group_copies
 from shoplake.llm.language_model import score_texts
@@ -181,6 +182,27 @@ def test_language_model_learns_which_words_follow_each_other(spark, monkeypatch)
     assert (chance["xay kater"] - never) / (chance["xay never"] - never) == pytest.approx(6 / 1)
 
 
+def test_more_groups_of_pairs_do_not_give_a_row_for_each_text_and_group(spark, monkeypatch):
+    rng, made = random.Random(5), []
+    texts = [" ".join(f"w{rng.randrange(3000)}" for _ in range(80)) for _ in range(200)]  # made up for the test; no two pairs share half a hash
+    docs = session(spark).createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)
+    monkeypatch.setattr(language_model, "FREQUENT", 2)
+    grouped = language_model._score_pairs
+
+    def counted(group):
+        out = grouped(group)
+        rows.add(out.num_rows)
+        return out
+
+    monkeypatch.setattr(language_model, "_score_pairs", counted)
+    for size in (10**6, 300):
+        rows = spark.sparkContext.accumulator(0)
+        monkeypatch.setattr(language_model, "GROUP", size)
+        made.append(({r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") % 5 != 1).collect()}, rows.value))
+    assert made[1][0] == pytest.approx(made[0][0])
+    assert 100 <= made[1][1] <= 500  # about 100 groups and at most 2 blocks, each with lists of both folds
+
+
 def test_notices_are_found_with_their_differences(spark):
     texts = [
         None, "", "My license plate was stolen.", f"Prose.\n{NOTICES['MIT']}\n{NOTICES['CC-BY-NC-4.0']}",
