@@ -1,9 +1,10 @@
 """Incremental maintenance of the customer dimension.
 
 Orders, order lines, payments and customers arrive in batches. Each batch is
-landed in folders named after its batch id, so applying a batch again rewrites
-the same rows instead of adding them twice. The dimension is then updated by
-recomputing only the customers the batch touched:
+landed in folders named after its batch id, so a batch that stopped half way
+rewrites the same rows instead of adding them twice. A batch whose customers are
+merged is marked as applied, and is left alone when it comes again. The dimension
+is updated by recomputing only the customers the batch touched:
 
 * customers whose rows arrived in the batch;
 * customers of orders that arrived in the batch;
@@ -27,9 +28,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.operators import marts, orders, staging
-from shoplake.session import checkpoint_root
+from shoplake.session import checkpoint_root, exists
 from shoplake.sources.raw import STORE_COLUMNS
-from shoplake.sources.tables import replace_buckets, scan_buckets
+from shoplake.sources.tables import mark, replace_buckets, scan_buckets, staged
 
 BASE_TABLES = ["store_orders", "store_customers", "store_order_items", "store_payments"]
 # The keys by which each table is looked up.
@@ -39,6 +40,8 @@ LOOKUPS = {
     "store_order_items": ["order_id"],
     "store_payments": ["order_id"],
 }
+# So many customers are looked up order by order; more of them have a large share of all orders.
+FEW = 100_000
 DIMENSION_SCHEMA = (
     "customer_unique_id string, order_count bigint, first_order_at timestamp, last_order_at timestamp, "
     "total_items_spent decimal(38,9), last_city string, last_state string, is_repeat_customer boolean"
@@ -68,7 +71,7 @@ class CustomerDimensionStore:
         """Write every table of a batch, one copy for each key; a few at a time."""
 
         def write(table: str, key: str) -> None:
-            placed = batch[table].select(*STORE_COLUMNS[table], self.bucket(key).alias("bucket")).repartition("bucket")
+            placed = batch[table].select(*STORE_COLUMNS[table], self.bucket(key).alias("bucket")).coalesce(self.buckets)
             placed.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.folder(table, key)}/batch_id={batch_id}")
 
         with ThreadPoolExecutor(max_workers=4) as pool:
@@ -79,14 +82,22 @@ class CustomerDimensionStore:
         """The buckets that hold some keys: at most ``buckets`` numbers."""
         return [row[0] for row in keys.select(self.bucket(key)).distinct().collect()]
 
+    def landed(self, spark: SparkSession, table: str, key: str) -> DataFrame:
+        """All rows of a table that have landed, with their bucket by ``key``."""
+        schema = ", ".join(f"{column} string" for column in STORE_COLUMNS[table])
+        return spark.read.schema(f"{schema}, batch_id int, bucket int").parquet(self.folder(table, key)).drop("batch_id")
+
     def lookup(self, table: str, keys: DataFrame) -> DataFrame:
         """All landed rows with one of the ``keys``, read from the buckets that can hold them."""
         key = keys.columns[0]
-        schema = ", ".join(f"{column} string" for column in STORE_COLUMNS[table])
-        landed = keys.sparkSession.read.schema(f"{schema}, batch_id int, bucket int").parquet(self.folder(table, key))
-        near = landed.where(F.col("bucket").isin(self.touched(keys, key))).drop("batch_id", "bucket")
+        landed = self.landed(keys.sparkSession, table, key)
+        near = landed.where(F.col("bucket").isin(self.touched(keys, key))).drop("bucket")
         return near.join(keys, key, "left_semi")
 
+    def applied(self, batch_id: int) -> str:
+        """The marker of a batch whose customers are merged."""
+        return f"{self.root.rstrip('/')}/applied/batch_id={batch_id}"
+
     def dimension(self, spark: SparkSession, buckets: list[int] | None = None) -> DataFrame:
         """The whole dimension, or some of its buckets."""
         return scan_buckets(spark, self.root, self.database, self.name, DIMENSION_SCHEMA, buckets)
@@ -94,12 +105,12 @@ class CustomerDimensionStore:
 
 def _keys(rows: DataFrame, key: str) -> DataFrame:
     """The distinct non-NULL values of a key, worked out once for all that look them up."""
-    return rows.select(key).where(F.col(key).isNotNull()).distinct().checkpoint()
+    return staged(rows.select(key).where(F.col(key).isNotNull()).distinct(), key)
 
 
 def touched_customers(store: CustomerDimensionStore, batch: dict[str, DataFrame]) -> DataFrame:
     """Distinct customer_unique_ids whose customer-order pairs a landed batch changed."""
-    of_lines = store.lookup("store_orders", _keys(batch["store_order_items"], "order_id"))
+    of_lines = store.lookup("store_orders", batch["store_order_items"].select("order_id"))
     customer_ids = _keys(batch["store_orders"].select("customer_id").unionByName(of_lines.select("customer_id")), "customer_id")
     of_orders = store.lookup("store_customers", customer_ids)
     people = batch["store_customers"].select("customer_unique_id").unionByName(of_orders.select("customer_unique_id"))
@@ -109,12 +120,19 @@ def touched_customers(store: CustomerDimensionStore, batch: dict[str, DataFrame]
 def rebuild_customers(store: CustomerDimensionStore, people: DataFrame) -> DataFrame:
     """Dimension rows of the given customers, from everything landed so far."""
     customers = store.lookup("store_customers", people)
-    their_orders = store.lookup("store_orders", _keys(customers, "customer_id"))
-    order_ids = _keys(their_orders, "order_id")
+    if people.count() > FEW:  # the joins of the models leave out what belongs to others
+        spark = people.sparkSession
+        their_orders, lines, payments = (
+            store.landed(spark, table, "order_id").drop("bucket") for table in ("store_orders", "store_order_items", "store_payments")
+        )
+    else:
+        their_orders = store.lookup("store_orders", _keys(customers, "customer_id"))
+        order_ids = _keys(their_orders, "order_id")
+        lines, payments = store.lookup("store_order_items", order_ids), store.lookup("store_payments", order_ids)
     enriched = orders.int_orders_enriched(
         staging.stg_orders(their_orders),
-        orders.int_order_items(staging.stg_order_items(store.lookup("store_order_items", order_ids))),
-        orders.int_order_payments(staging.stg_order_payments(store.lookup("store_payments", order_ids))),
+        orders.int_order_items(staging.stg_order_items(lines)),
+        orders.int_order_payments(staging.stg_order_payments(payments)),
     )
     return marts.dim_customers(staging.stg_customers(customers), enriched)
 
@@ -123,9 +141,11 @@ def apply_batch(store: CustomerDimensionStore, batch_id: int, batch: dict[str, D
     """Land one batch of raw store rows and merge its customers into the stored dimension.
 
     ``batch`` maps each of ``BASE_TABLES`` to that batch's raw text rows.
-    Applying the same batch again leaves the dimension unchanged.
+    A batch that was applied before changes nothing.
     """
     spark = batch["store_orders"].sparkSession
+    if exists(spark, store.applied(batch_id)):
+        return
     checkpoint_root(spark)  # set where the session names none
     store.land(batch_id, batch)
     people = touched_customers(store, batch)
@@ -134,3 +154,4 @@ def apply_batch(store: CustomerDimensionStore, batch_id: int, batch: dict[str, D
         kept = store.dimension(spark, buckets).join(people, "customer_unique_id", "left_anti")
         merged = kept.unionByName(rebuild_customers(store, people))
         replace_buckets(merged.withColumn("bucket", store.bucket("customer_unique_id")), store.root, store.database, store.name)
+    mark(spark, store.applied(batch_id))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from shoplake import jobs
+from shoplake.plans import incremental
 from shoplake.plans.incremental import BASE_TABLES, CustomerDimensionStore, apply_batch
 from shoplake.sources.raw import read_store_table
 
@@ -34,3 +35,14 @@ def test_an_empty_store_has_an_empty_dimension(spark, small_dir, tmp_path):
     store = CustomerDimensionStore(str(tmp_path))
     apply_batch(store, 0, {name: read_store_table(spark, small_dir, name).limit(0) for name in BASE_TABLES})
     assert store.dimension(spark).count() == 0
+
+
+def test_a_batch_that_comes_again_writes_nothing(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "FEW", 10)  # so that orders aren't looked up one by one
+    store = CustomerDimensionStore(str(tmp_path))
+    tables = {name: read_store_table(spark, small_dir, name) for name in BASE_TABLES}
+    apply_batch(store, 0, tables)
+    written = sorted(tmp_path.rglob("*"))
+    apply_batch(store, 0, tables)
+    assert sorted(tmp_path.rglob("*")) == written
+    assert contents(store.dimension(spark)) == contents(jobs.dim_customers(spark, small_dir))
