@@ -183,39 +183,55 @@ def _violations(check: Check, get: Callable[[str], DataFrame]) -> DataFrame:
     df = get(check.model)
     if check.kind == "accepted_values":
         return check_accepted_values(df, check.column, check.values)
-    if check.kind == "relationships":
-        return check_relationships(df, check.column, get(check.parent), check.parent_field)
     if check.kind == "custom":
         return CUSTOM_RULES[check.test](df)
     raise ValueError(f"unknown check kind {check.kind}")
 
 
+def _rows_by_key(columns: Sequence[tuple[str, str]], get: Callable[[str], DataFrame]) -> DataFrame:
+    """Per value of a key (NULL is one of them), how many rows of each column have it: ``_rows0``, ``_rows1`` and so on."""
+    stacked = [
+        get(model).select(F.col(column).alias("_key"), F.lit(source).alias("_source"))
+        for source, (model, column) in enumerate(columns)
+    ]
+    counts = [count_where(F.col("_source") == source).alias(f"_rows{source}") for source in range(len(columns))]
+    return union_all(stacked).groupBy("_key").agg(*counts)
+
+
 def _counts(checks: dict[int, Check], get: Callable[[str], DataFrame]) -> DataFrame:
     """Failing rows of every check, as one plan with few scans of each model.
 
-    A key's unique and not-null checks come from one grouping by it, and the
-    other not-null checks of a model from one aggregate.
+    A key's unique and not-null checks come from one grouping by it, together with
+    the relationships to it: the columns that refer to the key are grouped along
+    with it. The other not-null checks of a model come from one aggregate.
     """
-    keys = {(c.model, c.column) for c in checks.values() if c.kind == "unique"}
+    keys = {(c.model, c.column): [(c.model, c.column)] for c in checks.values() if c.kind == "unique"}
+    for check in checks.values():
+        if check.kind == "relationships":
+            parent = (check.parent, check.parent_field)
+            keys.setdefault(parent, [parent]).append((check.model, check.column))
     grouped: dict[tuple[str, str | None], dict[int, Column]] = {}
     parts = []
+    known = F.col("_key").isNotNull()
     for ordinal, check in checks.items():
-        column = F.col(check.column) if check.column else None
         key = (check.model, check.column)
         if check.kind == "unique":
-            grouped.setdefault(key, {})[ordinal] = count_where(column.isNotNull() & (F.col("_rows") > 1))
+            grouped.setdefault(key, {})[ordinal] = count_where(known & (F.col("_rows0") > 1))
+        elif check.kind == "relationships":
+            parent = (check.parent, check.parent_field)
+            rows = F.col(f"_rows{keys[parent].index(key, 1)}")
+            orphans = F.sum(F.when(known & (F.col("_rows0") == 0), rows))
+            grouped.setdefault(parent, {})[ordinal] = F.coalesce(orphans, F.lit(0))
         elif check.kind == "not_null" and key in keys:
-            nulls = F.sum(F.when(column.isNull(), F.col("_rows")))
+            nulls = F.sum(F.when(~known, F.col("_rows0")))
             grouped.setdefault(key, {})[ordinal] = F.coalesce(nulls, F.lit(0))
         elif check.kind == "not_null":
-            grouped.setdefault((check.model, None), {})[ordinal] = count_where(column.isNull())
+            grouped.setdefault((check.model, None), {})[ordinal] = count_where(F.col(check.column).isNull())
         else:
             count = _violations(check, get).agg(F.count(F.lit(1)).alias("failing_rows"))
             parts.append(count.select(F.lit(ordinal).alias("ordinal"), "failing_rows"))
     for (model, column), counts in grouped.items():
-        df = get(model)
-        if column:
-            df = df.groupBy(column).agg(F.count(F.lit(1)).alias("_rows"))
+        df = _rows_by_key(keys[model, column], get) if column else get(model)
         totals = df.agg(*[count.alias(f"c{ordinal}") for ordinal, count in counts.items()])
         rows = [F.struct(F.lit(o).alias("ordinal"), F.col(f"c{o}").alias("failing_rows")) for o in counts]
         parts.append(totals.select(F.inline(F.array(*rows))))

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplake.operators import faults, monitor, quality
-from shoplake.plans.models import LAYERS, MART_MODELS, Models
+from shoplake.operators import faults, marts, monitor, quality
+from shoplake.plans.models import LAYERS, Models
 from shoplake.plans.views import view_statements
 from shoplake.session import exists
 from shoplake.sources.files import ingest_csv_dir, read_json_envelope, read_json_records
@@ -160,8 +160,16 @@ def raw_names(spark: SparkSession, layout: Layout) -> dict[str, str]:
 
 
 def publish_marts(models: Models, layout: Layout) -> tuple[dict[str, DataFrame], dict[str, int]]:
-    """Write the marts; returns them as stored, and their row counts."""
-    stored = store_tables({name: models.model(name) for name in MART_MODELS}, layout.root, layout.marts)
+    """Write the marts; returns them as stored, and their row counts.
+
+    Daily sales come first, since the sales by channel take the direct store's days from them.
+    """
+    stored = store_tables({"fct_sales": models.fct_sales}, layout.root, layout.marts)
+    stored |= store_tables({
+        "fct_sales_by_channel": marts.fct_sales_by_channel(stored["fct_sales"][0], models.stg_marketplace_orders),
+        "dim_customers": models.dim_customers,
+        "fct_ad_performance": models.fct_ad_performance,
+    }, layout.root, layout.marts)
     return {name: df for name, (df, _) in stored.items()}, {name: rows for name, (_, rows) in stored.items()}
 
 
@@ -177,14 +185,14 @@ def build_models(spark: SparkSession, raw: dict[str, str], layout: Layout) -> tu
     published = {
         name: publish_view(spark, databases[LAYERS[name]], name, query) for name, query in statements.items()
     }
-    marts, counted = publish_marts(Models(RawTables(**{name: spark.table(raw[name]) for name in raw})), layout)
+    stored, counted = publish_marts(Models(RawTables(**{name: spark.table(raw[name]) for name in raw})), layout)
     view_counts = quality.union_all([
         df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("model"), "row_count")
         for name, df in published.items()
     ])
     counted |= {r["model"]: r["row_count"] for r in view_counts.collect()}
-    published |= marts
-    rows = [(name, LAYERS[name], "table" if name in marts else "view", counted[name]) for name in published]
+    published |= stored
+    rows = [(name, LAYERS[name], "table" if name in stored else "view", counted[name]) for name in published]
     report = _counts_frame(spark, rows, "model string, layer string, materialized string, row_count bigint")
     return report, published
 

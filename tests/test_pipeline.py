@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplake import jobs
-from shoplake.operators import monitor, quality
+from shoplake.functions.columns import packed_id, unpacked_id
+from shoplake.operators import marts, monitor, quality
+from shoplake.operators.quality import Check
 from shoplake.plans import pipeline
 from shoplake.plans.models import ALL_MODELS, MART_MODELS
 from shoplake.plans.pipeline import Layout
@@ -159,6 +161,39 @@ def test_jobs_over_one_fresh_folder_run_at_once(spark, small_dir, monkeypatch, t
     assert len(superseded_loads(spark, layout.root, layout.marts, "fct_sales")) == 2 * 4 - 2
 
 
+def test_jobs_run_at_once_share_the_customer_dimension(spark, small_dir, monkeypatch, tmp_path):
+    monkeypatch.setattr(jobs, "layout", lambda *_: Layout(str(tmp_path / "wh"), *(f"shared_{n}" for n in ("r", "s", "i", "m", "q"))))
+    built, build = [], marts.dim_customers
+    monkeypatch.setattr(marts, "dim_customers", lambda *tables: built.append(tables) or build(*tables))
+    jobs.run_jobs_together(spark, small_dir)
+    assert len(built) == 2  # from the loaded tables, and once for all jobs that read the sources in place
+
+
+def test_relationships_count_every_orphan_row(spark):
+    def keys(*values):
+        return spark.createDataFrame([(v,) for v in values], "k string")
+
+    models = {"parents": keys("a", "a", "b", None), "children": keys("a", "x", "x", None, "y"), "others": keys("z", "b", None)}
+    suite = [
+        Check("unique", "parents", "k"),
+        Check("not_null", "parents", "k"),
+        Check("relationships", "children", "k", parent="parents", parent_field="k"),
+        Check("relationships", "others", "k", parent="parents", parent_field="k"),
+        Check("not_null", "children", "k"),
+    ]
+    assert [r.failing_rows for r in quality.run_checks(spark, models, suite).orderBy("ordinal").collect()] == [1, 1, 3, 1, 1]
+
+
+def test_packed_ids_are_equal_only_where_the_texts_are(spark):
+    # Made-up ids: hexadecimal ones, and others that come close to them.
+    ids = ["0123456789abcdef" * 2, "0123456789ABCDEF" * 2, "0" * 32, "0" * 31, "0" * 16, "\0" * 16, "." * 17, "é" * 16, "", " ", None]
+    packed = spark.createDataFrame([(i,) for i in ids], "id string").withColumn("packed", packed_id("id"))
+    rows = packed.select("id", "packed", unpacked_id("packed").alias("again")).collect()
+    assert [r.again for r in rows] == [r.id for r in rows] == ids
+    assert len({r.packed and bytes(r.packed) for r in rows}) == len(ids)
+    assert len(rows[0].packed) == 16
+
+
 def test_a_reader_keeps_its_version_while_others_load(spark, tmp_path):
     root = str(tmp_path / "wh")
     before, _ = store_table(spark.range(10), root, "versions", "numbers")
