@@ -602,7 +602,7 @@ def _ingested(spark: SparkSession, data_dir: str) -> tuple[Layout, dict[str, str
     return lay, pipeline.raw_names(spark, lay)
 
 
-def _checked_models(spark: SparkSession, data_dir: str, built: Models | None) -> tuple[Layout, dict[str, DataFrame]]:
+def _checked_models(spark: SparkSession, data_dir: str, built: SharedModels | None) -> tuple[Layout, dict[str, DataFrame]]:
     """The models to check, with the marts stored; the sources are read in place unless ``built`` is given."""
     lay = layout(spark, data_dir)
     built = built or models(spark, data_dir)
@@ -616,21 +616,22 @@ def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
-def run_quality_checks(spark: SparkSession, data_dir: str, built: Models | None = None) -> DataFrame:
+def run_quality_checks(spark: SparkSession, data_dir: str, built: SharedModels | None = None) -> DataFrame:
     lay, checked = _checked_models(spark, data_dir, built)
-    stored, _ = pipeline.store_check_run(spark, checked, lay)
+    stored, _ = pipeline.store_check_run(spark, checked, lay, shared=built and built.source_checks)
     return pipeline.quality_report(stored)
 
 
-def record_check_run(spark: SparkSession, data_dir: str, built: Models | None = None) -> DataFrame:
+def record_check_run(spark: SparkSession, data_dir: str, built: SharedModels | None = None) -> DataFrame:
     """Compare a new run with the folder's ``check_results``, which is only read."""
     lay, checked = _checked_models(spark, data_dir, built)
-    return pipeline.record_check_run(spark, checked, lay, read_check_results(spark, data_dir))
+    earlier = read_check_results(spark, data_dir)
+    return pipeline.record_check_run(spark, checked, lay, earlier, shared=built and built.source_checks)
 
 
-def monitor_and_alert(spark: SparkSession, data_dir: str, built: Models | None = None) -> DataFrame:
+def monitor_and_alert(spark: SparkSession, data_dir: str, built: SharedModels | None = None) -> DataFrame:
     lay, checked = _checked_models(spark, data_dir, built)
-    alerts, _ = pipeline.monitor_and_alert(spark, checked, lay)
+    alerts, _ = pipeline.monitor_and_alert(spark, checked, lay, shared=built and built.source_checks)
     return alerts
 
 

@@ -9,6 +9,7 @@ check. Checks on the same model share its scans.
 from __future__ import annotations
 
 import hashlib
+import threading
 import time
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
@@ -203,13 +204,16 @@ def _counts(checks: dict[int, Check], get: Callable[[str], DataFrame]) -> DataFr
 
     A key's unique and not-null checks come from one grouping by it, together with
     the relationships to it: the columns that refer to the key are grouped along
-    with it. The other not-null checks of a model come from one aggregate.
+    with it, which counts their NULLs too. The other not-null checks of a model come
+    from one aggregate.
     """
     keys = {(c.model, c.column): [(c.model, c.column)] for c in checks.values() if c.kind == "unique"}
     for check in checks.values():
         if check.kind == "relationships":
             parent = (check.parent, check.parent_field)
             keys.setdefault(parent, [parent]).append((check.model, check.column))
+    # The grouping that has a column, and its place there.
+    places = {column: (key, place) for key, columns in keys.items() for place, column in enumerate(columns)}
     grouped: dict[tuple[str, str | None], dict[int, Column]] = {}
     parts = []
     known = F.col("_key").isNotNull()
@@ -222,9 +226,10 @@ def _counts(checks: dict[int, Check], get: Callable[[str], DataFrame]) -> DataFr
             rows = F.col(f"_rows{keys[parent].index(key, 1)}")
             orphans = F.sum(F.when(known & (F.col("_rows0") == 0), rows))
             grouped.setdefault(parent, {})[ordinal] = F.coalesce(orphans, F.lit(0))
-        elif check.kind == "not_null" and key in keys:
-            nulls = F.sum(F.when(~known, F.col("_rows0")))
-            grouped.setdefault(key, {})[ordinal] = F.coalesce(nulls, F.lit(0))
+        elif check.kind == "not_null" and key in places:
+            grouping, place = places[key]
+            nulls = F.sum(F.when(~known, F.col(f"_rows{place}")))
+            grouped.setdefault(grouping, {})[ordinal] = F.coalesce(nulls, F.lit(0))
         elif check.kind == "not_null":
             grouped.setdefault((check.model, None), {})[ordinal] = count_where(F.col(check.column).isNull())
         else:
@@ -238,8 +243,12 @@ def _counts(checks: dict[int, Check], get: Callable[[str], DataFrame]) -> DataFr
     return union_all(parts)
 
 
-def _outcomes(checks: dict[int, Check], get: Callable[[str], DataFrame]) -> dict[int, tuple[int | None, str | None, float]]:
-    """Per check its failing rows, error message and seconds.
+# Failing rows, error message and seconds of a check.
+Outcome = tuple[int | None, str | None, float]
+
+
+def _outcomes(checks: dict[int, Check], get: Callable[[str], DataFrame]) -> dict[int, Outcome]:
+    """The outcome of each check.
 
     The checks run as one job, whose time they share equally. When it fails,
     each half runs on its own, down to the check that is broken.
@@ -258,14 +267,47 @@ def _outcomes(checks: dict[int, Check], get: Callable[[str], DataFrame]) -> dict
     return {row["ordinal"]: (row["failing_rows"], None, share) for row in rows}
 
 
-def run_checks(spark: SparkSession, models: dict[str, DataFrame], suite: Iterable[Check] | None = None) -> DataFrame:
+class SharedModelChecks:
+    """Checks on models that suites running at the same time have in common.
+
+    The first suite that makes a check counts its failing rows, and the others take its
+    outcome. A check that could not run is tried again by the next suite.
+    """
+
+    def __init__(self, names: Iterable[str], get: Callable[[str], DataFrame]):
+        self._names = set(names)
+        self._get = get
+        self._known: dict[Check, Outcome] = {}
+        self._lock = threading.Lock()
+
+    def cover(self, check: Check) -> bool:
+        """Whether a check reads none but these models."""
+        return self._names >= set(check.depends_on)
+
+    def outcomes(self, checks: dict[int, Check]) -> dict[int, Outcome]:
+        with self._lock:
+            new = {ordinal: check for ordinal, check in checks.items() if check not in self._known}
+            found = _outcomes(new, self._get) if new else {}
+            self._known |= {new[ordinal]: outcome for ordinal, outcome in found.items() if outcome[0] is not None}
+            return {ordinal: found.get(ordinal) or self._known[check] for ordinal, check in checks.items()}
+
+
+def run_checks(
+    spark: SparkSession,
+    models: dict[str, DataFrame],
+    suite: Iterable[Check] | None = None,
+    shared: SharedModelChecks | None = None,
+) -> DataFrame:
     """Evaluate a suite: one row per check with its failing-row count.
 
     ``status`` is ``fail`` above zero, ``pass`` at zero and ``error`` when the
     check cannot run (a missing model or column, or a failure while running).
+    ``shared`` has the outcomes of checks that other suites make of the same models.
     """
     checks = dict(enumerate(default_suite() if suite is None else suite, start=1))
-    outcomes = _outcomes(checks, models.__getitem__)
+    common = {ordinal: check for ordinal, check in checks.items() if shared and shared.cover(check)}
+    own = {ordinal: check for ordinal, check in checks.items() if ordinal not in common}
+    outcomes = (_outcomes(own, models.__getitem__) if own else {}) | (shared.outcomes(common) if common else {})
     rows = []
     for ordinal, check in checks.items():
         failing, message, seconds = outcomes[ordinal]

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from shoplake.functions.columns import unpacked_id, with_packed_ids
 from shoplake.operators import marts, orders, staging
+from shoplake.operators.quality import SharedModelChecks
 from shoplake.sources.raw import RawTables
 from shoplake.sources.tables import staged
 
@@ -145,7 +146,8 @@ class SharedModels(Models):
 
     The marts with large shuffles are worked out once, by the job that needs them
     first, and kept in shared storage for the others. If that fails, the next job
-    tries again.
+    tries again. The staging and intermediate models, which all jobs read alike, are
+    checked once too; each job checks the marts that it stored itself.
     """
 
     def __init__(self, raw: RawTables):
@@ -153,6 +155,7 @@ class SharedModels(Models):
         self._alone = Models(raw)
         self._kept: dict[str, DataFrame] = {}
         self._locks = {name: threading.Lock() for name in ("fct_sales", "dim_customers")}
+        self.source_checks = SharedModelChecks(STAGING_MODELS + INTERMEDIATE_MODELS, lambda name: self.with_packed_ids[name])
 
     def _once(self, name: str) -> DataFrame:
         with self._locks[name]:

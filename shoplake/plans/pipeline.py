@@ -225,7 +225,11 @@ def check_history(spark: SparkSession, layout: Layout) -> DataFrame:
 
 
 def store_check_run(
-    spark: SparkSession, models: dict[str, DataFrame], layout: Layout, project: str = DEFAULT_PROJECT
+    spark: SparkSession,
+    models: dict[str, DataFrame],
+    layout: Layout,
+    project: str = DEFAULT_PROJECT,
+    shared: quality.SharedModelChecks | None = None,
 ) -> tuple[DataFrame, int]:
     """Run the suite once and add its results to the history; returns the
     stored results (read back) and the run id.
@@ -235,7 +239,7 @@ def store_check_run(
     """
     at, folder = _now(), _history_folder(layout)
     run_id = _new_run_id(spark, at, folder)
-    results = quality.run_checks(spark, models)
+    results = quality.run_checks(spark, models, shared=shared)
     stored = quality.as_check_results(results, run_id, at.strftime("%Y-%m-%dT%H:%M:%S.%fZ"), project)
     stored.drop("run_id").coalesce(1).write.mode("overwrite").parquet(f"{folder}/run_id={run_id}")
     publish_view(spark, layout.monitoring, "check_results", f"SELECT * FROM parquet.`{folder}`")
@@ -244,10 +248,15 @@ def store_check_run(
 
 
 def record_check_run(
-    spark: SparkSession, models: dict[str, DataFrame], layout: Layout, earlier: DataFrame, project: str = DEFAULT_PROJECT
+    spark: SparkSession,
+    models: dict[str, DataFrame],
+    layout: Layout,
+    earlier: DataFrame,
+    project: str = DEFAULT_PROJECT,
+    shared: quality.SharedModelChecks | None = None,
 ) -> DataFrame:
     """Run and store the suite, and compare each check with its latest result in ``earlier``."""
-    stored, _ = store_check_run(spark, models, layout, project)
+    stored, _ = store_check_run(spark, models, layout, project, shared)
     return monitor.changes_since(stored, earlier)
 
 
@@ -264,11 +273,15 @@ def quality_report(stored: DataFrame) -> DataFrame:
 
 
 def monitor_and_alert(
-    spark: SparkSession, models: dict[str, DataFrame], layout: Layout, project: str = DEFAULT_PROJECT
+    spark: SparkSession,
+    models: dict[str, DataFrame],
+    layout: Layout,
+    project: str = DEFAULT_PROJECT,
+    shared: quality.SharedModelChecks | None = None,
 ) -> tuple[DataFrame, int]:
     """Run the suite, store results and summary, and write an alert record only
     when a check failed. Returns the alert rows and the number of results."""
-    stored, _ = store_check_run(spark, models, layout, project)
+    stored, _ = store_check_run(spark, models, layout, project, shared)
     summary = monitor.run_summary(stored)
     summary, _ = store_table(summary, layout.root, layout.monitoring, "run_summary")
     alerts = (

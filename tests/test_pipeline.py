@@ -169,6 +169,31 @@ def test_jobs_run_at_once_share_the_customer_dimension(spark, small_dir, monkeyp
     assert len(built) == 2  # from the loaded tables, and once for all jobs that read the sources in place
 
 
+def test_jobs_run_at_once_check_the_sources_once_and_their_own_marts(spark, small_dir, monkeypatch, tmp_path):
+    monkeypatch.setattr(jobs, "layout", lambda *_: Layout(str(tmp_path / "wh"), *(f"checked_{n}" for n in ("r", "s", "i", "m", "q"))))
+    checked, check = Counter(), quality.check_accepted_values
+    monkeypatch.setattr(quality, "check_accepted_values", lambda df, column, values: checked.update([column]) or check(df, column, values))
+    jobs.run_jobs_together(spark, small_dir)
+    assert (checked["order_status"], checked["channel"]) == (1, 3)
+
+
+def test_a_shared_check_that_could_not_run_is_tried_again(spark):
+    rows = {"stg_sellers": spark.createDataFrame([("a",), ("a",), (None,)], "seller_id string")}
+    suite = [Check("unique", "stg_sellers", "seller_id"), Check("not_null", "stg_sellers", "seller_id")]
+    loaded = []
+
+    def get(name):
+        loaded.append(name)
+        if len(loaded) <= 3:  # the whole suite, then each check alone
+            raise ValueError("made-up failure")
+        return rows[name]
+
+    shared = quality.SharedModelChecks(rows, get)
+    runs = [[(r.status, r.failing_rows) for r in quality.run_checks(spark, rows, suite, shared).orderBy("ordinal").collect()] for _ in range(3)]
+    assert runs == [[("error", None)] * 2, [("fail", 1)] * 2, [("fail", 1)] * 2]
+    assert len(loaded) == 4
+
+
 def test_relationships_count_every_orphan_row(spark):
     def keys(*values):
         return spark.createDataFrame([(v,) for v in values], "k string")
