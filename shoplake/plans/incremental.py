@@ -10,8 +10,9 @@ is updated by recomputing only the customers the batch touched:
 * customers of orders that arrived in the batch;
 * customers of orders that gained order lines in the batch.
 
-Their rows are rebuilt from everything landed so far, with the same model code
-as the full build. Since every dimension column depends only on a customer's
+The batch is read once, to land it; all that follows reads its landed rows, and looks
+for further customers in the batches before it alone. The touched customers' rows are
+rebuilt from everything landed so far, with the same model code as the full build. Since every dimension column depends only on a customer's
 own pairs, the result equals a full rebuild whatever the batch boundaries.
 
 Every table lies in buckets of the key it is looked up by, and one that is looked
@@ -21,6 +22,7 @@ orders and customers, and rewrites only the dimension buckets of touched custome
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -68,31 +70,42 @@ class CustomerDimensionStore:
         return f"{self.root.rstrip('/')}/landed/{table}_by_{key}"
 
     def land(self, batch_id: int, batch: dict[str, DataFrame]) -> None:
-        """Write every table of a batch, one copy for each key; a few at a time."""
+        """Write every table of a batch, one copy for each key; a few tables at a time.
 
-        def write(table: str, key: str) -> None:
-            placed = batch[table].select(*STORE_COLUMNS[table], self.bucket(key).alias("bucket")).coalesce(self.buckets)
-            placed.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.folder(table, key)}/batch_id={batch_id}")
+        Copies after the first are made from it, so each table of the batch is read once.
+        """
+
+        def write(table: str) -> None:
+            rows = batch[table]
+            for key in LOOKUPS[table]:
+                placed = rows.select(*STORE_COLUMNS[table], self.bucket(key).alias("bucket")).coalesce(self.buckets)
+                placed.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.folder(table, key)}/batch_id={batch_id}")
+                rows = self.landed(rows.sparkSession, table, key).where(F.col("batch_id") == batch_id)
 
         with ThreadPoolExecutor(max_workers=4) as pool:
-            for done in [pool.submit(write, table, key) for table, keys in LOOKUPS.items() for key in keys]:
+            for done in [pool.submit(write, table) for table in LOOKUPS]:
                 done.result()
 
-    def touched(self, keys: DataFrame, key: str) -> list[int]:
-        """The buckets that hold some keys: at most ``buckets`` numbers."""
-        return [row[0] for row in keys.select(self.bucket(key)).distinct().collect()]
+    def touched(self, keys: DataFrame) -> dict[int, int]:
+        """The buckets that hold some keys, at most ``buckets`` numbers, and how many keys each has."""
+        return dict(keys.groupBy(self.bucket(keys.columns[0])).count().collect())
 
     def landed(self, spark: SparkSession, table: str, key: str) -> DataFrame:
-        """All rows of a table that have landed, with their bucket by ``key``."""
+        """All rows of a table that have landed, with their batch and their bucket by ``key``."""
         schema = ", ".join(f"{column} string" for column in STORE_COLUMNS[table])
-        return spark.read.schema(f"{schema}, batch_id int, bucket int").parquet(self.folder(table, key)).drop("batch_id")
+        return spark.read.schema(f"{schema}, batch_id int, bucket int").parquet(self.folder(table, key))
+
+    def lookup(self, table: str, keys: DataFrame, buckets: Iterable[int] | None = None, but: int | None = None) -> DataFrame:
+        """The landed rows with one of the ``keys``, read from the ``buckets`` that can hold them.
 
-    def lookup(self, table: str, keys: DataFrame) -> DataFrame:
-        """All landed rows with one of the ``keys``, read from the buckets that can hold them."""
+        Those of the batch ``but`` are left out.
+        """
         key = keys.columns[0]
         landed = self.landed(keys.sparkSession, table, key)
-        near = landed.where(F.col("bucket").isin(self.touched(keys, key))).drop("bucket")
-        return near.join(keys, key, "left_semi")
+        if but is not None:
+            landed = landed.where(F.col("batch_id") != but)
+        near = landed.where(F.col("bucket").isin(list(self.touched(keys) if buckets is None else buckets)))
+        return near.select(*STORE_COLUMNS[table]).join(keys, key, "left_semi")
 
     def applied(self, batch_id: int) -> str:
         """The marker of a batch whose customers are merged."""
@@ -108,22 +121,32 @@ def _keys(rows: DataFrame, key: str) -> DataFrame:
     return staged(rows.select(key).where(F.col(key).isNotNull()).distinct(), key)
 
 
-def touched_customers(store: CustomerDimensionStore, batch: dict[str, DataFrame]) -> DataFrame:
-    """Distinct customer_unique_ids whose customer-order pairs a landed batch changed."""
-    of_lines = store.lookup("store_orders", batch["store_order_items"].select("order_id"))
-    customer_ids = _keys(batch["store_orders"].select("customer_id").unionByName(of_lines.select("customer_id")), "customer_id")
-    of_orders = store.lookup("store_customers", customer_ids)
-    people = batch["store_customers"].select("customer_unique_id").unionByName(of_orders.select("customer_unique_id"))
+def touched_customers(store: CustomerDimensionStore, spark: SparkSession, batch_id: int) -> DataFrame:
+    """Distinct customer_unique_ids whose customer-order pairs a landed batch changed.
+
+    All orders and customers of the batch count, so only those of other batches are looked up.
+    """
+
+    def arrived(table: str, key: str) -> DataFrame:
+        return store.landed(spark, table, key).where(F.col("batch_id") == batch_id).select(key)
+
+    of_lines = store.lookup("store_orders", arrived("store_order_items", "order_id"), but=batch_id)
+    customer_ids = _keys(arrived("store_orders", "customer_id").unionByName(of_lines.select("customer_id")), "customer_id")
+    of_orders = store.lookup("store_customers", customer_ids, but=batch_id)
+    people = arrived("store_customers", "customer_unique_id").unionByName(of_orders.select("customer_unique_id"))
     return _keys(people, "customer_unique_id")
 
 
-def rebuild_customers(store: CustomerDimensionStore, people: DataFrame) -> DataFrame:
-    """Dimension rows of the given customers, from everything landed so far."""
-    customers = store.lookup("store_customers", people)
-    if people.count() > FEW:  # the joins of the models leave out what belongs to others
+def rebuild_customers(store: CustomerDimensionStore, people: DataFrame, buckets: dict[int, int]) -> DataFrame:
+    """Dimension rows of the given customers, from everything landed so far.
+
+    ``buckets`` says how many of them each bucket has.
+    """
+    customers = store.lookup("store_customers", people, buckets)
+    if sum(buckets.values()) > FEW:  # the joins of the models leave out what belongs to others
         spark = people.sparkSession
         their_orders, lines, payments = (
-            store.landed(spark, table, "order_id").drop("bucket") for table in ("store_orders", "store_order_items", "store_payments")
+            store.landed(spark, table, "order_id") for table in ("store_orders", "store_order_items", "store_payments")
         )
     else:
         their_orders = store.lookup("store_orders", _keys(customers, "customer_id"))
@@ -148,10 +171,10 @@ def apply_batch(store: CustomerDimensionStore, batch_id: int, batch: dict[str, D
         return
     checkpoint_root(spark)  # set where the session names none
     store.land(batch_id, batch)
-    people = touched_customers(store, batch)
-    buckets = store.touched(people, "customer_unique_id")
+    people = touched_customers(store, spark, batch_id)
+    buckets = store.touched(people)
     if buckets:
-        kept = store.dimension(spark, buckets).join(people, "customer_unique_id", "left_anti")
-        merged = kept.unionByName(rebuild_customers(store, people))
+        kept = store.dimension(spark, list(buckets)).join(people, "customer_unique_id", "left_anti")
+        merged = kept.unionByName(rebuild_customers(store, people, buckets))
         replace_buckets(merged.withColumn("bucket", store.bucket("customer_unique_id")), store.root, store.database, store.name)
     mark(spark, store.applied(batch_id))

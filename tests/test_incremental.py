@@ -46,3 +46,29 @@ def test_a_batch_that_comes_again_writes_nothing(spark, small_dir, tmp_path, mon
     apply_batch(store, 0, tables)
     assert sorted(tmp_path.rglob("*")) == written
     assert contents(store.dimension(spark)) == contents(jobs.dim_customers(spark, small_dir))
+
+
+def test_a_batch_is_read_once(spark, small_dir, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(rows):
+        for batch in rows:
+            read.add(batch.num_rows)
+            yield batch
+
+    tables = {name: read_store_table(spark, small_dir, name) for name in BASE_TABLES}
+    apply_batch(CustomerDimensionStore(str(tmp_path)), 0, {name: df.mapInArrow(counted, df.schema) for name, df in tables.items()})
+    assert read.value == sum(df.count() for df in tables.values())
+
+
+def test_tables_may_arrive_one_after_another(spark, odd_dir, tmp_path):
+    store = CustomerDimensionStore(str(tmp_path))
+    tables = {name: read_store_table(spark, odd_dir, name) for name in BASE_TABLES}
+    for batch_id, arrived in enumerate(["store_order_items", "store_customers", "store_orders"]):
+        apply_batch(store, batch_id, {name: df if name == arrived else df.limit(0) for name, df in tables.items()})
+    # Lines that come late change customers whose orders and rows came before.
+    apply_batch(store, 3, {name: df if name == "store_order_items" else df.limit(0) for name, df in tables.items()})
+    doubled = {name: df.unionByName(df) if name == "store_order_items" else df for name, df in tables.items()}
+    whole = CustomerDimensionStore(str(tmp_path / "whole"))
+    apply_batch(whole, 0, doubled)
+    assert contents(store.dimension(spark)) == contents(whole.dimension(spark))
